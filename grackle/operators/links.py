@@ -66,13 +66,8 @@ def extract_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def link_edges(links: DataFrame) -> DataFrame:
-    """Distinct (src, dst) edges from collected hrefs.
-
-    Per href, in order: form-decode as UTF-8 (raw text when decoding
-    fails), match LINK_PATTERN, drop targets equal to the page name, trim
-    the target.  A trimmed target equal to the page survives as a self-loop.
-    """
+def link_candidates(links: DataFrame) -> DataFrame:
+    """(src, dst) per matching href, repeats kept (see :func:`link_edges`)."""
     href = F.explode("hrefs").alias("href")
     exploded = links.select(F.col("page").alias("src"), href)
     decoded = F.coalesce(F.try_url_decode(F.col("href")), F.col("href"))
@@ -81,10 +76,27 @@ def link_edges(links: DataFrame) -> DataFrame:
         exploded.select("src", target.alias("target"))
         .filter((F.col("target") != "") & (F.col("target") != F.col("src")))
         .select("src", control_trim("target").alias("dst"))
-        .distinct()
     )
 
 
+def link_edges(links: DataFrame) -> DataFrame:
+    """Distinct (src, dst) edges from collected hrefs.
+
+    Per href, in order: form-decode as UTF-8 (raw text when decoding
+    fails), match LINK_PATTERN, drop targets equal to the page name, trim
+    the target.  A trimmed target equal to the page survives as a self-loop.
+    """
+    return link_candidates(links).distinct()
+
+
+def accepted_pages(lines: DataFrame) -> DataFrame:
+    """extract_links rows straight from dump lines (line_id, page, hrefs, crawled_at)."""
+    split = split_page_lines(lines)
+    named = split.filter(F.col("has_separator") & good_name("page"))
+    parsed = parse_pages(named.select("line_id", "page", "html", "crawled_at"))
+    return parsed.filter(F.col("well_formed")).select("line_id", "page", "hrefs", "crawled_at")
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Every dump line with the first reason it yields no page, if any.
 

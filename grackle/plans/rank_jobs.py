@@ -17,11 +17,14 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grackle.operators import pagerank as PR
 from grackle.operators import ranking as R
 from grackle.plans.graph_store import save_graph
 from grackle.plans.linkgraph import DumpGraph
 from grackle.sources.pages import read_dump
+from grackle.session import cut_lineage
 from grackle.sources.sinks import write_ranking
 
 METHODS = ("adjacency", "lagged", "rows", "cells")
@@ -40,6 +43,23 @@ def rank_graph(g: DumpGraph, method: str, k: int = 100) -> DataFrame:
     raise ValueError(f"unknown method {method!r}; use one of {METHODS}")
 
 
+def rank_edge_table(edges: DataFrame, k: int = 100, iterations: int = PR.ITERATIONS) -> DataFrame:
+    """Top k of a plain (src, dst) edge table by PageRank: (node, rank).
+
+    Nodes are every src and dst; edges are de-duplicated first.
+    """
+    edges = edges.select("src", "dst").distinct()
+    nodes = (
+        edges.select(F.col("src").alias("node"))
+        .unionByName(edges.select(F.col("dst").alias("node")))
+        .distinct()
+    )
+    edges = cut_lineage(edges)
+    table = cut_lineage(PR.node_table(nodes, edges))
+    result = PR.run_pagerank(table, PR.prepare_links(edges, table), iterations=iterations)
+    return R.top_k(result.ranks, k).select("node", "rank")
+
+
 def rank_corpus(
     spark: SparkSession,
     input_path: str,

@@ -60,6 +60,12 @@ def rejected_page_lines(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(path)
 
 
+def nav_links_from_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Links inside each shared web page's <nav> element (lenient HTML)."""
+    pages = spark.read.parquet(table_path(folder, "pages")).select("page_id", "url", "html")
+    return L.nav_links(pages)
+
+
 # ---------------------------------------------------------------- graph
 
 

@@ -79,8 +79,8 @@ def write_lines(df: DataFrame, path: str, columns: list[str], sep: str, order: l
     )
 
 
-def write_csv_single(df: DataFrame, path: str, header: list[str], order: list[str]) -> None:
-    """Write one CSV file with a header, rows sorted by ``order``.
+def write_csv_single(df: DataFrame, path: str, order: list[str]) -> None:
+    """Write one CSV file with the column names as header, sorted by ``order``.
 
     Used for prediction files, whose consumers expect a single file; the
     rows are sorted by a range shuffle, then merged into one writer task.
@@ -90,6 +90,5 @@ def write_csv_single(df: DataFrame, path: str, header: list[str], order: list[st
         .coalesce(1)
         .write.mode("overwrite")
         .option("header", True)
-        .option("quote", "")
         .csv(path)
     )
