@@ -28,13 +28,14 @@ Physical plan of one round
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grackle.session import cut_lineage
+from grackle.session import cut_lineage, scratch_folder
 
 ALPHA = 0.15
 ITERATIONS = 10
@@ -80,6 +81,30 @@ def _salts(outdeg: F.Column, hot_degree: int, buckets: int) -> F.Column:
     return F.when(outdeg > F.lit(hot_degree), F.lit(buckets)).otherwise(F.lit(1))
 
 
+# Rank vectors up to this many nodes are broadcast to the links each round.
+BROADCAST_RANK_ROWS = 2_000_000
+
+
+@dataclass
+class Links:
+    """Weighted links of a graph, stored once for every round.
+
+    ``df`` is (src, salt, dst, share).  When ``broadcast_ranks`` is true the
+    rank vector is small enough (checked against BROADCAST_RANK_ROWS) to be
+    broadcast to the links, which are then read in place; otherwise the
+    links are a table bucketed on (src, salt), so each round shuffles only
+    the rank vector into the same buckets.
+    """
+
+    df: DataFrame
+    broadcast_ranks: bool
+    table_name: str | None = None
+
+    def release(self) -> None:
+        if self.table_name is not None:
+            self.df.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table_name}")
+
+
 def prepare_links(
     edges: DataFrame,
     table: DataFrame,
@@ -88,15 +113,20 @@ def prepare_links(
     hot_degree: int = HOT_DEGREE,
     salt_buckets: int = SALT_BUCKETS,
     partitions: int | None = None,
-) -> DataFrame:
+    n: int | None = None,
+    broadcast_rows: int = BROADCAST_RANK_ROWS,
+) -> Links:
     """Links keyed by (src, salt) with the source's share, stored once.
 
     ``weight='divide'`` keeps the out-degree and divides the rank by it;
-    ``weight='multiply'`` keeps w = 1/outdeg and multiplies (matrix form).
+    ``weight='multiply'`` keeps w = 1/outdeg (or the edges' own ``w``) and
+    multiplies (matrix form).
     """
     spark = edges.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if n is None:
+        n = table.count()
     deg = table.select(F.col("node").alias("src"), "outdeg")
     salts = _salts(F.col("outdeg"), hot_degree, salt_buckets)
     if weight == "divide":
@@ -111,7 +141,12 @@ def prepare_links(
         "dst",
         share.alias("share"),
     )
-    return cut_lineage(keyed.repartition(partitions, "src", "salt"))
+    if n <= broadcast_rows:
+        return Links(cut_lineage(keyed), True)
+    name = f"grackle_links_{uuid.uuid4().hex[:12]}"
+    path = scratch_folder(spark, "links")
+    keyed.write.bucketBy(partitions, "src", "salt").option("path", path).saveAsTable(name)
+    return Links(spark.table(name), False, name)
 
 
 def _initial(table: DataFrame, n: int, hot_degree: int, salt_buckets: int) -> DataFrame:
@@ -144,7 +179,7 @@ def _stats(ranks: DataFrame, n: int) -> tuple[float, float, float, float]:
 
 def _update(
     ranks: DataFrame,
-    links: DataFrame,
+    links: Links,
     n: int,
     alpha: float,
     spread: float,
@@ -156,7 +191,9 @@ def _update(
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
         F.col("rank").alias("src_rank"),
     )
-    joined = links.join(keyed, ["src", "salt"])
+    if links.broadcast_ranks:
+        keyed = F.broadcast(keyed)
+    joined = links.df.join(keyed, ["src", "salt"])
     if weight == "divide":
         contribution = F.col("src_rank") / F.col("share")
     else:
@@ -177,7 +214,7 @@ def _update(
 
 def run_pagerank(
     table: DataFrame,
-    links: DataFrame,
+    links: Links,
     *,
     alpha: float = ALPHA,
     iterations: int | None = ITERATIONS,

@@ -39,11 +39,11 @@ WITH raw AS (
   FROM bird_checklists_unlabeled WHERE line_no <> 0
 ), rows AS (
   SELECT source, file_name, line_no, len(f) AS n_fields, f[1] AS sampling_event_id, f[27] AS count_raw,
-         list_transform({_positions_sql()}, p -> f[p + 1]) AS raw_features
+         list_transform({_positions_sql()}, lambda p: f[p + 1]) AS raw_features
   FROM raw
 ), cleaned AS (
   SELECT *,
-    list_transform(raw_features, x -> CASE WHEN x = '?' THEN 0.0
+    list_transform(raw_features, lambda x: CASE WHEN x = '?' THEN 0.0
         WHEN regexp_full_match(x, '{C.DECIMAL_PATTERN[1:-1]}') THEN greatest(CAST(x AS DOUBLE), 0.0) END) AS features,
     CASE WHEN count_raw = 'X' THEN 1 WHEN regexp_full_match(count_raw, '{C.POSITIVE_COUNT[1:-1]}') THEN 1
          WHEN regexp_full_match(count_raw, '{C.INTEGER_COUNT[1:-1]}') THEN 0 END AS label
@@ -52,8 +52,8 @@ WITH raw AS (
   SELECT *,
     CASE WHEN n_fields < {C.N_FIELDS} THEN 'short_row'
          WHEN source = 'bird_checklists' AND label IS NULL THEN 'bad_label'
-         WHEN len(list_filter(features, x -> x IS NULL)) > 0
-           OR len(list_filter({cats}, s -> NOT (features[s + 1] BETWEEN 0 AND 9
+         WHEN len(list_filter(features, lambda x: x IS NULL)) > 0
+           OR len(list_filter({cats}, lambda s: NOT (features[s + 1] BETWEEN 0 AND 9
                                              AND features[s + 1] = floor(features[s + 1])))) > 0
          THEN 'bad_feature' END AS reason
   FROM cleaned
@@ -78,9 +78,9 @@ WHERE reason IS NOT NULL
 CLEAN_FEATURES_SQL = f"""
 SELECT source, file_name, line_no, sampling_event_id, features
 FROM ({_checked_sql()}) c
-WHERE n_fields >= {C.N_FIELDS} AND len(list_filter(features, x -> x IS NULL)) = 0
+WHERE n_fields >= {C.N_FIELDS} AND len(list_filter(features, lambda x: x IS NULL)) = 0
   AND len(list_filter([{", ".join(str(s) for s in C.CATEGORICAL_SLOTS)}],
-      s -> NOT (features[s + 1] BETWEEN 0 AND 9 AND features[s + 1] = floor(features[s + 1])))) = 0
+      lambda s: NOT (features[s + 1] BETWEEN 0 AND 9 AND features[s + 1] = floor(features[s + 1])))) = 0
 """
 
 REPEATED_CHECKLISTS_SQL = """

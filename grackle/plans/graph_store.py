@@ -114,17 +114,20 @@ def resumable_pagerank(
         ranks.select("node", "rank").write.mode("overwrite").parquet(f"{state}/round-{t}")
         write_marker(spark, f"{state}/_COMPLETED", str(t))
 
-    links = PR.prepare_links(stored_edges(adjacency), table)
-    result = PR.run_pagerank(
-        table,
-        links,
-        alpha=alpha,
-        iterations=target,
-        start=start,
-        start_round=done,
-        on_round=save,
-        n=n,
-    )
+    links = PR.prepare_links(stored_edges(adjacency), table, n=n)
+    try:
+        result = PR.run_pagerank(
+            table,
+            links,
+            alpha=alpha,
+            iterations=target,
+            start=start,
+            start_round=done,
+            on_round=save,
+            n=n,
+        )
+    finally:
+        links.release()
     return spark.read.parquet(f"{state}/round-{result.rounds}").select("node", "rank"), result.rounds
 
 

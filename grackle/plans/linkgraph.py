@@ -26,10 +26,12 @@ class DumpGraph:
         *,
         hot_degree: int = PR.HOT_DEGREE,
         salt_buckets: int = PR.SALT_BUCKETS,
+        broadcast_rows: int = PR.BROADCAST_RANK_ROWS,
     ):
         self.lines = lines
         self.hot_degree = hot_degree
         self.salt_buckets = salt_buckets
+        self.broadcast_rows = broadcast_rows
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -73,12 +75,17 @@ class DumpGraph:
             )
         )
 
-    def links(self) -> DataFrame:
+    def links(self) -> PR.Links:
         return PR.prepare_links(
-            self.edges, self.table, hot_degree=self.hot_degree, salt_buckets=self.salt_buckets
+            self.edges,
+            self.table,
+            hot_degree=self.hot_degree,
+            salt_buckets=self.salt_buckets,
+            n=self.n,
+            broadcast_rows=self.broadcast_rows,
         )
 
-    def cell_links(self) -> DataFrame:
+    def cell_links(self) -> PR.Links:
         cells = self.cells.select(F.col("j").alias("src"), F.col("i").alias("dst"), "w")
         return PR.prepare_links(
             cells,
@@ -86,6 +93,8 @@ class DumpGraph:
             weight="multiply",
             hot_degree=self.hot_degree,
             salt_buckets=self.salt_buckets,
+            n=self.n,
+            broadcast_rows=self.broadcast_rows,
         )
 
     def row_blocks(self) -> DataFrame:
@@ -93,30 +102,40 @@ class DumpGraph:
         blocks = G.transition_row_blocks(self.cells)
         return cut_lineage(blocks.repartition(partitions, "i", "block"))
 
-    def pagerank(self, iterations: int = PR.ITERATIONS, **kw) -> PR.PageRankResult:
-        return PR.run_pagerank(
-            self.table,
-            self.links(),
-            iterations=iterations,
-            n=self.n,
-            hot_degree=self.hot_degree,
-            salt_buckets=self.salt_buckets,
-            **kw,
-        )
+    def pagerank(self, iterations: int | None = PR.ITERATIONS, **kw) -> PR.PageRankResult:
+        links = self.links()
+        try:
+            return PR.run_pagerank(
+                self.table,
+                links,
+                iterations=iterations,
+                n=self.n,
+                hot_degree=self.hot_degree,
+                salt_buckets=self.salt_buckets,
+                **kw,
+            )
+        finally:
+            links.release()
 
     def pagerank_lagged(self, iterations: int = PR.LAGGED_ITERATIONS) -> PR.PageRankResult:
         return self.pagerank(iterations=iterations, lagged=True)
 
     def pagerank_cells(self, iterations: int = PR.ITERATIONS) -> PR.PageRankResult:
-        return PR.run_pagerank(
-            self.id_table,
-            self.cell_links(),
-            iterations=iterations,
-            weight="multiply",
-            n=self.n,
-            hot_degree=self.hot_degree,
-            salt_buckets=self.salt_buckets,
-        )
+        links = self.cell_links()
+        try:
+            return PR.run_pagerank(
+                self.id_table,
+                links,
+                iterations=iterations,
+                weight="multiply",
+                n=self.n,
+                hot_degree=self.hot_degree,
+                salt_buckets=self.salt_buckets,
+            )
+        finally:
+            links.release()
 
     def pagerank_rows(self, iterations: int = PR.ITERATIONS) -> PR.PageRankResult:
-        return PR.pagerank_matrix_rows(self.row_blocks(), self.id_table, iterations=iterations)
+        return PR.pagerank_matrix_rows(
+            self.row_blocks(), self.id_table, iterations=iterations, broadcast_rows=self.broadcast_rows
+        )

@@ -56,7 +56,11 @@ def rank_edge_table(edges: DataFrame, k: int = 100, iterations: int = PR.ITERATI
     )
     edges = cut_lineage(edges)
     table = cut_lineage(PR.node_table(nodes, edges))
-    result = PR.run_pagerank(table, PR.prepare_links(edges, table), iterations=iterations)
+    links = PR.prepare_links(edges, table)
+    try:
+        result = PR.run_pagerank(table, links, iterations=iterations)
+    finally:
+        links.release()
     return R.top_k(result.ranks, k).select("node", "rank")
 
 
