@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from grackle.functions.html import hrefs_batches, nav_hrefs_batches
 from grackle.functions.text import control_trim
+from grackle.session import spread
 from grackle.sources.pages import split_page_lines
 
 # Relative links to html files: a leading dot, any path, then the target
@@ -50,7 +51,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             T.StructField("hrefs", T.ArrayType(T.StringType())),
         ]
     )
-    return pages.mapInArrow(hrefs_batches, schema)
+    return spread(pages).mapInArrow(hrefs_batches, schema)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

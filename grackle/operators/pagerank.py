@@ -32,7 +32,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grackle.session import cut_lineage, scratch_folder
@@ -159,8 +159,8 @@ def _initial(table: DataFrame, n: int, hot_degree: int, salt_buckets: int) -> Da
     )
 
 
-def _stats(ranks: DataFrame, n: int) -> tuple[float, float, float, float]:
-    row = ranks.agg(
+def _stat_columns(n: int) -> list:
+    return [
         F.sum(F.abs(F.col("rank") - F.col("prev_rank"))).alias("l1"),
         F.sum("rank").alias("total"),
         F.sum(F.when(F.col("is_dangling"), F.col("rank"))).alias("dangling"),
@@ -169,12 +169,24 @@ def _stats(ranks: DataFrame, n: int) -> tuple[float, float, float, float]:
                 F.col("is_dangling"), F.floor(F.col("rank") / F.lit(float(n)) * F.lit(LAG_SCALE))
             )
         ).alias("lag_units"),
-    ).first()
-    l1 = float(row["l1"] or 0.0)
-    total = float(row["total"] or 0.0)
-    dangling = float(row["dangling"] or 0.0)
-    lagged = float(row["lag_units"] or 0) / LAG_SCALE
-    return l1, total, dangling, lagged
+    ]
+
+
+def _materialize(ranks: DataFrame, n: int) -> tuple[DataFrame, tuple[float, float, float, float]]:
+    """Checkpoint one round's ranks and read its scalars in the same job.
+
+    The scalars (L1 movement, total, dangling mass, truncated dangling
+    share) are observed metrics of the checkpoint job, so a round costs one
+    job, and only four numbers reach the driver.
+    """
+    obs = Observation()
+    saved = cut_lineage(ranks.observe(obs, *_stat_columns(n)))
+    row = obs.get
+    l1 = float(row.get("l1") or 0.0)
+    total = float(row.get("total") or 0.0)
+    dangling = float(row.get("dangling") or 0.0)
+    lagged = float(row.get("lag_units") or 0) / LAG_SCALE
+    return saved, (l1, total, dangling, lagged)
 
 
 def _update(
@@ -244,9 +256,9 @@ def run_pagerank(
         empty = table.select("node", F.lit(0.0).alias("rank"), "is_dangling").limit(0)
         return PageRankResult(empty, 0, 0)
     if start is None:
-        ranks = cut_lineage(_initial(table, n, hot_degree, salt_buckets))
+        first = _initial(table, n, hot_degree, salt_buckets)
     else:
-        ranks = cut_lineage(
+        first = (
             start.select("node", "rank")
             .join(table.select("node", "outdeg", "is_dangling"), "node")
             .select(
@@ -257,7 +269,7 @@ def run_pagerank(
                 _salts(F.col("outdeg"), hot_degree, salt_buckets).cast("int").alias("nsalt"),
             )
         )
-    _, _, dangling, lag_now = _stats(ranks, n)
+    ranks, (_, _, dangling, lag_now) = _materialize(first, n)
     lag_prev = start_delta
     trace: list[RoundStats] = []
     t = start_round
@@ -268,8 +280,9 @@ def run_pagerank(
         else:
             spread = dangling / n
         used = dangling
-        new = cut_lineage(_update(ranks, links, n, alpha, spread, weight))
-        l1, total, dangling, lag_next = _stats(new, n)
+        new, (l1, total, dangling, lag_next) = _materialize(
+            _update(ranks, links, n, alpha, spread, weight), n
+        )
         t += 1
         stats = RoundStats(t, l1, total, used, lag_now)
         trace.append(stats)

@@ -45,13 +45,30 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably and return a DataFrame with a short plan.
 
     ``checkpoint`` writes to the shared checkpoint folder, so the data
-    survives the loss of the executor that computed it, and keeps the
-    output partitioning so that later joins can reuse it.
+    survives the loss of the executor that computed it.  The output
+    partitioning is not kept; data that later joins must find co-located
+    is stored as a bucketed table instead.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before a CPU-heavy Python stage.
+
+    When the input already has at least as many partitions as the cluster
+    has cores (the normal case for large inputs) nothing changes; a small
+    input read as one or two splits is redistributed round-robin so that
+    every core takes part.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so that a local path can be listed."""
     if path.startswith("file://"):
