@@ -82,8 +82,12 @@ def forest(seed: int = SEED, **overrides) -> RandomForestClassifier:
 
 
 def train_forest(train: DataFrame, seed: int = SEED, **overrides) -> RandomForestClassificationModel:
-    """Fit the forest on (label double, features vector) rows."""
-    return forest(seed, **overrides).fit(train)
+    """Fit the forest on (label double, features vector) rows.
+
+    The returned model is a copy without the training summary: the summary
+    holds the session, which must not travel with the model to executors.
+    """
+    return forest(seed, **overrides).fit(train).copy()
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
