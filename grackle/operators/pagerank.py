@@ -142,7 +142,9 @@ def prepare_links(
         share.alias("share"),
     )
     if n <= broadcast_rows:
-        return Links(cut_lineage(keyed), True)
+        # Spread by key over the configured partitions: each round's work is
+        # per link, so the links must not collapse into a few tasks.
+        return Links(cut_lineage(keyed.repartition(partitions, "src", "salt")), True)
     name = f"grackle_links_{uuid.uuid4().hex[:12]}"
     path = scratch_folder(spark, "links")
     keyed.write.bucketBy(partitions, "src", "salt").option("path", path).saveAsTable(name)
@@ -197,7 +199,10 @@ def _update(
     spread: float,
     weight: str,
 ) -> DataFrame:
-    """One round: r' = alpha/N + (1-alpha) * (inflow + spread)."""
+    """One round: r' = alpha/N + (1-alpha) * (inflow + spread).
+
+    ``ranks`` must hold every node.
+    """
     keyed = ranks.select(
         F.col("node").alias("src"),
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
@@ -210,18 +215,36 @@ def _update(
         contribution = F.col("src_rank") / F.col("share")
     else:
         contribution = F.col("share") * F.col("src_rank")
-    inflow = joined.groupBy("dst").agg(F.sum(contribution).alias("inflow"))
-    new = ranks.join(inflow, ranks["node"] == inflow["dst"], "left").select(
+    # Every node also sends itself a zero contribution carrying its own
+    # attributes, so one grouped aggregate (one shuffle, pre-aggregated per
+    # task) yields the new rank of every node, with or without in-links.
+    contributions = joined.select(
+        F.col("dst").alias("node"),
+        contribution.alias("c"),
+        F.lit(None).cast("double").alias("prev"),
+        F.lit(None).cast("boolean").alias("dangling"),
+        F.lit(None).cast("int").alias("salts"),
+    )
+    own = ranks.select(
+        "node",
+        F.lit(0.0).alias("c"),
+        F.col("rank").alias("prev"),
+        F.col("is_dangling").alias("dangling"),
+        F.col("nsalt").alias("salts"),
+    )
+    summed = contributions.unionByName(own).groupBy("node").agg(
+        F.sum("c").alias("inflow"),
+        F.max("prev").alias("prev_rank"),
+        F.max("dangling").alias("is_dangling"),
+        F.max("salts").alias("nsalt"),
+    )
+    return summed.select(
         "node",
-        (
-            F.lit(alpha / n)
-            + F.lit(1.0 - alpha) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.lit(spread))
-        ).alias("rank"),
-        F.col("rank").alias("prev_rank"),
+        (F.lit(alpha / n) + F.lit(1.0 - alpha) * (F.col("inflow") + F.lit(spread))).alias("rank"),
+        "prev_rank",
         "is_dangling",
         "nsalt",
     )
-    return new
 
 
 def run_pagerank(

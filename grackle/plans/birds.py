@@ -300,7 +300,7 @@ def classify_presence(spark: SparkSession, folder: str, output: str | None = Non
 
 
 def main(argv: list[str]) -> None:
-    """``spark-submit -m grackle.plans.birds <labeled> <output> <unlabeled>``."""
+    """``spark-submit --py-files grackle.zip grackle/plans/birds.py <labeled> <output> <unlabeled>``."""
     if len(argv) != 3:
         raise SystemExit("usage: birds <labeled> <output> <unlabeled>")
     spark = SparkSession.builder.appName("presence-forest").getOrCreate()

@@ -82,7 +82,7 @@ def rank_corpus(
 
 
 def main(argv: list[str]) -> None:
-    """``spark-submit -m grackle.plans.rank_jobs <input> <output> [method]``."""
+    """``spark-submit --py-files grackle.zip grackle/plans/rank_jobs.py <input> <output> [method]``."""
     if len(argv) < 2:
         raise SystemExit("usage: rank_jobs <input> <output> [adjacency|lagged|rows|cells]")
     spark = SparkSession.builder.appName("rank-corpus").getOrCreate()

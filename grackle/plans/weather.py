@@ -187,7 +187,7 @@ def upsert_latest_readings(spark: SparkSession, folder: str, store: str | None =
 
 
 def main(argv: list[str]) -> None:
-    """``spark-submit -m grackle.plans.weather <tmax|temps|yearly> <input> <output>``."""
+    """``spark-submit --py-files grackle.zip grackle/plans/weather.py <tmax|temps|yearly> <input> <output>``."""
     if len(argv) != 3:
         raise SystemExit("usage: weather <tmax|temps|yearly> <input> <output>")
     spark = SparkSession.builder.appName("station-temperatures").getOrCreate()

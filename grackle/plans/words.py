@@ -79,7 +79,7 @@ def word_count_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def main(argv: list[str]) -> None:
-    """``spark-submit -m grackle.plans.words <input> <output>``."""
+    """``spark-submit --py-files grackle.zip grackle/plans/words.py <input> <output>``."""
     if len(argv) != 2:
         raise SystemExit("usage: words <input> <output>")
     spark = SparkSession.builder.appName("word-count").getOrCreate()
