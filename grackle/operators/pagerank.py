@@ -412,8 +412,14 @@ def pagerank_matrix_rows(
     if n == 0:
         empty = table.select("node", F.lit(0.0).alias("rank"), "is_dangling").limit(0)
         return PageRankResult(empty, 0, 0)
-    ranks = cut_lineage(table.select("node", F.lit(1.0 / n).alias("rank"), "is_dangling"))
-    dangling = float(ranks.agg(F.sum(F.when(F.col("is_dangling"), F.col("rank")))).first()[0] or 0.0)
+    dangling_sum = F.sum(F.when(F.col("is_dangling"), F.col("rank"))).alias("dangling")
+
+    def save(df: DataFrame) -> tuple[DataFrame, float]:
+        obs = Observation()
+        saved = cut_lineage(df.observe(obs, dangling_sum))
+        return saved, float(obs.get.get("dangling") or 0.0)
+
+    ranks, dangling = save(table.select("node", F.lit(1.0 / n).alias("rank"), "is_dangling"))
     for _ in range(iterations):
         inflow = rows_inflow(blocks, ranks, broadcast_rows, n)
         new = ranks.join(inflow, ranks["node"] == inflow["i"], "left").select(
@@ -424,8 +430,7 @@ def pagerank_matrix_rows(
             ).alias("rank"),
             "is_dangling",
         )
-        ranks = cut_lineage(new)
-        dangling = float(ranks.agg(F.sum(F.when(F.col("is_dangling"), F.col("rank")))).first()[0] or 0.0)
+        ranks, dangling = save(new)
     return PageRankResult(ranks, iterations, n)
 
 
