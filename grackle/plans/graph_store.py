@@ -35,31 +35,46 @@ def adjacency_with_ids(g: DumpGraph) -> DataFrame:
     )
 
 
-def save_graph(g: DumpGraph, store: str) -> int:
-    """Write the graph tables of ``g`` under ``store``; returns N."""
+ALL_TABLES = ("adjacency", "ids", "cells", "rows", "initial_ranks")
+
+
+def save_graph(g: DumpGraph, store: str, tables: tuple[str, ...] = ALL_TABLES) -> int:
+    """Write the chosen graph tables of ``g`` under ``store``; returns N.
+
+    The adjacency carries node ids only when the dictionary is stored too,
+    since numbering the nodes needs a global sort.
+    """
     spark = g.lines.sparkSession
-    adjacency_with_ids(g).write.mode("overwrite").parquet(f"{store}/adjacency")
-    g.ids.write.mode("overwrite").parquet(f"{store}/ids")
-    g.cells.write.mode("overwrite").parquet(f"{store}/cells")
-    G.transition_rows(g.cells, g.ids).write.mode("overwrite").parquet(f"{store}/rows")
-    PR.initial_ranks(g.table, g.n).write.mode("overwrite").parquet(f"{store}/initial_ranks")
+    if "adjacency" in tables:
+        if "ids" in tables:
+            adjacency = adjacency_with_ids(g)
+        else:
+            adjacency = G.build_adjacency(g.table.select("node"), g.edges).select(
+                "node", "outlinks", (F.size("outlinks") == 0).alias("is_dangling")
+            )
+        adjacency.write.mode("overwrite").parquet(f"{store}/adjacency")
+    if "ids" in tables:
+        g.ids.write.mode("overwrite").parquet(f"{store}/ids")
+    if "cells" in tables:
+        g.cells.write.mode("overwrite").parquet(f"{store}/cells")
+    if "rows" in tables:
+        G.transition_rows(g.cells, g.ids).write.mode("overwrite").parquet(f"{store}/rows")
+    if "initial_ranks" in tables:
+        PR.initial_ranks(g.table, g.n).write.mode("overwrite").parquet(f"{store}/initial_ranks")
     write_marker(spark, f"{store}/_N", str(g.n))
     return g.n
 
 
 def load_graph(spark: SparkSession, store: str) -> dict:
-    """Reload a stored graph without parsing again."""
+    """Reload a stored graph without parsing again (the tables it holds)."""
     n_text = read_marker(spark, f"{store}/_N")
     if n_text is None:
         raise FileNotFoundError(f"no stored graph at {store}")
-    return {
-        "n": int(n_text),
-        "adjacency": spark.read.parquet(f"{store}/adjacency"),
-        "ids": spark.read.parquet(f"{store}/ids"),
-        "cells": spark.read.parquet(f"{store}/cells"),
-        "rows": spark.read.parquet(f"{store}/rows"),
-        "initial_ranks": spark.read.parquet(f"{store}/initial_ranks"),
-    }
+    graph: dict = {"n": int(n_text)}
+    for name in ALL_TABLES:
+        if path_exists(spark, f"{store}/{name}"):
+            graph[name] = spark.read.parquet(f"{store}/{name}")
+    return graph
 
 
 def stored_edges(adjacency: DataFrame) -> DataFrame:

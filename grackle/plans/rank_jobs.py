@@ -29,6 +29,14 @@ from grackle.sources.sinks import write_ranking
 
 METHODS = ("adjacency", "lagged", "rows", "cells")
 
+# Graph tables each method stores for later runs.
+STORED_TABLES = {
+    "adjacency": ("adjacency", "initial_ranks"),
+    "lagged": ("adjacency", "initial_ranks"),
+    "rows": ("ids", "rows", "initial_ranks"),
+    "cells": ("ids", "cells", "initial_ranks"),
+}
+
 
 def rank_graph(g: DumpGraph, method: str, k: int = 100) -> DataFrame:
     """The top of the ranking of ``g`` by ``method`` (not written)."""
@@ -73,9 +81,11 @@ def rank_corpus(
     store: bool = True,
 ) -> DataFrame:
     """Dump in, ranking file out; returns the written top rows."""
+    if method not in METHODS:
+        raise ValueError(f"unknown method {method!r}; use one of {METHODS}")
     g = DumpGraph(read_dump(spark, input_path))
     if store:
-        save_graph(g, f"{output_path.rstrip('/')}_graph")
+        save_graph(g, f"{output_path.rstrip('/')}_graph", STORED_TABLES[method])
     top = rank_graph(g, method, k)
     write_ranking(top, output_path, "paren" if method == "adjacency" else "colon")
     return top
