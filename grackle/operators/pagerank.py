@@ -27,7 +27,6 @@ Physical plan of one round
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -432,10 +431,3 @@ def pagerank_matrix_rows(
         )
         ranks, dangling = save(new)
     return PageRankResult(ranks, iterations, n)
-
-
-def rounds_needed(n: int, tolerance: float = 1e-6, alpha: float = ALPHA) -> int:
-    """Upper bound on the rounds :func:`converged` needs (for reporting)."""
-    if n <= 0:
-        return 0
-    return int(math.ceil(math.log(tolerance * alpha * alpha / n) / math.log(1.0 - alpha))) + 1

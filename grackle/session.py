@@ -69,15 +69,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be listed."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's FileSystem API."""
     jvm = spark.sparkContext._jvm
@@ -86,16 +77,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path`` (empty when it is absent)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
-
-
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file atomically: write beside it, then rename."""
     jvm = spark.sparkContext._jvm
@@ -128,15 +109,6 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
     return "\n".join(lines)
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def table_path(folder: str, name: str) -> str:
     """Parquet path of table ``name`` inside ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

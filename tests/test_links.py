@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from fixtures import CORPUS, EXPECTED_EDGES, EXPECTED_NODES, dump_lines
 from grackle.functions.html import container_hrefs
 from grackle.operators import graph as G
@@ -95,4 +93,3 @@ def test_repeated_pages(spark):
     rows = G.repeated_pages(g.accepted, g.edges).collect()
     assert [(r["page"], r["lines"], r["outdeg"]) for r in rows] == [("B", 2, 2)]
     assert rows[0]["first_crawl"] < rows[0]["last_crawl"]
-    assert F is not None

@@ -1,5 +1,4 @@
 import collections
-import re
 
 import pytest
 
@@ -77,4 +76,3 @@ def test_misra_gries_underestimates_by_bounded_amount(capacity):
     for k, v in counts.items():
         est = shrunk.get(k, 0)
         assert est <= v and v - est <= total / (capacity + 1)
-    assert re is not None
