@@ -91,7 +91,7 @@ def train_forest(train: DataFrame, seed: int = SEED, **overrides) -> RandomFores
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> RandomForestClassificationModel:

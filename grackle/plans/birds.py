@@ -161,7 +161,7 @@ def classify_presence_job(
     labeled = read_checklist_lines(spark, labeled_path)
     unlabeled = read_checklist_lines(spark, unlabeled_path)
     quarantine = C.checklist_quarantine(C.read_checklists(labeled, unlabeled))
-    quarantine.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}_quarantine")
+    quarantine.write.parquet(f"{output_path.rstrip('/')}_quarantine")
     pm = PresenceModel(labeled, **forest_params)
     acc = FR.accuracy(pm.scored_test()).first()
     print(f"held-out accuracy: {acc['accuracy']} ({acc['correct']} of {acc['total']})")
@@ -198,7 +198,7 @@ def checklist_quarantine(spark: SparkSession, folder: str, output: str | None =
     """Unusable lines with their first reason; written to their own table."""
     labeled, unlabeled = _tables(spark, folder)
     out = output or scratch_folder(spark, "checklist-quarantine")
-    C.checklist_quarantine(C.read_checklists(labeled, unlabeled)).write.mode("overwrite").parquet(out)
+    C.checklist_quarantine(C.read_checklists(labeled, unlabeled)).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -7,10 +7,11 @@ A store is a folder of Parquet tables plus small marker files:
 * ``cells``: i, j, w (the transition matrix, one cell per link)
 * ``rows``: i, cells (the matrix grouped by target row)
 * ``initial_ranks``: node, rank, is_dangling
-* ``_N``: the node count
+* a ``nodes`` marker: the node count
 
 Updating the adjacency with new dump files writes a new version folder and
-then swaps the ``_CURRENT`` marker, so readers always see a complete table.
+then publishes it with a new ``current`` marker, so readers always see a
+complete table.  Nothing in a store is overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from grackle.operators import graph as G
 from grackle.operators import links as L
 from grackle.operators import pagerank as PR
 from grackle.plans.linkgraph import DumpGraph
-from grackle.session import cut_lineage, path_exists, read_marker, write_marker
+from grackle.session import append_marker, cut_lineage, latest_marker, path_exists
 
 
 def adjacency_with_ids(g: DumpGraph) -> DataFrame:
@@ -52,22 +53,22 @@ def save_graph(g: DumpGraph, store: str, tables: tuple[str, ...] = ALL_TABLES) -
             adjacency = G.build_adjacency(g.table.select("node"), g.edges).select(
                 "node", "outlinks", (F.size("outlinks") == 0).alias("is_dangling")
             )
-        adjacency.write.mode("overwrite").parquet(f"{store}/adjacency")
+        adjacency.write.parquet(f"{store}/adjacency")
     if "ids" in tables:
-        g.ids.write.mode("overwrite").parquet(f"{store}/ids")
+        g.ids.write.parquet(f"{store}/ids")
     if "cells" in tables:
-        g.cells.write.mode("overwrite").parquet(f"{store}/cells")
+        g.cells.write.parquet(f"{store}/cells")
     if "rows" in tables:
-        G.transition_rows(g.cells, g.ids).write.mode("overwrite").parquet(f"{store}/rows")
+        G.transition_rows(g.cells, g.ids).write.parquet(f"{store}/rows")
     if "initial_ranks" in tables:
-        PR.initial_ranks(g.table, g.n).write.mode("overwrite").parquet(f"{store}/initial_ranks")
-    write_marker(spark, f"{store}/_N", str(g.n))
+        PR.initial_ranks(g.table, g.n).write.parquet(f"{store}/initial_ranks")
+    append_marker(spark, store, "nodes", str(g.n))
     return g.n
 
 
 def load_graph(spark: SparkSession, store: str) -> dict:
     """Reload a stored graph without parsing again (the tables it holds)."""
-    n_text = read_marker(spark, f"{store}/_N")
+    n_text = latest_marker(spark, store, "nodes")
     if n_text is None:
         raise FileNotFoundError(f"no stored graph at {store}")
     graph: dict = {"n": int(n_text)}
@@ -103,11 +104,12 @@ def resumable_pagerank(
 ) -> tuple[DataFrame, int]:
     """Run (or continue) PageRank on a stored graph, saving every update.
 
-    After update t the ranks are written to ``state/round-<t>`` and only
-    then is ``state/_COMPLETED`` set to t.  On start the job continues from
-    the round named there (the stored initial ranks when absent); a round
-    folder written by an update that did not complete is never read, and is
-    overwritten when that update runs again.  ``budget`` limits how many
+    After update t the ranks are written to a new folder
+    ``state/round-<t>-<id>`` and only then is a ``completed`` marker naming
+    t and that folder added.  On start the job continues from the newest
+    marker (the stored initial ranks when there is none); a round folder
+    written by an update that did not complete is never named by a marker,
+    so it is never read.  ``budget`` limits how many
     updates this call runs.  Returns the ranks of the last completed update
     and its number.
     """
@@ -115,10 +117,10 @@ def resumable_pagerank(
     adjacency = graph["adjacency"]
     table = cut_lineage(stored_table(adjacency))
     n = graph["n"]
-    done_text = read_marker(spark, f"{state}/_COMPLETED")
-    done = int(done_text) if done_text is not None else 0
+    done_text = latest_marker(spark, state, "completed")
+    done, folder = (int(done_text.split()[0]), done_text.split()[1]) if done_text else (0, None)
     if done > 0:
-        start = spark.read.parquet(f"{state}/round-{done}")
+        start = spark.read.parquet(f"{state}/{folder}")
     else:
         start = graph["initial_ranks"]
     if done >= iterations:
@@ -126,9 +128,12 @@ def resumable_pagerank(
     target = iterations if budget is None else min(iterations, done + budget)
 
     def save(t: int, ranks: DataFrame, _stats) -> None:
-        ranks.select("node", "rank").write.mode("overwrite").parquet(f"{state}/round-{t}")
-        write_marker(spark, f"{state}/_COMPLETED", str(t))
+        name = f"round-{t}-{uuid.uuid4().hex[:12]}"
+        ranks.select("node", "rank").write.parquet(f"{state}/{name}")
+        append_marker(spark, state, "completed", f"{t} {name}")
+        saved[t] = name
 
+    saved: dict[int, str] = {}
     links = PR.prepare_links(stored_edges(adjacency), table, n=n)
     try:
         result = PR.run_pagerank(
@@ -143,7 +148,7 @@ def resumable_pagerank(
         )
     finally:
         links.release()
-    return spark.read.parquet(f"{state}/round-{result.rounds}").select("node", "rank"), result.rounds
+    return spark.read.parquet(f"{state}/{saved[result.rounds]}").select("node", "rank"), result.rounds
 
 
 # ----------------------------------------------------------------- merging
@@ -152,34 +157,38 @@ def resumable_pagerank(
 def merge_dump_into_store(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     """Upsert dump lines of files not yet merged into a stored adjacency.
 
-    The store keeps ``merged_files`` (one row per merged dump file) and
-    versions of ``adjacency`` (node, outlinks, is_dangling) named by the
-    ``_CURRENT`` marker.  Lines of already merged files are skipped, so
-    merging a file again changes nothing.  Link sets only grow: the new
-    adjacency is the union of the stored links and the new files' links, and
-    new pages and link targets become nodes.  Returns the current adjacency.
+    Each version of the store is a folder holding ``adjacency`` (node,
+    outlinks, is_dangling) and ``files`` (every dump file merged into it);
+    the newest ``current`` marker names the version in use.  Lines of files
+    already merged are skipped, so merging a file again changes nothing.
+    Link sets only grow: the new adjacency is the union of the stored links
+    and the new files' links, and new pages and link targets become nodes.
+    The version and its file list are published together by one marker, so
+    a crash never records a file as merged without its links.
+    Returns the current adjacency.
     """
-    current = read_marker(spark, f"{store}/_CURRENT")
-    merged_path = f"{store}/merged_files"
-    if path_exists(spark, merged_path):
-        merged = spark.read.parquet(merged_path)
-        fresh = lines.join(merged, "dump_file", "left_anti")
+    current = latest_marker(spark, store, "current")
+    if current is not None:
+        merged = spark.read.parquet(f"{store}/{current}/files")
+        fresh = lines.join(F.broadcast(merged), "dump_file", "left_anti")
     else:
+        merged = None
         fresh = lines
     fresh = cut_lineage(fresh)
-    files = fresh.select("dump_file").distinct()
     if fresh.isEmpty():
         if current is None:
             return _empty_adjacency(spark)
-        return spark.read.parquet(f"{store}/{current}")
+        return spark.read.parquet(f"{store}/{current}/adjacency")
 
+    files = fresh.select("dump_file").distinct()
     accepted = L.accepted_links(L.classify_lines(fresh))
     new_edges = L.link_edges(accepted)
     new_nodes = G.graph_nodes(accepted, new_edges)
     if current is not None:
-        old = spark.read.parquet(f"{store}/{current}")
+        old = spark.read.parquet(f"{store}/{current}/adjacency")
         edges = stored_edges(old).unionByName(new_edges).distinct()
         nodes = old.select("node").unionByName(new_nodes).distinct()
+        files = merged.unionByName(files).distinct()
     else:
         edges = new_edges
         nodes = new_nodes
@@ -187,12 +196,10 @@ def merge_dump_into_store(spark: SparkSession, lines: DataFrame, store: str) ->
         "node", "outlinks", (F.size("outlinks") == 0).alias("is_dangling")
     )
     version = f"adjacency-{uuid.uuid4().hex[:12]}"
-    adjacency.write.parquet(f"{store}/{version}")
-    # Record the merged files before switching, so a crash in between only
-    # leaves an unused version folder behind.
-    files.write.mode("append").parquet(merged_path)
-    write_marker(spark, f"{store}/_CURRENT", version)
-    return spark.read.parquet(f"{store}/{version}")
+    adjacency.write.parquet(f"{store}/{version}/adjacency")
+    files.write.parquet(f"{store}/{version}/files")
+    append_marker(spark, store, "current", version)
+    return spark.read.parquet(f"{store}/{version}/adjacency")
 
 
 def _empty_adjacency(spark: SparkSession) -> DataFrame:

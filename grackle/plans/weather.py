@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grackle.operators import weather as W
-from grackle.session import cut_lineage, read_marker, scratch_folder, table_path, write_marker
+from grackle.session import append_marker, cut_lineage, latest_marker, scratch_folder, table_path
 from grackle.sources.readings import read_readings
 from grackle.sources.sinks import write_lines
 
@@ -154,7 +154,7 @@ def reading_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def readings_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Readings set aside with their first reason; written to their own table."""
     out = output or scratch_folder(spark, "readings-quarantine")
-    W.readings_quarantine(_readings(spark, folder)).write.mode("overwrite").parquet(out)
+    W.readings_quarantine(_readings(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -168,15 +168,16 @@ def upsert_readings(spark: SparkSession, batch: DataFrame, store: str) -> DataFr
     Because the choice is a maximum over a total order, merging is
     associative, commutative and idempotent: batches may arrive in any
     order, and a batch applied twice changes nothing.  Each merge writes a
-    new version folder and then swaps the ``_CURRENT`` marker.
+    new version folder and then publishes it with a new ``current``
+    marker; nothing is overwritten or deleted.
     """
-    current = read_marker(spark, f"{store}/_CURRENT")
+    current = latest_marker(spark, store, "current")
     rows = batch.select(*W.LATEST_COLUMNS)
     if current is not None:
         rows = spark.read.parquet(f"{store}/{current}").select(*W.LATEST_COLUMNS).unionByName(rows)
     version = f"readings-{uuid.uuid4().hex[:12]}"
     W.latest_readings(rows).write.parquet(f"{store}/{version}")
-    write_marker(spark, f"{store}/_CURRENT", version)
+    append_marker(spark, store, "current", version)
     return spark.read.parquet(f"{store}/{version}")
 
 

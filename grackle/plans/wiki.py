@@ -56,7 +56,7 @@ def rejected_page_lines(spark: SparkSession, folder: str, output: str | None = N
     """Dump lines that yield no page, with the first reason; stored as a table."""
     rejected = L.rejected_page_lines(_graph(spark, folder).classified)
     path = output or scratch_folder(spark, "rejected-page-lines")
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.parquet(path)
     return spark.read.parquet(path)
 
 

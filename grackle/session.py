@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,35 +72,58 @@ def spread(df: DataFrame) -> DataFrame:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's FileSystem API."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs(spark, path)
     return bool(fs.exists(hpath))
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file atomically: write beside it, then rename."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + "." + uuid.uuid4().hex + ".tmp")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(tmp, True)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def append_marker(spark: SparkSession, folder: str, kind: str, text: str) -> None:
+    """Record ``text`` as the newest marker of ``kind`` in ``folder``.
+
+    Markers are never replaced or deleted: each one is a new small file,
+    written under a temporary name and renamed to a fresh, time-ordered name
+    (a rename to a new name is atomic on HDFS and object-store committers).
+    Readers take the newest one, so a crash leaves either the old or the
+    new state visible, never a partial one.
+    """
+    jvm = spark.sparkContext._jvm
+    name = f"_{kind}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    final, fs = _fs(spark, f"{folder}/{name}")
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{folder}/.{name}.tmp")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not publish marker {final}")
 
 
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read a small file written by :func:`write_marker`, or None."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def markers(spark: SparkSession, folder: str, kind: str) -> list[str]:
+    """Texts of all markers of ``kind`` in ``folder``, oldest first."""
+    hpath, fs = _fs(spark, folder)
     if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return []
+    prefix = f"_{kind}-"
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith(prefix)
+    )
+    return [_read_text(spark, f"{folder}/{n}") for n in names]
+
+
+def latest_marker(spark: SparkSession, folder: str, kind: str) -> str | None:
+    """Text of the newest marker of ``kind`` in ``folder``, or None."""
+    found = markers(spark, folder, kind)
+    return found[-1] if found else None
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    hpath, fs = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
     lines = []
     line = reader.readLine()
     while line is not None:

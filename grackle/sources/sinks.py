@@ -37,7 +37,7 @@ def write_ranking(top: DataFrame, path: str, style: str) -> None:
         .coalesce(1)
         .sortWithinPartitions(*order)
         .select("value")
-        .write.mode("overwrite")
+        .write
         .text(path)
     )
 
@@ -74,7 +74,7 @@ def write_lines(df: DataFrame, path: str, columns: list[str], sep: str, order: l
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("value")
-        .write.mode("overwrite")
+        .write
         .text(path)
     )
 
@@ -88,7 +88,7 @@ def write_csv_single(df: DataFrame, path: str, order: list[str]) -> None:
     (
         df.orderBy(*order)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", True)
         .csv(path)
     )
