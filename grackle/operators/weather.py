@@ -43,7 +43,7 @@ def station_yearly_temps(readings: DataFrame, year: F.Column | None = None) -> D
     station and year is then gathered and sorted per station.
     """
     if year is None:
-        year = F.substring("ymd", 1, 4).cast("int")
+        year = F.substring("ymd", 1, 4).try_cast("int")
     temps = readings.filter(F.col("element").isin(*TEMPERATURES)).withColumn("year", year)
     yearly = temps.groupBy("station", "year").agg(
         F.avg(F.when(F.col("element") == "TMIN", F.col("value"))).alias("mean_tmin"),

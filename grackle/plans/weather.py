@@ -33,7 +33,7 @@ FROM station_readings WHERE element IN ('TMIN', 'TMAX') GROUP BY station
 
 STATION_YEARLY_TEMPS_SQL = """
 WITH y AS (
-  SELECT station, CAST(substr(ymd, 1, 4) AS INTEGER) AS year,
+  SELECT station, TRY_CAST(substr(ymd, 1, 4) AS INTEGER) AS year,
          avg(value) FILTER (WHERE element = 'TMIN') AS mean_tmin,
          avg(value) FILTER (WHERE element = 'TMAX') AS mean_tmax
   FROM station_readings WHERE element IN ('TMIN', 'TMAX') GROUP BY ALL
