@@ -101,14 +101,24 @@ def element_hrefs_lenient(html: str | None, tag: str = "nav") -> list[str]:
 def hrefs_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: adds ``well_formed`` and ``hrefs``, drops ``html``.
 
-    All other columns pass through unchanged.
+    All other columns pass through unchanged.  When the batch has an
+    ``eligible`` column, rows where it is false are not read: their
+    ``well_formed`` is null and their ``hrefs`` empty.
     """
     out_type = pa.list_(pa.string())
     for batch in batches:
         htmls = batch.column("html").to_pylist()
+        if "eligible" in batch.schema.names:
+            eligible = batch.column("eligible").to_pylist()
+        else:
+            eligible = [True] * len(htmls)
         flags = []
         lists = []
-        for html in htmls:
+        for html, ok in zip(htmls, eligible):
+            if not ok:
+                flags.append(None)
+                lists.append([])
+                continue
             links = container_hrefs(html) if html is not None else None
             flags.append(links is not None)
             lists.append(links if links is not None else [])

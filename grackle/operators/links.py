@@ -103,31 +103,30 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Returns (line_id, name, crawled_at, dump_file, reason, hrefs): reason is
     'no_separator', 'bad_name', 'not_well_formed' or null for an accepted
-    line, whose hrefs are then filled.  Only lines with a good name reach
-    the XML reader.
+    line, whose hrefs are then filled.  The dump is read once; only lines
+    with a good name are parsed by the XML reader.
     """
     split = split_page_lines(lines)
-    named = split.filter(F.col("has_separator") & good_name("page"))
-    rejected = split.filter(~(F.col("has_separator") & good_name("page"))).select(
-        "line_id",
-        F.col("page").alias("name"),
-        "crawled_at",
-        "dump_file",
+    eligible = F.coalesce(F.col("has_separator") & good_name("page"), F.lit(False))
+    parsed = parse_pages(
+        split.select(
+            "line_id", "page", "html", "crawled_at", "dump_file", "has_separator",
+            eligible.alias("eligible"),
+        )
+    )
+    reason = (
         F.when(~F.col("has_separator"), F.lit("no_separator"))
-        .otherwise(F.lit("bad_name"))
-        .alias("reason"),
-        F.lit(None).cast("array<string>").alias("hrefs"),
+        .when(~F.col("eligible"), F.lit("bad_name"))
+        .when(~F.col("well_formed"), F.lit("not_well_formed"))
     )
-    parsed = parse_pages(named.select("line_id", "page", "html", "crawled_at", "dump_file"))
-    checked = parsed.select(
+    return parsed.select(
         "line_id",
         F.col("page").alias("name"),
         "crawled_at",
         "dump_file",
-        F.when(~F.col("well_formed"), F.lit("not_well_formed")).alias("reason"),
-        F.when(F.col("well_formed"), F.col("hrefs")).alias("hrefs"),
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.col("hrefs")).alias("hrefs"),
     )
-    return rejected.unionByName(checked)
 
 
 def accepted_links(classified: DataFrame) -> DataFrame:
