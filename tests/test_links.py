@@ -93,3 +93,22 @@ def test_repeated_pages(spark):
     rows = G.repeated_pages(g.accepted, g.edges).collect()
     assert [(r["page"], r["lines"], r["outdeg"]) for r in rows] == [("B", 2, 2)]
     assert rows[0]["first_crawl"] < rows[0]["last_crawl"]
+
+
+def test_merging_dump_files_in_any_order(spark, workdir):
+    from grackle.plans import graph_store as GS
+    from helpers import spark_rows
+
+    first = dump_lines(spark, CORPUS[:3], "pagedump-a.txt.bz2")
+    second = dump_lines(spark, CORPUS[3:], "pagedump-b.txt.bz2").selectExpr(
+        "line_id + 100 AS line_id", "dump_file", "line", "crawled_at"
+    )
+    GS.merge_dump_into_store(spark, first, f"{workdir}/ab")
+    ab = spark_rows(GS.merge_dump_into_store(spark, second, f"{workdir}/ab"))
+    GS.merge_dump_into_store(spark, second, f"{workdir}/ba")
+    ba = spark_rows(GS.merge_dump_into_store(spark, first, f"{workdir}/ba"))
+    together = spark_rows(GS.merge_dump_into_store(spark, first.unionByName(second), f"{workdir}/all"))
+    again = spark_rows(GS.merge_dump_into_store(spark, first, f"{workdir}/ab"))
+    assert ab == ba == together == again
+    adjacency = {r[0]: list(r[1]) for r in ab}
+    assert adjacency["B"] == ["C", "E"] and adjacency["F"] == [] and len(adjacency) == 6

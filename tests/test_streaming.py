@@ -47,3 +47,30 @@ def test_stream_station_means_equal_batch(spark, workdir):
     df.subtract(df.limit(3)).write.mode("append").parquet(source)
     SR.stream_station_means(spark, source, means, ckpt)
     assert spark_rows(SR.current_means(spark, means)) == spark_rows(W.station_mean_temps(df))
+
+
+def test_stream_scoring_equals_batch(spark, workdir):
+    from grackle.operators import forest as FR
+    from grackle.plans import birds as B
+    from grackle.streaming import checklists as SC
+    from test_checklists import _line, _table
+
+    # Made-up checklists: presence follows one categorical covariate.
+    labeled = _table(spark, [_line(f"S{i:03d}", "X" if i % 3 == 0 else "0", {963: str(i % 10)}) for i in range(120)])
+    model = B.PresenceModel(labeled, numTrees=3, maxDepth=4).model
+    path = FR.model_path(f"{workdir}/out")
+    FR.save_model(model, path)
+    lines = [_line(f"U{i:03d}", "?", {963: str(i % 10)}) for i in range(20)] + [_line("BAD", "?", n=10)]
+    table = _table(spark, lines, "checklists/u.csv")
+    source = f"{workdir}/src"
+    preds, quarantine, ckpt = f"{workdir}/preds", f"{workdir}/quar", f"{workdir}/ckpt"
+    table.filter("line_no <= 10").write.mode("append").parquet(source)
+    SC.stream_checklist_scoring(spark, source, path, preds, quarantine, ckpt)
+    table.filter("line_no > 10").write.mode("append").parquet(source)
+    SC.stream_checklist_scoring(spark, source, path, preds, quarantine, ckpt)
+    SC.stream_checklist_scoring(spark, source, path, preds, quarantine, ckpt)
+    batch = B.score_lines(FR.load_model(path), table)
+    assert spark_rows(SC.scored_rows(spark, preds)) == spark_rows(batch)
+    assert [(r["sampling_event_id"], r["reason"]) for r in SC.quarantined_rows(spark, quarantine).collect()] == [
+        ("BAD", "short_row")
+    ]
