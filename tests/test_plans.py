@@ -62,3 +62,25 @@ def test_word_count_combines_map_side(spark):
     lines = spark.createDataFrame([("a b",)], "line string")
     text = plan(WD.word_count(lines))
     assert "partial_count" in text
+
+
+def test_node_ids_use_range_partitioning(spark):
+    from grackle.operators import graph as G
+
+    nodes = spark.range(500).select(F.col("id").cast("string").alias("node"))
+    text = plan(G.assign_node_ids(nodes, partitions=4))
+    # The names are numbered by a range shuffle plus a join with one offset
+    # row per partition; the numbered rows come from the checkpoint.
+    assert "BroadcastHashJoin" in text
+    assert "Scan ExistingRDD" in text
+    # The only window runs over the per-partition counts, not over the nodes.
+    window_inputs = [line for line in text.splitlines() if "Window [" in line]
+    assert len(window_inputs) <= 1
+
+
+def test_rounds_do_not_grow_the_plan(spark):
+    g = DumpGraph(dump_lines(spark, CORPUS))
+    one = g.pagerank(iterations=1).ranks
+    ten = g.pagerank(iterations=10).ranks
+    size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
+    assert size(ten) <= size(one) + 50
