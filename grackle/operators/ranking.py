@@ -38,8 +38,24 @@ def top_k_with_ties(ranks: DataFrame, k: int = 100, node: str = "node") -> DataF
     """
     scores = winning_scores(ranks, k)
     tied = ranks.join(F.broadcast(scores), "rank")
-    return tied.groupBy("rank").agg(
-        F.array_join(F.sort_array(F.collect_list(node)), " ").alias("nodes")
+    return join_tied_names(tied, node)
+
+
+def join_tied_names(tied: DataFrame, node: str = "node") -> DataFrame:
+    """(rank, nodes): the names of each score sorted by UTF-8 bytes, space-joined.
+
+    Names are first sorted and joined within groups sharing their first
+    character, then the groups are joined in the order of that character
+    (code point order is UTF-8 byte order), so no task sorts a whole tie
+    group at once; only the final string, the required output, is whole.
+    """
+    lead = F.substring(F.col(node), 1, 1)
+    parts = tied.groupBy("rank", lead.alias("lead")).agg(
+        F.array_join(F.sort_array(F.collect_list(node)), " ").alias("part")
+    )
+    ordered = F.sort_array(F.collect_list(F.struct("lead", "part")))
+    return parts.groupBy("rank").agg(
+        F.array_join(F.transform(ordered, lambda p: p["part"]), " ").alias("nodes")
     )
 
 
@@ -63,9 +79,7 @@ def named_ties(ranks_by_id: DataFrame, ids: DataFrame, k: int = 100) -> DataFram
     scores = winning_scores(ranks_by_id, k)
     winners = ranks_by_id.join(F.broadcast(scores), "rank").select(F.col("node").alias("id"), "rank")
     named = ids.join(winners, "id").select("node", "rank")
-    return named.groupBy("rank").agg(
-        F.array_join(F.sort_array(F.collect_list("node")), " ").alias("nodes")
-    )
+    return join_tied_names(named, "node")
 
 
 def tie_positions(ranks: DataFrame, k: int = 100) -> DataFrame:

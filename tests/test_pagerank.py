@@ -156,3 +156,12 @@ def test_empty_graph(spark):
     table = PR.node_table(ndf, edf)
     result = PR.run_pagerank(table, PR.prepare_links(edf, table))
     assert result.ranks.count() == 0
+
+
+def test_tied_names_join_in_byte_order(spark):
+    names = ["b", "", "a b", "A", "é", "aa", "a", "Z", "ab", " x", "é2", "日本"]
+    rows = [(n, 0.5 if i % 3 else 0.25) for i, n in enumerate(names)]
+    got = {r["rank"]: r["nodes"] for r in R.join_tied_names(spark.createDataFrame(rows, "node string, rank double")).collect()}
+    for rank in (0.5, 0.25):
+        want = " ".join(sorted((n for n, r in rows if r == rank), key=lambda s: s.encode("utf-8")))
+        assert got[rank] == want
