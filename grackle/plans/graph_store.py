@@ -9,9 +9,9 @@ A store is a folder of Parquet tables plus small marker files:
 * ``initial_ranks``: node, rank, is_dangling
 * a ``nodes`` marker: the node count
 
-Updating the adjacency with new dump files writes a new version folder and
-then publishes it with a new ``current`` marker, so readers always see a
-complete table.  Nothing in a store is overwritten or deleted.
+Merging new dump files appends a delta layer published by a marker, so
+readers always see complete layers.  Nothing in a store is overwritten or
+deleted.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from grackle.operators import graph as G
 from grackle.operators import links as L
 from grackle.operators import pagerank as PR
 from grackle.plans.linkgraph import DumpGraph
-from grackle.session import append_marker, cut_lineage, latest_marker, path_exists
+from grackle.session import append_marker, cut_lineage, latest_marker, markers, path_exists
 
 
 def adjacency_with_ids(g: DumpGraph) -> DataFrame:
@@ -154,52 +154,78 @@ def resumable_pagerank(
 # ----------------------------------------------------------------- merging
 
 
-def merge_dump_into_store(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
-    """Upsert dump lines of files not yet merged into a stored adjacency.
+COMPACT_EVERY = 16
 
-    Each version of the store is a folder holding ``adjacency`` (node,
-    outlinks, is_dangling) and ``files`` (every dump file merged into it);
-    the newest ``current`` marker names the version in use.  Lines of files
-    already merged are skipped, so merging a file again changes nothing.
-    Link sets only grow: the new adjacency is the union of the stored links
-    and the new files' links, and new pages and link targets become nodes.
-    The version and its file list are published together by one marker, so
-    a crash never records a file as merged without its links.
-    Returns the current adjacency.
-    """
-    current = latest_marker(spark, store, "current")
-    if current is not None:
-        merged = spark.read.parquet(f"{store}/{current}/files")
-        fresh = lines.join(merged, "dump_file", "left_anti")
-    else:
-        merged = None
-        fresh = lines
-    fresh = cut_lineage(fresh)
-    if fresh.isEmpty():
-        if current is None:
-            return _empty_adjacency(spark)
-        return spark.read.parquet(f"{store}/{current}/adjacency")
-
-    files = fresh.select("dump_file").distinct()
-    accepted = L.accepted_links(L.classify_lines(fresh))
-    new_edges = L.link_edges(accepted)
-    new_nodes = G.graph_nodes(accepted, new_edges)
-    if current is not None:
-        old = spark.read.parquet(f"{store}/{current}/adjacency")
-        edges = stored_edges(old).unionByName(new_edges).distinct()
-        nodes = old.select("node").unionByName(new_nodes).distinct()
-        files = merged.unionByName(files).distinct()
-    else:
-        edges = new_edges
-        nodes = new_nodes
-    adjacency = G.build_adjacency(nodes, edges).select(
+
+def _merge_layers(spark: SparkSession, store: str) -> list[str]:
+    """Folders whose union is the merged graph: the newest compaction plus
+    every delta published after it, oldest first."""
+    deltas = markers(spark, store, "delta")
+    compacted = latest_marker(spark, store, "compacted")
+    if compacted is None:
+        return [f"{store}/{d}" for d in deltas]
+    name, covered = compacted.split()
+    return [f"{store}/{name}"] + [f"{store}/{d}" for d in deltas[int(covered):]]
+
+
+def _union(spark: SparkSession, layers: list[str], part: str, schema: str) -> DataFrame:
+    if not layers:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{layer}/{part}" for layer in layers])
+
+
+def stored_merge(spark: SparkSession, store: str) -> DataFrame:
+    """The adjacency (node, outlinks, is_dangling) of everything merged so far."""
+    layers = _merge_layers(spark, store)
+    if not layers:
+        return _empty_adjacency(spark)
+    edges = _union(spark, layers, "edges", "src string, dst string").distinct()
+    nodes = _union(spark, layers, "nodes", "node string").distinct()
+    return G.build_adjacency(nodes, edges).select(
         "node", "outlinks", (F.size("outlinks") == 0).alias("is_dangling")
     )
-    version = f"adjacency-{uuid.uuid4().hex[:12]}"
-    adjacency.write.parquet(f"{store}/{version}/adjacency")
-    files.write.parquet(f"{store}/{version}/files")
-    append_marker(spark, store, "current", version)
-    return spark.read.parquet(f"{store}/{version}/adjacency")
+
+
+def merge_dump_into_store(
+    spark: SparkSession, lines: DataFrame, store: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
+    """Upsert dump lines of files not yet merged into a stored link graph.
+
+    Each merge appends one delta: the new files' edges, nodes (accepted pages
+    and link targets) and file names, published by a ``delta`` marker.  The
+    cost of a merge is proportional to the new files, not to the whole graph.
+    The adjacency is the union of all deltas: link sets only grow, new
+    pages and targets become nodes, repeated pages merge their links, and
+    the result does not depend on merge order.  Lines of files already
+    merged are skipped, so merging a file again changes nothing.  Every
+    ``compact_every`` deltas the layers are folded into one compacted layer
+    (a new folder plus a ``compacted`` marker), which keeps reads short.
+    Returns the current adjacency.
+    """
+    layers = _merge_layers(spark, store)
+    merged = _union(spark, layers, "files", "dump_file string")
+    fresh = cut_lineage(lines.join(merged, "dump_file", "left_anti"))
+    if not fresh.isEmpty():
+        accepted = L.accepted_links(L.classify_lines(fresh))
+        edges = L.link_edges(accepted)
+        name = f"delta-{uuid.uuid4().hex[:12]}"
+        edges.write.parquet(f"{store}/{name}/edges")
+        G.graph_nodes(accepted, edges).write.parquet(f"{store}/{name}/nodes")
+        fresh.select("dump_file").distinct().write.parquet(f"{store}/{name}/files")
+        append_marker(spark, store, "delta", name)
+        layers = _merge_layers(spark, store)
+    if len(layers) > compact_every:
+        _compact(spark, store, layers)
+    return stored_merge(spark, store)
+
+
+def _compact(spark: SparkSession, store: str, layers: list[str]) -> None:
+    covered = len(markers(spark, store, "delta"))
+    name = f"compacted-{uuid.uuid4().hex[:12]}"
+    _union(spark, layers, "edges", "src string, dst string").distinct().write.parquet(f"{store}/{name}/edges")
+    _union(spark, layers, "nodes", "node string").distinct().write.parquet(f"{store}/{name}/nodes")
+    _union(spark, layers, "files", "dump_file string").distinct().write.parquet(f"{store}/{name}/files")
+    append_marker(spark, store, "compacted", f"{name} {covered}")
 
 
 def _empty_adjacency(spark: SparkSession) -> DataFrame:

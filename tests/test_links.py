@@ -109,6 +109,9 @@ def test_merging_dump_files_in_any_order(spark, workdir):
     ba = spark_rows(GS.merge_dump_into_store(spark, first, f"{workdir}/ba"))
     together = spark_rows(GS.merge_dump_into_store(spark, first.unionByName(second), f"{workdir}/all"))
     again = spark_rows(GS.merge_dump_into_store(spark, first, f"{workdir}/ab"))
-    assert ab == ba == together == again
+    # Folding the layers after every merge gives the same graph.
+    GS.merge_dump_into_store(spark, second, f"{workdir}/c", compact_every=0)
+    compacted = spark_rows(GS.merge_dump_into_store(spark, first, f"{workdir}/c", compact_every=0))
+    assert ab == ba == together == again == compacted
     adjacency = {r[0]: list(r[1]) for r in ab}
     assert adjacency["B"] == ["C", "E"] and adjacency["F"] == [] and len(adjacency) == 6
