@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grackle.operators import weather as W
-from grackle.session import append_marker, cut_lineage, latest_marker, scratch_folder, table_path
+from grackle.session import append_marker, cut_lineage, latest_marker, markers, scratch_folder, table_path
 from grackle.sources.readings import read_readings
 from grackle.sources.sinks import write_lines
 
@@ -161,24 +161,54 @@ def readings_quarantine(spark: SparkSession, folder: str, output: str | None = N
 # ---------------------------------------------------------------- upsert
 
 
-def upsert_readings(spark: SparkSession, batch: DataFrame, store: str) -> DataFrame:
+COMPACT_EVERY = 16
+
+_LATEST_SCHEMA = (
+    "station string, ymd string, element string, value int, m_flag string, q_flag string, "
+    "s_flag string, obs_time string, loaded_at timestamp"
+)
+
+
+def _reading_layers(spark: SparkSession, store: str) -> list[str]:
+    deltas = markers(spark, store, "delta")
+    compacted = latest_marker(spark, store, "compacted")
+    if compacted is None:
+        return [f"{store}/{d}" for d in deltas]
+    name, covered = compacted.split()
+    return [f"{store}/{name}"] + [f"{store}/{d}" for d in deltas[int(covered):]]
+
+
+def current_readings(spark: SparkSession, store: str) -> DataFrame:
+    """One row per (station, ymd, element): the latest loaded over all layers."""
+    layers = _reading_layers(spark, store)
+    if not layers:
+        return spark.createDataFrame([], _LATEST_SCHEMA)
+    return W.latest_readings(spark.read.schema(_LATEST_SCHEMA).parquet(*layers))
+
+
+def upsert_readings(
+    spark: SparkSession, batch: DataFrame, store: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Merge a batch of readings into the current-readings table at ``store``.
 
     The table keeps one row per (station, ymd, element): the latest loaded.
-    Because the choice is a maximum over a total order, merging is
-    associative, commutative and idempotent: batches may arrive in any
-    order, and a batch applied twice changes nothing.  Each merge writes a
-    new version folder and then publishes it with a new ``current``
-    marker; nothing is overwritten or deleted.
+    Each batch appends one layer holding its own latest row per key, so a
+    merge costs in proportion to the batch; the current table picks the
+    latest row per key over all layers.  The pick is a maximum over a total
+    order, so batches may arrive in any order and a batch applied twice
+    changes nothing.  Every ``compact_every`` layers are folded into one.
+    Nothing is overwritten or deleted.
     """
-    current = latest_marker(spark, store, "current")
-    rows = batch.select(*W.LATEST_COLUMNS)
-    if current is not None:
-        rows = spark.read.parquet(f"{store}/{current}").select(*W.LATEST_COLUMNS).unionByName(rows)
-    version = f"readings-{uuid.uuid4().hex[:12]}"
-    W.latest_readings(rows).write.parquet(f"{store}/{version}")
-    append_marker(spark, store, "current", version)
-    return spark.read.parquet(f"{store}/{version}")
+    name = f"delta-{uuid.uuid4().hex[:12]}"
+    W.latest_readings(batch.select(*W.LATEST_COLUMNS)).write.parquet(f"{store}/{name}")
+    append_marker(spark, store, "delta", name)
+    layers = _reading_layers(spark, store)
+    if len(layers) > compact_every:
+        covered = len(markers(spark, store, "delta"))
+        folded = f"compacted-{uuid.uuid4().hex[:12]}"
+        current_readings(spark, store).write.parquet(f"{store}/{folded}")
+        append_marker(spark, store, "compacted", f"{folded} {covered}")
+    return current_readings(spark, store)
 
 
 def upsert_latest_readings(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:

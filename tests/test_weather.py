@@ -70,7 +70,11 @@ def test_upsert_is_idempotent_and_order_free(spark, workdir):
     first = spark_rows(PWt.upsert_readings(spark, b, s1))
     PWt.upsert_readings(spark, b, s2)
     second = spark_rows(PWt.upsert_readings(spark, a, s2))
-    assert first == second
+    s3 = f"{workdir}/three"
+    PWt.upsert_readings(spark, a, s3, compact_every=0)
+    PWt.upsert_readings(spark, b, s3, compact_every=0)
+    third = spark_rows(PWt.upsert_readings(spark, a, s3, compact_every=0))
+    assert first == second == third
     values = {r[0]: r[3] for r in first}
     assert values == {"A": 7, "B": 1}
 
