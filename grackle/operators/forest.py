@@ -66,7 +66,7 @@ def train_test_split(examples: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def forest(seed: int = SEED, **overrides) -> RandomForestClassifier:
-    """The classifier with the reference settings (overridable)."""
+    """The classifier with the job's fixed settings (overridable)."""
     params = dict(
         numTrees=NUM_TREES,
         featureSubsetStrategy=FEATURE_SUBSET,
