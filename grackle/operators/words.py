@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grackle.functions.text import tokens
+from grackle.session import cut_lineage
 
 
 def token_rows(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -69,7 +70,11 @@ def _misra_gries(counts: dict, capacity: int) -> dict:
 
 
 def summarize_partition(capacity: int):
-    """``mapInPandas`` body: one bounded Misra-Gries summary per partition."""
+    """``mapInPandas`` body: one bounded Misra-Gries summary per partition.
+
+    The partition's token total is emitted as one more row with a null word,
+    so the exact total needs no separate pass over the tokens.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict = {}
@@ -82,10 +87,11 @@ def summarize_partition(capacity: int):
             if len(summary) > 2 * capacity:
                 summary = _misra_gries(summary, capacity)
         summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame(
-            {"word": list(summary.keys()), "estimate": [int(v) for v in summary.values()]},
-            columns=["word", "estimate"],
-        ).astype({"word": "object", "estimate": "int64"})
+        words = list(summary.keys()) + [None]
+        counts = [int(v) for v in summary.values()] + [total]
+        yield pd.DataFrame({"word": words, "estimate": counts}, columns=["word", "estimate"]).astype(
+            {"word": "object", "estimate": "int64"}
+        )
 
     return run
 
@@ -99,20 +105,25 @@ def heavy_hitters(
 ) -> DataFrame:
     """Words above ``share`` of all tokens, with bounded-memory estimates.
 
-    Each partition keeps at most ``capacity`` counters (Misra-Gries); the
-    partition summaries are merged by a ``groupBy`` on the word and shrunk
-    once more to ``capacity`` entries.  An estimate is at most
+    Each partition keeps at most ``capacity`` counters (Misra-Gries) and
+    reports its token total.  The partition summaries (at most capacity + 1
+    rows each) are stored once, then merged by a ``groupBy`` on the word and
+    shrunk again to ``capacity`` entries.  An estimate is at most
     T / (capacity + 1) below the true count, so reporting estimates of at
     least (share - 1/(capacity+1)) * T finds every word above ``share`` and
     nothing below share/2 when 1/(capacity+1) <= share/2.
     Returns (word, estimate).
     """
     words = token_rows(lines, col)
-    total = words.count()
+    partials = cut_lineage(words.mapInPandas(summarize_partition(capacity), "word string, estimate long"))
+    total = int(partials.filter(F.col("word").isNull()).agg(F.sum("estimate")).first()[0] or 0)
     if total == 0:
         return lines.sparkSession.createDataFrame([], "word string, estimate bigint")
-    partials = words.mapInPandas(summarize_partition(capacity), "word string, estimate long")
-    merged = partials.groupBy("word").agg(F.sum("estimate").alias("estimate"))
+    merged = (
+        partials.filter(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("estimate").alias("estimate"))
+    )
     # Global shrink: subtract the (capacity+1)-th largest merged count.
     cut_rows = merged.orderBy(F.desc("estimate")).limit(capacity + 1).agg(
         F.count("*").alias("n"), F.min("estimate").alias("cut")
