@@ -80,6 +80,9 @@ def _salts(outdeg: F.Column, hot_degree: int, buckets: int) -> F.Column:
     return F.when(outdeg > F.lit(hot_degree), F.lit(buckets)).otherwise(F.lit(1))
 
 
+# Target number of links handled by one task in each round.
+LINKS_PER_PARTITION = 100_000
+
 # Rank vectors up to this many nodes are broadcast to the links each round.
 BROADCAST_RANK_ROWS = 2_000_000
 
@@ -122,11 +125,17 @@ def prepare_links(
     multiplies (matrix form).
     """
     spark = edges.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if n is None:
         n = table.count()
     deg = table.select(F.col("node").alias("src"), "outdeg")
+    if partitions is None:
+        # About LINKS_PER_PARTITION links per task, at least one task per
+        # core, and never more than the configured shuffle width.
+        links_total = int(deg.agg(F.sum("outdeg")).first()[0] or 0)
+        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        floor = spark.sparkContext.defaultParallelism
+        wanted = -(-links_total // LINKS_PER_PARTITION)
+        partitions = max(1, min(ceiling, max(floor, wanted)))
     salts = _salts(F.col("outdeg"), hot_degree, salt_buckets)
     if weight == "divide":
         share = F.col("outdeg").cast("double")
