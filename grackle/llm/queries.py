@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grackle.llm import licenses, mixing, neighbours, rules, url_filter
-from grackle.session import table_path
+from grackle.llm import licenses, mixing, near_duplicates, neighbours, packing, rules, token_shards, url_filter
+from grackle.llm.tokens import read_tokenizer
+from grackle.session import scratch_folder, table_path
+
+#: Tokenizer file, in the folder that TOKENIZER_DIR names.
+TOKENIZER = "word_bpe_49k.json"
+
+
+def word_tokenizer() -> str:
+    """Text of the word tokenizer's file."""
+    return read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,6 +29,18 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.judge(docs, rules.fit_rules(docs, _read(spark, folder, "labels")))
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every stretch of the documents' token ids lies in the packed training sequences."""
+    return packing.packed_pieces(packing.pack_documents(_read(spark, folder, "documents"), word_tokenizer()))
+
+
+def token_id_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of every document's token ids, read back from compressed shards."""
+    path = scratch_folder(spark, "token-shards")
+    token_shards.write_shards(_read(spark, folder, "documents"), word_tokenizer(), path)
+    return token_shards.read_documents(spark, path)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict for every page address."""
     return url_filter.judge_urls(_read(spark, folder, "pages"))
@@ -34,6 +57,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(_read(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates and number of similar documents for every document."""
+    return near_duplicates.near_duplicates(_read(spark, folder, "documents")).drop("text_key")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the source mix takes of every document."""
     return mixing.taken_words(mixing.document_sizes(_read(spark, folder, "documents")))
