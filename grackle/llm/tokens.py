@@ -15,6 +15,29 @@ END_ID = 1
 #: Letter-and-digit runs, and runs of anything else that is not a blank.
 UNIT = re.compile(r"[^\W_]+|(?:[^\w \n]|_)+")
 
+
+def unchanged(text: str) -> bool:
+    """Whether Unicode composition leaves the text as it is."""
+    return text.isascii() or unicodedata.is_normalized("NFC", text)
+
+
+def lower_case(text: str) -> str:
+    """The text in lower case where that cannot change its ids, else the text itself."""
+    low = text.lower()
+    return low if "<|" not in text and "Σ" not in text and unchanged(text) and unchanged(low) else text
+
+
+def parts_of(word: str) -> list[str]:
+    """Parts of a word that can be encoded on their own."""
+    if "'" in word or "<|" in word:
+        return [word]
+    if word.isascii():
+        return [word] if word.isalpha() and word.islower() else UNIT.findall(word.lower())
+    if word != word.lower() or not unchanged(word):
+        return [word]
+    return [word] if word.isalpha() else UNIT.findall(word)
+
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -25,7 +48,7 @@ def read_tokenizer(path: str) -> str:
 
 
 class Encoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a tokenizer that drops white space and case.
 
     The tokenizer never joins characters across a blank or line feed, nor a
     letter or digit with another character, except after an apostrophe.  So
@@ -34,15 +57,14 @@ class Encoder:
     token or characters that change with their neighbours are encoded whole.
     """
 
-    def __init__(self, tokenizer: str, words: int = 250_000, units: int = 350_000):
+    def __init__(self, tokenizer: str, most: int = 900_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.words: dict[str, bytes] = {}
-        self.units: dict[str, bytes] = {}
-        self.most_words, self.most_units = words, units
+        self.known: dict[str, bytes] = {}
+        self.most = most
 
     @staticmethod
     def shared(tokenizer: str) -> Encoder:
@@ -54,31 +76,30 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text, closed by END_ID."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > self.most_words:
-            self.words.clear()
-        self._learn(set().union(*split) - self.words.keys())
+        split = [lower_case(text).replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > self.most:
+            self.known.clear()
+        self._learn(set().union(*split) - self.known.keys())
         end = END_ID.to_bytes(4, "little")
-        known = self.words.__getitem__
+        known = self.known.__getitem__
         return [b"".join(map(known, words)) + end for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.units) > self.most_units:
-            self.units.clear()
-        parts = {word: self._parts(word) for word in words}
-        new = set().union(*parts.values()) - self.units.keys()
+        composed, new = {}, set()
+        for word in words:
+            parts = parts_of(word)
+            if parts == [word]:
+                new.add(word)
+            else:
+                composed[word] = parts
+                new.update(parts)
+        new -= self.known.keys()
         letters = [u for u in new if u.isalpha()]
         for start in range(0, len(letters), 1000):
             self._encode_letters(letters[start : start + 1000])
         self._encode_each([u for u in new if not u.isalpha()])
-        for word, units in parts.items():
-            self.words[word] = b"".join(map(self.units.__getitem__, units))
-
-    @staticmethod
-    def _parts(word: str) -> list[str]:
-        if "'" in word or "<|" in word or "Σ" in word or not unicodedata.is_normalized("NFC", word):
-            return [word]
-        return UNIT.findall(word.lower())
+        for word, parts in composed.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
 
     def _encode_letters(self, units: list[str]) -> None:
         """Encode many one-word units as one text, cut after each word's last id."""
@@ -88,9 +109,9 @@ class Encoder:
             return self._encode_each(units)
         data, start = ids.tobytes(), 0
         for unit, end in zip(units, (cuts * 4).tolist()):
-            self.units[unit] = data[start:end]
+            self.known[unit] = data[start:end]
             start = end
 
     def _encode_each(self, units: list[str]) -> None:
         for unit, found in zip(units, self.tokenizer.encode_batch_fast(units, add_special_tokens=False)):
-            self.units[unit] = np.array(found.ids, "<u4").tobytes()
+            self.known[unit] = np.array(found.ids, "<u4").tobytes()
