@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grackle.llm import mixing, rules
+from grackle.llm import mixing, near_duplicates, packing, passages, rules
+from grackle.llm.queries import word_tokenizer
 from grackle.session import scratch_folder, table_path
 
 
@@ -13,14 +14,32 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return rules.keep_good(docs, spark.read.parquet(table_path(folder, "labels")))
 
 
+def duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def passage_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages that another document keeps."""
+    return passages.drop_repeated_passages(docs)
+
+
 def mixing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or drop documents so that the sources reach their target weights."""
     return mixing.mix_documents(docs)
 
 
+def packing_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pack the token ids of all documents into training sequences."""
+    return packing.pack_documents(docs, word_tokenizer())
+
+
 STAGES = [
     ("quality rules", quality_stage),
+    ("near duplicates", duplicate_stage),
+    ("repeated passages", passage_stage),
     ("source mixing", mixing_stage),
+    ("sequence packing", packing_stage),
 ]
 
 

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grackle.llm import licenses, mixing, near_duplicates, neighbours, packing, rules, token_shards, url_filter
+from grackle.llm import licenses, mixing, near_duplicates, neighbours, packing, passages, rules, token_shards, url_filter
 from grackle.llm.tokens import read_tokenizer
 from grackle.session import scratch_folder, table_path
 
@@ -62,6 +62,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(_read(spark, folder, "documents")).drop("text_key")
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long passage that a document shares with another one."""
+    return passages.repeated_passages(_read(spark, folder, "documents")).drop("key")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the source mix takes of every document."""
     return mixing.taken_words(mixing.document_sizes(_read(spark, folder, "documents")))
