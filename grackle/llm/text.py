@@ -28,7 +28,7 @@ class WordHashes(dict):
     With ``fold`` the hash ignores case and punctuation around the word.
     """
 
-    def __init__(self, fold: bool = True, limit: int = 400_000):
+    def __init__(self, fold: bool = True, limit: int = 200_000):
         super().__init__()
         self.fold = fold
         self.limit = limit

@@ -57,7 +57,7 @@ class Encoder:
     token or characters that change with their neighbours are encoded whole.
     """
 
-    def __init__(self, tokenizer: str, most: int = 900_000):
+    def __init__(self, tokenizer: str, most: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
