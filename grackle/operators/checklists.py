@@ -131,14 +131,19 @@ def with_checks(rows: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).drop("features_ok")
 
 
+def rows_with_features(rows: DataFrame) -> DataFrame:
+    """Lines that have all 1,102 fields and 71 valid features, with these added."""
+    checked = rows.select("*", cleaned_array().alias("features"))
+    return checked.filter((F.col("n_fields") >= N_FIELDS) & features_valid())
+
+
 def clean_features(rows: DataFrame) -> DataFrame:
     """(source, file_name, line_no, sampling_event_id, features) of valid lines.
 
     A line is valid for features when it has all 1,102 fields and every
     feature value is valid.
     """
-    checked = rows.select("*", cleaned_array().alias("features"))
-    return checked.filter((F.col("n_fields") >= N_FIELDS) & features_valid()).select(
+    return rows_with_features(rows).select(
         "source", "file_name", "line_no", "sampling_event_id", "features"
     )
 

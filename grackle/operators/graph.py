@@ -22,16 +22,6 @@ def graph_nodes(pages: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def out_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, outdeg, is_dangling) for every node; link-only targets get 0."""
-    counts = edges.groupBy("src").agg(F.count("*").alias("outdeg"))
-    return nodes.join(counts, nodes["node"] == counts["src"], "left").select(
-        "node",
-        F.coalesce(F.col("outdeg"), F.lit(0)).cast("long").alias("outdeg"),
-        F.col("outdeg").isNull().alias("is_dangling"),
-    )
-
-
 def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, outlinks): each node's distinct targets in UTF-8 byte order."""
     lists = edges.groupBy("src").agg(F.sort_array(F.collect_set("dst")).alias("outlinks"))
@@ -41,8 +31,11 @@ def build_adjacency(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def nodes_without_inlinks(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Nodes that are the target of no edge (a kept self-loop is an in-link)."""
-    targets = edges.select(F.col("dst").alias("node"))
+    """Nodes that are the target of no edge (a kept self-loop is an in-link).
+
+    Targets are made distinct first, so a hub's links shrink to a row for each task.
+    """
+    targets = edges.select(F.col("dst").alias("node")).distinct()
     return nodes.select("node").join(targets, "node", "left_anti")
 
 

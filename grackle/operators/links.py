@@ -110,7 +110,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     eligible = F.coalesce(F.col("has_separator") & good_name("page"), F.lit(False))
     parsed = parse_pages(
         split.select(
-            "line_id", "page", "html", "crawled_at", "dump_file", "has_separator",
+            "line_id", "page", F.when(eligible, F.col("html")).alias("html"), "crawled_at", "dump_file", "has_separator",
             eligible.alias("eligible"),
         )
     )

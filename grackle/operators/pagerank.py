@@ -27,6 +27,7 @@ Physical plan of one round
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -267,7 +268,6 @@ def run_pagerank(
     start_round: int = 0,
     start_delta: float = 0.0,
     until: Callable[[RoundStats, int], bool] | None = None,
-    max_rounds: int = 10_000,
     on_round: Callable[[int, DataFrame, RoundStats], None] | None = None,
     hot_degree: int = HOT_DEGREE,
     salt_buckets: int = SALT_BUCKETS,
@@ -304,7 +304,7 @@ def run_pagerank(
     lag_prev = start_delta
     trace: list[RoundStats] = []
     t = start_round
-    limit = iterations if iterations is not None else max_rounds
+    limit = iterations if iterations is not None else sufficient_rounds(n, alpha)
     while t < limit:
         if lagged:
             spread = lag_prev
@@ -326,6 +326,15 @@ def run_pagerank(
     return PageRankResult(ranks.select("node", "rank", "is_dangling"), t, n, trace)
 
 
+def sufficient_rounds(n: int, alpha: float = ALPHA, tolerance: float = 1e-6) -> int:
+    """Updates after which every rank is within ``tolerance`` relative of the fixed point.
+
+    The total error after t updates is at most 2 * (1 - alpha)**t, and no
+    rank is below alpha/n.
+    """
+    return math.ceil(math.log(tolerance * alpha / (2 * n)) / math.log(1 - alpha))
+
+
 def converged(tolerance: float = 1e-6, alpha: float = ALPHA) -> Callable[[RoundStats, int], bool]:
     """Stop rule: every rank is within ``tolerance`` relative of the fixed point.
 

@@ -9,15 +9,10 @@ so the shuffle carries distinct words per partition, not tokens.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grackle.functions.text import tokens
-from grackle.session import cut_lineage
 
 
 def token_rows(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -50,89 +45,17 @@ def approx_distinct_words(lines: DataFrame, col: str = "line", rsd: float = 0.00
     )
 
 
-# ------------------------------------------------------------ heavy hitters
-
-
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Shrink a counter map to at most ``capacity`` entries (Misra-Gries).
-
-    Every count is lowered by the (capacity+1)-th largest count and
-    non-positive entries are dropped.  Each dropped or lowered occurrence is
-    charged to capacity+1 distinct words, so an estimate is never more than
-    total / (capacity + 1) below the true count, and never above it.
-    """
-    if len(counts) <= capacity:
-        return counts
-    series = pd.Series(counts)
-    cut = series.nlargest(capacity + 1).iloc[-1]
-    kept = series[series > cut] - cut
-    return kept.to_dict()
-
-
-def summarize_partition(capacity: int):
-    """``mapInPandas`` body: one bounded Misra-Gries summary per partition.
-
-    The partition's token total is emitted as one more row with a null word,
-    so the exact total needs no separate pass over the tokens.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            vc = batch["word"].value_counts()
-            for word, n in vc.items():
-                summary[word] = summary.get(word, 0) + int(n)
-            if len(summary) > 2 * capacity:
-                summary = _misra_gries(summary, capacity)
-        summary = _misra_gries(summary, capacity)
-        words = list(summary.keys()) + [None]
-        counts = [int(v) for v in summary.values()] + [total]
-        yield pd.DataFrame({"word": words, "estimate": counts}, columns=["word", "estimate"]).astype(
-            {"word": "object", "estimate": "int64"}
-        )
-
-    return run
-
-
 def heavy_hitters(
-    lines: DataFrame,
-    col: str = "line",
-    *,
-    share: float = 0.001,
-    capacity: int = 20_000,
+    lines: DataFrame, col: str = "line", *, share: float = 0.001, counters: int = 100_000
 ) -> DataFrame:
-    """Words above ``share`` of all tokens, with bounded-memory estimates.
-
-    Each partition keeps at most ``capacity`` counters (Misra-Gries) and
-    reports its token total.  The partition summaries (at most capacity + 1
-    rows each) are stored once, then merged by a ``groupBy`` on the word and
-    shrunk again to ``capacity`` entries.  An estimate is at most
-    T / (capacity + 1) below the true count, so reporting estimates of at
-    least (share - 1/(capacity+1)) * T finds every word above ``share`` and
-    nothing below share/2 when 1/(capacity+1) <= share/2.
-    Returns (word, estimate).
-    """
-    words = token_rows(lines, col)
-    partials = cut_lineage(words.mapInPandas(summarize_partition(capacity), "word string, estimate long"))
-    total = int(partials.filter(F.col("word").isNull()).agg(F.sum("estimate")).first()[0] or 0)
-    if total == 0:
-        return lines.sparkSession.createDataFrame([], "word string, estimate bigint")
-    merged = (
-        partials.filter(F.col("word").isNotNull())
-        .groupBy("word")
-        .agg(F.sum("estimate").alias("estimate"))
-    )
-    # Global shrink: subtract the (capacity+1)-th largest merged count.
-    cut_rows = merged.orderBy(F.desc("estimate")).limit(capacity + 1).agg(
-        F.count("*").alias("n"), F.min("estimate").alias("cut")
-    ).first()
-    cut = int(cut_rows["cut"]) if cut_rows["n"] == capacity + 1 else 0
-    floor = (share - 1.0 / (capacity + 1)) * total
-    return merged.select("word", (F.col("estimate") - F.lit(cut)).alias("estimate")).filter(
-        (F.col("estimate") > 0) & (F.col("estimate") >= F.lit(floor))
-    )
+    """Words above ``share`` of all tokens, with estimated counts: (word, estimate).
 
-
-cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+    The frequency sketch keeps at most ``counters`` words for each task.  A
+    word is reported from three quarters of ``share`` on, which leaves room
+    for the sketch's error on either side.
+    """
+    top = F.expr(f"approx_top_k(word, {int(2 / share)}, {counters})")
+    found = token_rows(lines, col).agg(F.count("*").alias("total"), top.alias("top"))
+    return found.select("total", F.inline("top").alias("word", "estimate")).filter(
+        F.col("estimate") >= 0.75 * share * F.col("total")
+    ).select("word", "estimate")

@@ -209,10 +209,10 @@ def repeated_checklists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile of the 71 features over valid labeled lines."""
+    """Profile of the 71 features over labeled lines with valid features, whatever their label."""
     labeled, _ = _tables(spark, folder)
-    valid = C.valid_rows(C.split_fields(labeled, "bird_checklists"))
-    return C.feature_summary(valid, C.feature_names(labeled))
+    rows = C.rows_with_features(C.split_fields(labeled, "bird_checklists"))
+    return C.feature_summary(rows, C.feature_names(labeled))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:

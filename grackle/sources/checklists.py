@@ -23,7 +23,8 @@ def read_checklist_lines(spark: SparkSession, path: str) -> DataFrame:
     Raw CSV files are read as text, one row per line, because fields are
     never quoted and the field count of each line is itself checked.  A
     file's header is its first line; in raw files it is recognised by its
-    first field name and numbered 0, other lines get a positive number.
+    first field name and numbered 0.  Other lines get a positive number that
+    depends only on the file's name and the line, however the file is split.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
@@ -31,7 +32,7 @@ def read_checklist_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.input_file_name().alias("file_name"),
         F.when(F.col("value").startswith(HEADER_START), F.lit(0))
-        .otherwise(F.monotonically_increasing_id() + 1)
+        .otherwise(F.pmod(F.xxhash64(F.input_file_name(), "value"), F.lit(1 << 62)) + 1)
         .cast("long")
         .alias("line_no"),
         F.col("value").alias("line"),

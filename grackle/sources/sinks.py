@@ -82,13 +82,15 @@ def write_lines(df: DataFrame, path: str, columns: list[str], sep: str, order: l
 def write_csv_single(df: DataFrame, path: str, order: list[str]) -> None:
     """Write one CSV file with the column names as header, sorted by ``order``.
 
-    Used for prediction files, whose consumers expect a single file; the
-    rows are sorted by a range shuffle, then merged into one writer task.
+    Used for prediction files, whose consumers expect a single file; its one
+    writer task sorts the rows.  Spaces around values are kept.
     """
     (
-        df.orderBy(*order)
-        .coalesce(1)
+        df.repartition(1)
+        .sortWithinPartitions(*order)
         .write
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )

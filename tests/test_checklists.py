@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck, spark_rows, sql_rows
+from grackle.sources.checklists import read_checklist_lines
 from grackle.operators import checklists as C
 from grackle.operators import forest as FR
 from grackle.plans import birds as B
@@ -104,3 +105,17 @@ def test_feature_summary_counts(spark):
     assert summary[0]["missing"] == 1 and summary[0]["max"] == 4.0 and summary[0]["name"] == "F955"
     assert summary[1]["clipped"] == 1 and summary[1]["min"] == 0.0
     assert len(summary) == 71
+
+
+def test_raw_line_numbers_do_not_depend_on_file_splits(spark, workdir):
+    lines = ["SAMPLING_EVENT_ID,X"] + [f"S{i},{i}" for i in range(3000)]
+    with open(f"{workdir}/checklists.csv", "w") as file:
+        file.write("\n".join(lines))
+    seen = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("128m", "4k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        rows = read_checklist_lines(spark, f"{workdir}/checklists.csv").collect()
+        seen.append({r["line"]: r["line_no"] for r in rows})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert seen[0] == seen[1] and len(set(seen[0].values())) == len(lines)

@@ -1,6 +1,5 @@
 import collections
 
-import pytest
 
 from helpers import duck, spark_rows, sql_rows
 from grackle.operators import words as WD
@@ -57,7 +56,7 @@ def test_heavy_hitters_against_exact_counts(spark):
     df = _lines(spark, lines).repartition(6)
     total = len(words)
     truth = collections.Counter(words)
-    got = {r["word"]: r["estimate"] for r in WD.heavy_hitters(df, capacity=300, share=0.01).collect()}
+    got = {r["word"]: r["estimate"] for r in WD.heavy_hitters(df, share=0.01).collect()}
     for w, c in truth.items():
         if c >= 0.01 * total:
             assert w in got
@@ -65,14 +64,3 @@ def test_heavy_hitters_against_exact_counts(spark):
             assert w not in got
     for w, est in got.items():
         assert abs(est - truth[w]) <= total / 301 + 1e-9
-
-
-@pytest.mark.parametrize("capacity", [5, 50])
-def test_misra_gries_underestimates_by_bounded_amount(capacity):
-    counts = {f"k{i}": 1000 // (i + 1) for i in range(200)}
-    total = sum(counts.values())
-    shrunk = WD._misra_gries(dict(counts), capacity)
-    assert len(shrunk) <= capacity
-    for k, v in counts.items():
-        est = shrunk.get(k, 0)
-        assert est <= v and v - est <= total / (capacity + 1)
