@@ -123,9 +123,9 @@ def resumable_pagerank(
         start = spark.read.parquet(f"{state}/{folder}")
     else:
         start = graph["initial_ranks"]
-    if done >= iterations:
-        return start.select("node", "rank"), done
     target = iterations if budget is None else min(iterations, done + budget)
+    if done >= target or n == 0:
+        return start.select("node", "rank"), done
 
     def save(t: int, ranks: DataFrame, _stats) -> None:
         name = f"round-{t}-{uuid.uuid4().hex[:12]}"
