@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import unicodedata
+from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Closes every document.
 END_ID = 1
@@ -15,6 +17,12 @@ END_ID = 1
 #: Letter-and-digit runs, and runs of anything else that is not a blank.
 UNIT = re.compile(r"[^\W_]+|(?:[^\w \n]|_)+")
 
+#: Marks that often end a word; each is a part of its own after a letter.
+ENDS = frozenset(".,;:!?")
+
+#: Letters below this character have been letters in every Unicode version.
+SETTLED = "\u0370"
+
 
 def unchanged(text: str) -> bool:
     """Whether Unicode composition leaves the text as it is."""
@@ -38,6 +46,26 @@ def parts_of(word: str) -> list[str]:
     return [word] if word.isalpha() else UNIT.findall(word)
 
 
+def is_plain(word: str) -> bool:
+    """Whether the word is lower-case ASCII letters alone."""
+    return word.isascii() and word.isalpha() and word.islower()
+
+
+def word_tokenizer(tokenizer: str) -> Tokenizer:
+    """The tokenizer's merges alone, for lower-case words of letters between blanks.
+
+    It has no cache of its own, since every word is sent to it once.
+    """
+    model = json.loads(tokenizer)["model"]
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    suffix = model["end_of_word_suffix"]
+    words = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0, end_of_word_suffix=suffix))
+    words.pre_tokenizer = pre_tokenizers.Sequence(
+        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+    )
+    return words
+
+
 _encoders: dict[str, Encoder] = {}
 
 
@@ -55,11 +83,15 @@ class Encoder:
     the ids of a text are those of its parts in order, and each part is
     encoded once while it is remembered.  Words with an apostrophe, a special
     token or characters that change with their neighbours are encoded whole.
+
+    At most about ``most`` words are remembered.  Beyond that the later half
+    is forgotten: common words are met early, so they stay.
     """
 
     def __init__(self, tokenizer: str, most: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.words = word_tokenizer(tokenizer)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -78,32 +110,36 @@ class Encoder:
         """Little-endian unsigned 32-bit ids of each text, closed by END_ID."""
         split = [lower_case(text).replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.most:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.most // 2))
         self._learn(set().union(*split) - self.known.keys())
         end = END_ID.to_bytes(4, "little")
         known = self.known.__getitem__
         return [b"".join(map(known, words)) + end for words in split]
 
     def _learn(self, words: set[str]) -> None:
-        composed, new = {}, set()
-        for word in words:
-            parts = parts_of(word)
-            if parts == [word]:
-                new.add(word)
+        new = {word for word in words if is_plain(word)}
+        composed = {}
+        for word in words - new:
+            if word[-1:] in ENDS and is_plain(word[:-1]):
+                composed[word] = word[:-1], word[-1]
             else:
-                composed[word] = parts
-                new.update(parts)
+                composed[word] = parts_of(word)
+        whole = {word for word, parts in composed.items() if len(parts) == 1 and parts[0] == word}
+        new.update(*composed.values())
         new -= self.known.keys()
         letters = [u for u in new if u.isalpha()]
         for start in range(0, len(letters), 1000):
             self._encode_letters(letters[start : start + 1000])
         self._encode_each([u for u in new if not u.isalpha()])
-        for word, parts in composed.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        known = self.known
+        for word in composed.keys() - whole:
+            known[word] = b"".join([known[part] for part in composed[word]])
 
     def _encode_letters(self, units: list[str]) -> None:
         """Encode many one-word units as one text, cut after each word's last id."""
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(units)], add_special_tokens=False)[0].ids, "<u4")
+        text = " ".join(units)
+        tokenizer = self.words if max(text) < SETTLED and text == lower_case(text) else self.tokenizer
+        ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
         cuts = np.flatnonzero(self.closes[ids]) + 1
         if len(cuts) != len(units) or cuts[-1] != len(ids):
             return self._encode_each(units)
