@@ -98,21 +98,6 @@ def transition_rows(cells: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def transition_row_blocks(cells: DataFrame, block_size: int = 4096) -> DataFrame:
-    """Row-grouped matrix in bounded blocks: (i, block, cells).
-
-    A hub row can hold a large share of all cells; splitting every row into
-    blocks of about ``block_size`` cells (by a hash of j) keeps each stored
-    row, and each task that reads it, bounded.
-    """
-    indeg = cells.groupBy("i").agg(F.count("*").alias("indeg"))
-    blocks = F.greatest(F.lit(1), F.ceil(F.col("indeg") / F.lit(block_size)))
-    keyed = cells.join(indeg, "i").select(
-        "i", F.pmod(F.xxhash64("j"), blocks).alias("block"), "j", "w"
-    )
-    return keyed.groupBy("i", "block").agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("cells"))
-
-
 def transition_column_sums(cells: DataFrame, ids: DataFrame) -> DataFrame:
     """(j, node, cells, column_sum) per source column with at least one cell."""
     sums = cells.groupBy("j").agg(F.count("*").alias("cells"), F.sum("w").alias("column_sum"))

@@ -8,12 +8,12 @@ nodes (no out-links)::
 
 Physical plan of one round
 --------------------------
-* The weighted links are prepared once: keyed by ``(src, salt)``, hash
-  partitioned on that key and checkpointed.  ``salt`` is 0 except for hot
-  sources (out-degree above ``hot_degree``), whose links are spread over
-  ``salt_buckets`` keys; their rank row is replicated once per bucket.  So
-  no source, however large, lands in a single task, and the links are never
-  shuffled again: each round shuffles only the N-row rank vector to them.
+* The weighted links are stored once, as a table bucketed on ``(src, salt)``.
+  A source has one salt for each ``links_per_key`` of its links, and its rank
+  row is repeated for each salt.  So no source, however large, lands in a
+  single task, and the links are never shuffled again: each round shuffles
+  only the N-row rank vector to them, or broadcasts it where Spark finds its
+  size in bytes below ``spark.sql.autoBroadcastJoinThreshold``.
 * Contributions are summed per target with partial (map-side)
   aggregation, so hub targets are pre-aggregated before the shuffle.
 * The new ranks come from a left join of the previous rank table (all
@@ -43,9 +43,12 @@ LAGGED_ITERATIONS = 11
 # Dangling shares are truncated to multiples of 1e-15 in the lagged variant.
 LAG_SCALE = 1e15
 
-# Sources with more out-links than this are split over several keys.
-HOT_DEGREE = 1_000_000
-SALT_BUCKETS = 64
+# Links that share one key; a source with more is spread over several keys.
+LINKS_PER_KEY = 100_000
+
+# Columns in one stored block of the matrix.  The ranks of a block's columns
+# travel with each of its rows, so blocks are narrow.
+BLOCK_COLUMNS = 256
 
 
 @dataclass
@@ -77,35 +80,34 @@ def node_table(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _salts(outdeg: F.Column, hot_degree: int, buckets: int) -> F.Column:
-    return F.when(outdeg > F.lit(hot_degree), F.lit(buckets)).otherwise(F.lit(1))
-
-
-# Target number of links handled by one task in each round.
-LINKS_PER_PARTITION = 100_000
-
-# Rank vectors up to this many nodes are broadcast to the links each round.
-BROADCAST_RANK_ROWS = 2_000_000
+def _salts(links: F.Column, links_per_key: int) -> F.Column:
+    return F.greatest(F.lit(1), F.ceil(links / F.lit(links_per_key))).cast("int")
 
 
 @dataclass
-class Links:
-    """Weighted links of a graph, stored once for every round.
-
-    ``df`` is (src, salt, dst, share).  When ``broadcast_ranks`` is true the
-    rank vector is small enough (checked against BROADCAST_RANK_ROWS) to be
-    broadcast to the links, which are then read in place; otherwise the
-    links are a table bucketed on (src, salt), so each round shuffles only
-    the rank vector into the same buckets.
-    """
+class StoredLinks:
+    """Links or matrix blocks, stored once for every round and bucketed on their join key."""
 
     df: DataFrame
-    broadcast_ranks: bool
-    table_name: str | None = None
+    table_name: str
 
     def release(self) -> None:
-        if self.table_name is not None:
-            self.df.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table_name}")
+        self.df.sparkSession.sql(f"DROP TABLE IF EXISTS {self.table_name}")
+
+
+def _store(df: DataFrame, keys: list[str], buckets: int | None) -> StoredLinks:
+    """Write ``df`` bucketed on ``keys``, one file for each bucket.
+
+    By default there are as many buckets as shuffle partitions, so that a
+    round's join takes the buckets as they are.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"grackle_links_{uuid.uuid4().hex[:12]}"
+    writer = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    writer.option("path", scratch_folder(spark, "links")).saveAsTable(name)
+    return StoredLinks(spark.table(name), name)
 
 
 def prepare_links(
@@ -113,31 +115,16 @@ def prepare_links(
     table: DataFrame,
     *,
     weight: str = "divide",
-    hot_degree: int = HOT_DEGREE,
-    salt_buckets: int = SALT_BUCKETS,
+    links_per_key: int = LINKS_PER_KEY,
     partitions: int | None = None,
-    n: int | None = None,
-    broadcast_rows: int = BROADCAST_RANK_ROWS,
-) -> Links:
-    """Links keyed by (src, salt) with the source's share, stored once.
+) -> StoredLinks:
+    """Links (src, salt, dst, share) with the source's share, stored once.
 
     ``weight='divide'`` keeps the out-degree and divides the rank by it;
     ``weight='multiply'`` keeps w = 1/outdeg (or the edges' own ``w``) and
     multiplies (matrix form).
     """
-    spark = edges.sparkSession
-    if n is None:
-        n = table.count()
     deg = table.select(F.col("node").alias("src"), "outdeg")
-    if partitions is None:
-        # About LINKS_PER_PARTITION links per task, at least one task per
-        # core, and never more than the configured shuffle width.
-        links_total = int(deg.agg(F.sum("outdeg")).first()[0] or 0)
-        ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        floor = spark.sparkContext.defaultParallelism
-        wanted = -(-links_total // LINKS_PER_PARTITION)
-        partitions = max(1, min(ceiling, max(floor, wanted)))
-    salts = _salts(F.col("outdeg"), hot_degree, salt_buckets)
     if weight == "divide":
         share = F.col("outdeg").cast("double")
     elif "w" in edges.columns:
@@ -146,27 +133,20 @@ def prepare_links(
         share = F.lit(1.0) / F.col("outdeg")
     keyed = edges.join(deg, "src").select(
         "src",
-        F.pmod(F.xxhash64("dst"), salts).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("dst"), _salts(F.col("outdeg"), links_per_key)).cast("int").alias("salt"),
         "dst",
         share.alias("share"),
     )
-    if n <= broadcast_rows:
-        # Spread by key over the configured partitions: each round's work is
-        # per link, so the links must not collapse into a few tasks.
-        return Links(cut_lineage(keyed.repartition(partitions, "src", "salt")), True)
-    name = f"grackle_links_{uuid.uuid4().hex[:12]}"
-    path = scratch_folder(spark, "links")
-    keyed.write.bucketBy(partitions, "src", "salt").option("path", path).saveAsTable(name)
-    return Links(spark.table(name), False, name)
+    return _store(keyed, ["src", "salt"], partitions)
 
 
-def _initial(table: DataFrame, n: int, hot_degree: int, salt_buckets: int) -> DataFrame:
+def _initial(table: DataFrame, n: int, links_per_key: int) -> DataFrame:
     return table.select(
         "node",
         F.lit(1.0 / n).alias("rank"),
         F.lit(None).cast("double").alias("prev_rank"),
         "is_dangling",
-        _salts(F.col("outdeg"), hot_degree, salt_buckets).cast("int").alias("nsalt"),
+        _salts(F.col("outdeg"), links_per_key).alias("nsalt"),
     )
 
 
@@ -202,7 +182,7 @@ def _materialize(ranks: DataFrame, n: int) -> tuple[DataFrame, tuple[float, floa
 
 def _update(
     ranks: DataFrame,
-    links: Links,
+    links: StoredLinks,
     n: int,
     alpha: float,
     spread: float,
@@ -217,8 +197,6 @@ def _update(
         F.explode(F.sequence(F.lit(0), F.col("nsalt") - 1)).alias("salt"),
         F.col("rank").alias("src_rank"),
     )
-    if links.broadcast_ranks:
-        keyed = F.broadcast(keyed)
     joined = links.df.join(keyed, ["src", "salt"])
     if weight == "divide":
         contribution = F.col("src_rank") / F.col("share")
@@ -258,7 +236,7 @@ def _update(
 
 def run_pagerank(
     table: DataFrame,
-    links: Links,
+    links: StoredLinks,
     *,
     alpha: float = ALPHA,
     iterations: int | None = ITERATIONS,
@@ -269,14 +247,13 @@ def run_pagerank(
     start_delta: float = 0.0,
     until: Callable[[RoundStats, int], bool] | None = None,
     on_round: Callable[[int, DataFrame, RoundStats], None] | None = None,
-    hot_degree: int = HOT_DEGREE,
-    salt_buckets: int = SALT_BUCKETS,
+    links_per_key: int = LINKS_PER_KEY,
     n: int | None = None,
 ) -> PageRankResult:
     """Iterate the update from uniform ranks (or from ``start``).
 
     ``table`` is (node, outdeg, is_dangling); ``links`` comes from
-    :func:`prepare_links`.  With ``lagged=True`` the dangling term of round
+    :func:`prepare_links` with the same ``links_per_key``.  With ``lagged=True`` the dangling term of round
     t+1 is the truncated dangling share measured on round t-1's ranks
     (0 for the first round), as in the lagged variant.  ``until`` stops the
     loop early when it returns True for a round's stats.
@@ -287,7 +264,7 @@ def run_pagerank(
         empty = table.select("node", F.lit(0.0).alias("rank"), "is_dangling").limit(0)
         return PageRankResult(empty, 0, 0)
     if start is None:
-        first = _initial(table, n, hot_degree, salt_buckets)
+        first = _initial(table, n, links_per_key)
     else:
         first = (
             start.select("node", "rank")
@@ -297,7 +274,7 @@ def run_pagerank(
                 F.col("rank"),
                 F.lit(None).cast("double").alias("prev_rank"),
                 "is_dangling",
-                _salts(F.col("outdeg"), hot_degree, salt_buckets).cast("int").alias("nsalt"),
+                _salts(F.col("outdeg"), links_per_key).alias("nsalt"),
             )
         )
     ranks, (_, _, dangling, lag_now) = _materialize(first, n)
@@ -395,35 +372,54 @@ def pagerank_step(
     )
 
 
-def rows_inflow(blocks: DataFrame, ranks: DataFrame, broadcast_rows: int, n: int) -> DataFrame:
-    """Product of row-grouped matrix blocks with the rank vector: (i, inflow).
+def column_parts(table: DataFrame, links_per_key: int = LINKS_PER_KEY) -> DataFrame:
+    """(columns, parts): over how many keys the cells of each block of columns are spread."""
+    columns = F.floor((F.col("node") - 1) / BLOCK_COLUMNS).alias("columns")
+    return table.groupBy(columns).agg(_salts(F.sum("outdeg"), links_per_key).alias("parts"))
+
 
-    When the vector has at most ``broadcast_rows`` entries it is broadcast
-    to the blocks, so the matrix is never shuffled; above that bound the
-    cells are joined to the vector by a shuffle.
+def store_rows(cells: DataFrame, parts: DataFrame, partitions: int | None = None) -> StoredLinks:
+    """Matrix rows cut into blocks of columns: (columns, part, i, cells of (at, w)).
+
+    ``at`` is the column's place in its block.  A block has at most
+    BLOCK_COLUMNS cells, however many links its row has.
     """
-    cells = blocks.select("i", F.explode("cells").alias("c")).select("i", "c.j", "c.w")
-    vec = ranks.select(F.col("node").alias("j"), "rank")
-    if n <= broadcast_rows:
-        vec = F.broadcast(vec)
-    return cells.join(vec, "j").groupBy("i").agg(F.sum(F.col("w") * F.col("rank")).alias("inflow"))
+    keyed = cells.select(
+        "i", F.floor((F.col("j") - 1) / BLOCK_COLUMNS).alias("columns"), ((F.col("j") - 1) % BLOCK_COLUMNS).cast("int").alias("at"), "w"
+    ).join(parts, "columns")
+    part = F.pmod(F.xxhash64("i"), F.col("parts")).cast("int").alias("part")
+    blocks = keyed.groupBy("columns", part, "i").agg(F.collect_list(F.struct("at", "w")).alias("cells"))
+    return _store(blocks, ["columns", "part"], partitions)
+
 
+def rows_inflow(rows: StoredLinks, parts: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Product of the stored rows with the rank vector: (i, inflow).
 
-BROADCAST_VECTOR_ROWS = 2_000_000
+    The vector is cut into the same blocks of columns and sent to the rows,
+    which stay where they are.
+    """
+    columns = F.floor((F.col("node") - 1) / BLOCK_COLUMNS).alias("columns")
+    vector = ranks.groupBy(columns).agg(F.sort_array(F.collect_list(F.struct("node", "rank")))["rank"].alias("ranks"))
+    vector = vector.join(parts, "columns").select(
+        "columns", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "ranks"
+    )
+    product = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["w"] * F.get("ranks", cell["at"]))
+    products = rows.df.join(vector, ["columns", "part"]).select("i", product.alias("product"))
+    return products.groupBy("i").agg(F.sum("product").alias("inflow"))
 
 
 def pagerank_matrix_rows(
-    blocks: DataFrame,
+    rows: StoredLinks,
+    parts: DataFrame,
     table: DataFrame,
     *,
     alpha: float = ALPHA,
     iterations: int = ITERATIONS,
-    broadcast_rows: int = BROADCAST_VECTOR_ROWS,
 ) -> PageRankResult:
-    """PageRank by id from row-grouped matrix blocks (i, block, cells).
+    """PageRank by id from the rows of :func:`store_rows`.
 
-    ``table`` is (node=id, outdeg, is_dangling).  Each round multiplies the
-    rows with the vector (:func:`rows_inflow`), then applies the update.
+    ``table`` is (node=id, outdeg, is_dangling) with ids from 1 to N.  Each
+    round multiplies the rows with the vector, then applies the update.
     """
     n = table.count()
     if n == 0:
@@ -438,7 +434,7 @@ def pagerank_matrix_rows(
 
     ranks, dangling = save(table.select("node", F.lit(1.0 / n).alias("rank"), "is_dangling"))
     for _ in range(iterations):
-        inflow = rows_inflow(blocks, ranks, broadcast_rows, n)
+        inflow = rows_inflow(rows, parts, ranks)
         new = ranks.join(inflow, ranks["node"] == inflow["i"], "left").select(
             "node",
             (

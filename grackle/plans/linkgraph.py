@@ -20,18 +20,9 @@ from grackle.session import cut_lineage
 class DumpGraph:
     """Graph tables of a dump: lines -> pages -> edges -> nodes -> ids."""
 
-    def __init__(
-        self,
-        lines: DataFrame,
-        *,
-        hot_degree: int = PR.HOT_DEGREE,
-        salt_buckets: int = PR.SALT_BUCKETS,
-        broadcast_rows: int = PR.BROADCAST_RANK_ROWS,
-    ):
+    def __init__(self, lines: DataFrame, *, links_per_key: int = PR.LINKS_PER_KEY):
         self.lines = lines
-        self.hot_degree = hot_degree
-        self.salt_buckets = salt_buckets
-        self.broadcast_rows = broadcast_rows
+        self.links_per_key = links_per_key
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -75,32 +66,12 @@ class DumpGraph:
             )
         )
 
-    def links(self) -> PR.Links:
-        return PR.prepare_links(
-            self.edges,
-            self.table,
-            hot_degree=self.hot_degree,
-            salt_buckets=self.salt_buckets,
-            n=self.n,
-            broadcast_rows=self.broadcast_rows,
-        )
+    def links(self) -> PR.StoredLinks:
+        return PR.prepare_links(self.edges, self.table, links_per_key=self.links_per_key)
 
-    def cell_links(self) -> PR.Links:
+    def cell_links(self) -> PR.StoredLinks:
         cells = self.cells.select(F.col("j").alias("src"), F.col("i").alias("dst"), "w")
-        return PR.prepare_links(
-            cells,
-            self.id_table,
-            weight="multiply",
-            hot_degree=self.hot_degree,
-            salt_buckets=self.salt_buckets,
-            n=self.n,
-            broadcast_rows=self.broadcast_rows,
-        )
-
-    def row_blocks(self) -> DataFrame:
-        partitions = int(self.lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = G.transition_row_blocks(self.cells)
-        return cut_lineage(blocks.repartition(partitions, "i", "block"))
+        return PR.prepare_links(cells, self.id_table, weight="multiply", links_per_key=self.links_per_key)
 
     def pagerank(self, iterations: int | None = PR.ITERATIONS, **kw) -> PR.PageRankResult:
         links = self.links()
@@ -110,8 +81,7 @@ class DumpGraph:
                 links,
                 iterations=iterations,
                 n=self.n,
-                hot_degree=self.hot_degree,
-                salt_buckets=self.salt_buckets,
+                links_per_key=self.links_per_key,
                 **kw,
             )
         finally:
@@ -129,13 +99,15 @@ class DumpGraph:
                 iterations=iterations,
                 weight="multiply",
                 n=self.n,
-                hot_degree=self.hot_degree,
-                salt_buckets=self.salt_buckets,
+                links_per_key=self.links_per_key,
             )
         finally:
             links.release()
 
     def pagerank_rows(self, iterations: int = PR.ITERATIONS) -> PR.PageRankResult:
-        return PR.pagerank_matrix_rows(
-            self.row_blocks(), self.id_table, iterations=iterations, broadcast_rows=self.broadcast_rows
-        )
+        parts = cut_lineage(PR.column_parts(self.id_table, self.links_per_key))
+        rows = PR.store_rows(self.cells, parts)
+        try:
+            return PR.pagerank_matrix_rows(rows, parts, self.id_table, iterations=iterations)
+        finally:
+            rows.release()

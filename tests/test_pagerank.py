@@ -45,9 +45,9 @@ def test_fixture_ranks(corpus_graph):
     assert abs(sum(ten.values()) - 1) < 1e-12
 
 
-@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
-def test_matrix_forms_agree(spark, broadcast_rows):
-    g = DumpGraph(dump_lines(spark, CORPUS), broadcast_rows=broadcast_rows)
+@pytest.mark.parametrize("links_per_key", [PR.LINKS_PER_KEY, 2])
+def test_matrix_forms_agree(spark, links_per_key):
+    g = DumpGraph(dump_lines(spark, CORPUS), links_per_key=links_per_key)
     adj = {r["node"]: r["rank"] for r in g.pagerank().ranks.collect()}
     names = {r["id"]: r["node"] for r in g.ids.collect()}
     rows = {names[r["node"]]: r["rank"] for r in g.pagerank_rows().ranks.collect()}
@@ -77,14 +77,14 @@ def _random_graph(seed, n_nodes, n_edges, hub=None):
     return nodes, sorted(edges)
 
 
-@pytest.mark.parametrize("hot_degree,broadcast_rows", [(1_000_000, 10**6), (5, 10**6), (5, 0)])
-def test_random_graph_matches_brute_force(spark, hot_degree, broadcast_rows):
+@pytest.mark.parametrize("links_per_key", [PR.LINKS_PER_KEY, 5])
+def test_random_graph_matches_brute_force(spark, links_per_key):
     nodes, edges = _random_graph(7, 40, 90, hub="n000")
     edf = spark.createDataFrame(edges, "src string, dst string")
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
     table = PR.node_table(ndf, edf)
-    links = PR.prepare_links(edf, table, hot_degree=hot_degree, salt_buckets=4, broadcast_rows=broadcast_rows)
-    got = {r["node"]: r["rank"] for r in PR.run_pagerank(table, links, hot_degree=hot_degree, salt_buckets=4).ranks.collect()}
+    links = PR.prepare_links(edf, table, links_per_key=links_per_key)
+    got = {r["node"]: r["rank"] for r in PR.run_pagerank(table, links, links_per_key=links_per_key).ranks.collect()}
     want = brute_force(nodes, edges, 10)
     assert set(got) == set(want)
     for k in want:
@@ -97,14 +97,30 @@ def test_partitioning_does_not_change_ranks(spark):
     ndf = spark.createDataFrame([(n,) for n in nodes], "node string")
     table = PR.node_table(ndf, edf)
     a = {r["node"]: r["rank"] for r in PR.run_pagerank(table, PR.prepare_links(edf, table, partitions=2)).ranks.collect()}
-    # The bucketed form of the links, as used for rank vectors too large to broadcast.
-    links = PR.prepare_links(edf, table, partitions=7, broadcast_rows=0)
-    assert not links.broadcast_ranks
+    links = PR.prepare_links(edf, table, partitions=7)
     b = {r["node"]: r["rank"] for r in PR.run_pagerank(table, links).ranks.collect()}
     links.release()
     assert all(abs(a[k] - b[k]) < 1e-15 for k in a)
 
 
+def test_matrix_rows_over_several_column_blocks(spark):
+    n = 3 * PR.BLOCK_COLUMNS + 5
+    rnd = random.Random(2)
+    # many nodes link to the first one, and the last one links to many
+    edges = {(u, 1) for u in range(2, n + 1, 2)} | {(n, v) for v in range(1, n, 3)}
+    edges |= {(rnd.randint(1, n), rnd.randint(1, n)) for _ in range(900)}
+    edf = spark.createDataFrame(sorted(edges), "src long, dst long")
+    table = PR.node_table(spark.range(1, n + 1).withColumnRenamed("id", "node"), edf).cache()
+    cells = edf.join(table, edf["src"] == table["node"]).selectExpr("dst AS i", "src AS j", "1.0D / outdeg AS w")
+    parts = PR.column_parts(table, links_per_key=100)
+    rows = PR.store_rows(cells, parts)
+    got = {r["node"]: r["rank"] for r in PR.pagerank_matrix_rows(rows, parts, table, iterations=3).ranks.collect()}
+    rows.release()
+    want = brute_force(list(range(1, n + 1)), edges, 3)
+    assert got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) <= 1e-12 * want[k] for k in want)
+
+
 def test_until_converged_reaches_fixed_point(spark):
     nodes, edges = _random_graph(11, 25, 50)
     edf = spark.createDataFrame(edges, "src string, dst string")

@@ -1,5 +1,8 @@
 """Physical-plan checks: what shuffles, what is broadcast, where Python runs."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import CORPUS, dump_lines
@@ -8,42 +11,62 @@ from grackle.operators import pagerank as PR
 from grackle.operators import ranking as R
 from grackle.operators import words as WD
 from grackle.plans.linkgraph import DumpGraph
+from grackle.session import cut_lineage
 
 
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _round_plan(g, broadcast_rows):
-    links = PR.prepare_links(g.edges, g.table, n=g.n, broadcast_rows=broadcast_rows)
-    ranks = PR._initial(g.table, g.n, PR.HOT_DEGREE, PR.SALT_BUCKETS)
-    text = plan(PR._update(ranks, links, g.n, 0.15, 0.0, "divide"))
-    links.release()
-    return text
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for tables too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_round_broadcasts_small_rank_vector(spark):
+def _files_by_bucket(stored) -> list[str]:
+    """Bucket numbers in the names of the stored files, one for each file."""
+    return [re.search(r"_(\d{5})\.", path).group(1) for path in stored.df.inputFiles()]
+
+
+def _assert_scanned_in_place(text: str) -> None:
+    """The bucketed table is read by bucket, and nothing shuffles it before the join."""
+    lines = text.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
+    above = []
+    for line in reversed(lines[:scan]):
+        above.append(line)
+        if "Join" in line:
+            break
+    assert "Join" in above[-1] and not any("Exchange" in line for line in above)
+
+
+def test_round_keeps_stored_links_in_place(spark, large_tables):
     g = DumpGraph(dump_lines(spark, CORPUS))
-    text = _round_plan(g, 10**6)
-    assert "BroadcastHashJoin" in text
+    links = g.links()
+    files = _files_by_bucket(links)
+    ranks = cut_lineage(PR._initial(g.table, g.n, PR.LINKS_PER_KEY))
+    text = plan(PR._update(ranks, links, g.n, 0.15, 0.0, "divide"))
+    links.release()
+    assert len(files) == len(set(files))
+    _assert_scanned_in_place(text)
     assert "ArrowEvalPython" not in text and "MapInArrow" not in text
     # Contributions are pre-aggregated before the shuffle by target.
     assert "partial_sum" in text
 
 
-def test_round_keeps_bucketed_links_in_place(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        g = DumpGraph(dump_lines(spark, CORPUS))
-        text = _round_plan(g, 0)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "Bucketed: true" in text
-    scan_line = [line for line in text.splitlines() if "Bucketed: true" in line][0]
-    # No exchange directly above the bucketed scan of the links.
-    lines = text.splitlines()
-    idx = lines.index(scan_line)
-    assert "Exchange" not in lines[idx - 1] and "Exchange" not in lines[idx - 2]
+def test_round_keeps_stored_matrix_rows_in_place(spark, large_tables):
+    g = DumpGraph(dump_lines(spark, CORPUS))
+    parts = cut_lineage(PR.column_parts(g.id_table))
+    rows = PR.store_rows(g.cells, parts)
+    files = _files_by_bucket(rows)
+    ranks = cut_lineage(PR.initial_ranks(g.id_table, g.n))
+    text = plan(PR.rows_inflow(rows, parts, ranks))
+    rows.release()
+    assert len(files) == len(set(files))
+    _assert_scanned_in_place(text)
 
 
 def test_name_filter_runs_before_python(spark):
