@@ -157,8 +157,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
             nonlocal kind
             for batch in batches:
                 kind = batch.schema.field("doc_id").type
-                for at in range(0, batch.num_rows, 200):
-                    part = batch.slice(at, 200)
+                for at in range(0, batch.num_rows, 1000):
+                    part = batch.slice(at, 1000)
                     texts = encoder.encode(part.column("text").to_pylist())
                     for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts):
                         yield from packer.add(doc_id, ids)

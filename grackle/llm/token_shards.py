@@ -142,8 +142,8 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
             ("terminals", pa.int32()), ("rules", pa.binary()), ("symbols", pa.binary()), ("symbol_bytes", pa.int32()),
         ])
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
                     doc_ids.append(doc_id)
                     texts.append(ids)

@@ -9,16 +9,20 @@ import unicodedata
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 #: Closes every document.
 END_ID = 1
+END = END_ID.to_bytes(4, "little")
 
 #: Letter-and-digit runs, and runs of anything else that is not a blank.
 UNIT = re.compile(r"[^\W_]+|(?:[^\w \n]|_)+")
 
-#: Marks that often end a word; each is a part of its own after a letter.
-ENDS = frozenset(".,;:!?")
+#: A mark that ends a word; it is encoded apart from the letter before it.  These
+#: letters stay single letters in lower case and under Unicode composition.
+MARKED = r"([a-zß-öø-įı-ɏ])([.,;:!?]) "
 
 #: Letters below this character have been letters in every Unicode version.
 SETTLED = "\u0370"
@@ -46,11 +50,6 @@ def parts_of(word: str) -> list[str]:
     return [word] if word.isalpha() else UNIT.findall(word)
 
 
-def is_plain(word: str) -> bool:
-    """Whether the word is lower-case ASCII letters alone."""
-    return word.isascii() and word.isalpha() and word.islower()
-
-
 def word_tokenizer(tokenizer: str) -> Tokenizer:
     """The tokenizer's merges alone, for lower-case words of letters between blanks.
 
@@ -107,33 +106,35 @@ class Encoder:
         return _encoders[tokenizer]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text, closed by END_ID."""
-        split = [lower_case(text).replace("\n", " ").split(" ") for text in texts]
+        """Little-endian unsigned 32-bit ids of each text, closed by END_ID.
+
+        Arrow splits the texts and numbers their distinct words, so Python
+        looks up each word once for all texts given together.
+        """
+        lines = pa.array([lower_case(text).replace("\n", " ") for text in texts], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring_regex(lines, MARKED, r"\1 \2 "), " ")
+        places = split.flatten().dictionary_encode()
+        words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:
             self.known = dict(islice(self.known.items(), self.most // 2))
-        self._learn(set().union(*split) - self.known.keys())
-        end = END_ID.to_bytes(4, "little")
-        known = self.known.__getitem__
-        return [b"".join(map(known, words)) + end for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        new = {word for word in words if is_plain(word)}
-        composed = {}
-        for word in words - new:
-            if word[-1:] in ENDS and is_plain(word[:-1]):
-                composed[word] = word[:-1], word[-1]
-            else:
-                composed[word] = parts_of(word)
-        whole = {word for word, parts in composed.items() if len(parts) == 1 and parts[0] == word}
-        new.update(*composed.values())
-        new -= self.known.keys()
-        letters = [u for u in new if u.isalpha()]
+        self._learn([word for word in words if word not in self.known])
+        ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(places.indices)
+        _, ends, data = ids.buffers()
+        if not len(ids):
+            return [END] * len(texts)
+        cuts = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data)
+        return [bytes(data[start:end]) + END for start, end in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: list[str]) -> None:
+        composed = {word: parts for word in words if (parts := parts_of(word)) != [word]}
+        new = (set(words) - composed.keys()).union(*composed.values()) - self.known.keys()
+        letters = [unit for unit in new if unit.isalpha()]
         for start in range(0, len(letters), 1000):
             self._encode_letters(letters[start : start + 1000])
-        self._encode_each([u for u in new if not u.isalpha()])
-        known = self.known
-        for word in composed.keys() - whole:
-            known[word] = b"".join([known[part] for part in composed[word]])
+        self._encode_each([unit for unit in new if not unit.isalpha()])
+        for word, parts in composed.items():
+            self.known[word] = b"".join([self.known[part] for part in parts])
 
     def _encode_letters(self, units: list[str]) -> None:
         """Encode many one-word units as one text, cut after each word's last id."""
