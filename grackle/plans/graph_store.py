@@ -5,7 +5,7 @@ A store is a folder of Parquet tables plus small marker files:
 * ``adjacency``: node, id, outlinks (sorted), is_dangling
 * ``ids``: node, id
 * ``cells``: i, j, w (the transition matrix, one cell per link)
-* ``rows``: i, cells (the matrix grouped by target row)
+* ``rows``: i, part, cells (each target row, cut into ranges of source ids)
 * ``initial_ranks``: node, rank, is_dangling
 * a ``nodes`` marker: the node count
 
@@ -17,6 +17,7 @@ deleted.
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,16 @@ def adjacency_with_ids(g: DumpGraph) -> DataFrame:
     )
 
 
+#: Source ids that one stored part of a matrix row spans, and so its most cells.
+PART_COLUMNS = 4096
+
+
+def row_parts(cells: DataFrame) -> DataFrame:
+    """(i, part, cells): the matrix by target row, a row's cells in bounded parts."""
+    part = F.floor(F.col("j") / PART_COLUMNS).alias("part")
+    return cells.groupBy("i", part).agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("cells"))
+
+
 ALL_TABLES = ("adjacency", "ids", "cells", "rows", "initial_ranks")
 
 
@@ -59,7 +70,7 @@ def save_graph(g: DumpGraph, store: str, tables: tuple[str, ...] = ALL_TABLES) -
     if "cells" in tables:
         g.cells.write.parquet(f"{store}/cells")
     if "rows" in tables:
-        G.transition_rows(g.cells, g.ids).write.parquet(f"{store}/rows")
+        row_parts(g.cells).write.parquet(f"{store}/rows")
     if "initial_ranks" in tables:
         PR.initial_ranks(g.table, g.n).write.parquet(f"{store}/initial_ranks")
     append_marker(spark, store, "nodes", str(g.n))
@@ -90,6 +101,53 @@ def stored_table(adjacency: DataFrame) -> DataFrame:
     )
 
 
+class StoredGraph(DumpGraph):
+    """A stored graph that ranks like the dump it came from, without a parse.
+
+    What the store lacks is derived from the tables that it holds: it needs
+    the adjacency, or the ids with the cells or rows of the matrix.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, *, links_per_key: int = PR.LINKS_PER_KEY):
+        self.stored = load_graph(spark, store)
+        self.links_per_key = links_per_key
+
+    @cached_property
+    def n(self) -> int:
+        return self.stored["n"]
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        if "adjacency" in self.stored:
+            return stored_edges(self.stored["adjacency"])
+        sources = self.ids.select(F.col("id").alias("j"), F.col("node").alias("src"))
+        targets = self.ids.select(F.col("id").alias("i"), F.col("node").alias("dst"))
+        return cut_lineage(self.cells.join(sources, "j").join(targets, "i").select("src", "dst"))
+
+    @cached_property
+    def table(self) -> DataFrame:
+        if "adjacency" in self.stored:
+            return cut_lineage(stored_table(self.stored["adjacency"]))
+        degrees = self.cells.groupBy(F.col("j").alias("id")).agg(F.count("*").alias("outdeg"))
+        return cut_lineage(
+            self.ids.join(degrees, "id", "left").select(
+                "node", F.coalesce("outdeg", F.lit(0)).alias("outdeg"), F.col("outdeg").isNull().alias("is_dangling")
+            )
+        )
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        return self.stored["ids"] if "ids" in self.stored else super().ids
+
+    @cached_property
+    def cells(self) -> DataFrame:
+        if "cells" in self.stored:
+            return self.stored["cells"]
+        if "rows" in self.stored:
+            return self.stored["rows"].select("i", F.explode("cells").alias("cell")).select("i", "cell.j", "cell.w")
+        return super().cells
+
+
 # ---------------------------------------------------------------- resuming
 
 

@@ -10,6 +10,9 @@ and writes one ranking file under ``output``:
   distinct scores as ``nodes:rank`` lines, tied names joined by a space;
 * ``rows`` / ``cells``: the matrix forms by node id; names are attached to
   the winning ids, then written as ``nodes:rank`` lines.
+
+``rank_stored(spark, store, output, method)`` does the same from such a
+stored graph, by any method, and reads no dump.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from grackle.operators import pagerank as PR
 from grackle.operators import ranking as R
-from grackle.plans.graph_store import save_graph
+from grackle.plans.graph_store import StoredGraph, save_graph
 from grackle.plans.linkgraph import DumpGraph
 from grackle.sources.pages import read_dump
 from grackle.session import cut_lineage
@@ -86,18 +89,34 @@ def rank_corpus(
     g = DumpGraph(read_dump(spark, input_path))
     if store:
         save_graph(g, f"{output_path.rstrip('/')}_graph", STORED_TABLES[method])
+    return write_top(g, output_path, method, k)
+
+
+def rank_stored(spark: SparkSession, store: str, output_path: str, method: str = "adjacency", k: int = 100) -> DataFrame:
+    """Stored graph in, ranking file out; returns the written top rows."""
+    return write_top(StoredGraph(spark, store), output_path, method, k)
+
+
+def write_top(g: DumpGraph, output_path: str, method: str, k: int) -> DataFrame:
+    """Rank ``g`` and write the top rows in the method's line format."""
     top = rank_graph(g, method, k)
     write_ranking(top, output_path, "paren" if method == "adjacency" else "colon")
     return top
 
 
 def main(argv: list[str]) -> None:
-    """``spark-submit --py-files grackle.zip grackle/plans/rank_jobs.py <input> <output> [method]``."""
+    """``spark-submit --py-files grackle.zip grackle/plans/rank_jobs.py [--stored] <input> <output> [method]``.
+
+    With ``--stored`` the input is the folder of a stored graph.
+    """
+    job = rank_corpus
+    if argv and argv[0] == "--stored":
+        job, argv = rank_stored, argv[1:]
     if len(argv) < 2:
-        raise SystemExit("usage: rank_jobs <input> <output> [adjacency|lagged|rows|cells]")
+        raise SystemExit("usage: rank_jobs [--stored] <input> <output> [adjacency|lagged|rows|cells]")
     spark = SparkSession.builder.appName("rank-corpus").getOrCreate()
     method = argv[2] if len(argv) > 2 else "adjacency"
-    rank_corpus(spark, argv[0], argv[1], method)
+    job(spark, argv[0], argv[1], method)
 
 
 if __name__ == "__main__":

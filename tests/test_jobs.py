@@ -3,11 +3,14 @@
 import bz2
 import os
 
-from fixtures import CORPUS, RANKS_TEN
+import pytest
+from fixtures import CORPUS, RANKS_LAGGED, RANKS_TEN, dump_lines
 from grackle.operators import forest as FR
 from grackle.plans import birds as B
 from grackle.plans import rank_jobs
 from grackle.plans import words as PW
+from grackle.plans.graph_store import save_graph
+from grackle.plans.linkgraph import DumpGraph
 from grackle.sources.sinks import read_ranking, write_ranking
 from test_checklists import _line
 
@@ -31,6 +34,22 @@ def test_rank_corpus_from_bz2_dump(spark, workdir):
     assert os.path.isdir(out + "_graph/adjacency")
 
 
+@pytest.mark.parametrize(
+    ("method", "store", "ranks"),
+    [("adjacency", "rows", RANKS_TEN), ("lagged", "lagged", RANKS_LAGGED), ("rows", "rows", RANKS_TEN), ("cells", "lagged", RANKS_TEN)],
+)
+def test_stored_graph_ranks_without_its_dump(spark, workdir, method, store, ranks):
+    graph = f"{workdir}/graph"
+    save_graph(DumpGraph(dump_lines(spark, CORPUS)), graph, rank_jobs.STORED_TABLES[store])
+    rank_jobs.rank_stored(spark, graph, f"{workdir}/out", method)
+    form = "paren" if method == "adjacency" else "colon"
+    found = {r["name"]: r["rank"] for r in read_ranking(spark, f"{workdir}/out", form).collect()}
+    if method != "adjacency":  # D and F have no in-link and tie
+        ranks = {name: rank for name, rank in ranks.items() if name not in "DF"} | {"D F": ranks["D"]}
+    assert found.keys() == ranks.keys()
+    assert all(abs(found[name] - rank) < 1e-11 for name, rank in ranks.items())
+
+
 def test_ranking_files_round_trip_odd_names(spark, workdir):
     rows = [("a,b", 0.5), ("(x):y", 9.4214557385362e-4), ("s p", 1e-9)]
     top = spark.createDataFrame(rows, "node string, rank double")
