@@ -79,14 +79,14 @@ def assign_node_ids(nodes: DataFrame, partitions: int | None = None) -> DataFram
 
 
 def transition_cells(edges: DataFrame, ids: DataFrame, degrees: DataFrame) -> DataFrame:
-    """Sparse transition matrix, one cell per edge u->v: (i=id(v), j=id(u), w)."""
-    weighted = edges.join(
-        degrees.select(F.col("node").alias("src"), "outdeg"), "src"
-    ).select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    by_src = weighted.join(ids.select(F.col("node").alias("src"), F.col("id").alias("j")), "src")
-    return by_src.join(ids.select(F.col("node").alias("dst"), F.col("id").alias("i")), "dst").select(
-        "i", "j", "w"
-    )
+    """Sparse transition matrix, one cell per edge u->v: (i=id(v), j=id(u), w).
+
+    Both joins sit right above the shuffle of their links, so Spark can
+    split the partition of a hub page (adaptive skew joins).
+    """
+    sources = degrees.join(ids, "node").select(F.col("node").alias("src"), F.col("id").alias("j"), "outdeg")
+    targets = ids.select(F.col("node").alias("dst"), F.col("id").alias("i"))
+    return edges.join(sources, "src").join(targets, "dst").select("i", "j", (F.lit(1.0) / F.col("outdeg")).alias("w"))
 
 
 def transition_rows(cells: DataFrame, ids: DataFrame) -> DataFrame:
