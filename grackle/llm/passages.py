@@ -29,6 +29,10 @@ SIMILARITY = 0.8
 #: Cost of each word skipped between two links of a chain; a link is worth its words.
 GAP_COST = 0.1
 
+#: Cost of a replaced, added or missing word at the ends of a chain, and how far the balance may fall there.
+EDIT_COST = 3
+MOST_FALL = 12
+
 #: Words on either side of a chain that the alignment may add.
 MARGIN = 128
 
@@ -111,14 +115,29 @@ def chains(links: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
             yield chain[::-1]
 
 
-def reach(same: np.ndarray) -> int:
-    """How far an alignment goes on: up to the best balance of equal words over different ones."""
-    if not len(same):
-        return 0
-    balance = np.cumsum(np.where(same, 1, -3))
-    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(balance, 0)) - balance > 12)
-    balance = balance[: fallen[0]] if len(fallen) else balance
-    return int(balance.argmax()) + 1 if len(balance) and balance.max() > 0 else 0
+def extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
+    """How far an alignment from the start of a and b goes on in each of them, and its equal words.
+
+    An equal word gains 1; a replaced, added or missing word costs EDIT_COST.
+    For each number of edits the furthest place on each diagonal is kept, as
+    long as it is no more than MOST_FALL below the best place so far.
+    """
+    best, end = 0, (0, 0, 0)
+    front, cost = {0: (0, 0)}, 0
+    while front:
+        ahead: dict[int, tuple[int, int]] = {}
+        for diagonal, (i, equal) in front.items():
+            j = i - diagonal
+            while i < len(a) and j < len(b) and a[i] == b[j]:
+                i, j, equal = i + 1, j + 1, equal + 1
+            if equal - cost > best:
+                best, end = equal - cost, (i, j, equal)
+            if equal - cost - EDIT_COST >= best - MOST_FALL:
+                for k, m in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
+                    if k <= len(a) and m <= len(b):
+                        ahead[k - m] = max(ahead.get(k - m, (0, 0)), (k, equal))
+        front, cost = ahead, cost + EDIT_COST
+    return end
 
 
 def common(a: np.ndarray, b: np.ndarray) -> int:
@@ -138,17 +157,14 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
 def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
     """First and last word of the passage in a and in b, and the share of equal words."""
     (x, y), (p, q) = chain[0], chain[-1]
-    n = min(x, y)
-    left = reach((a[x - n : x] == b[y - n : y])[::-1])
     p, q = p + SEED_WORDS, q + SEED_WORDS
-    n = min(len(a) - p, len(b) - q)
-    right = reach(a[p : p + n] == b[q : q + n])
-    equal = int((a[x - left : x] == b[y - left : y]).sum() + (a[p : p + right] == b[q : q + right]).sum())
+    left, other_left, before = extend(a[max(x - MARGIN, 0) : x][::-1].tolist(), b[max(y - MARGIN, 0) : y][::-1].tolist())
+    right, other_right, after = extend(a[p : p + MARGIN].tolist(), b[q : q + MARGIN].tolist())
+    equal = before + SEED_WORDS + after
     for (i, j), (k, m) in zip(chain, chain[1:]):
         equal += common(a[i:k], b[j:m])
-    equal += SEED_WORDS
-    size = max(p + right - x + left, q + right - y + left)
-    return x - left, p + right, y - left, q + right, equal / size
+    size = max(p + right - x + left, q + other_right - y + other_left)
+    return x - left, p + right, y - other_left, q + other_right, equal / size
 
 
 def similar_parts(

@@ -62,6 +62,14 @@ def test_common_subsequence_equals_brute_force():
         assert passages.common(a, b) == table[-1, -1]
 
 
+def test_passage_goes_on_past_added_and_missing_words():
+    a = np.arange(1, 61)
+    for b in (np.insert(a, 20, 99), np.delete(a, 20), np.insert(np.delete(a, 45), 12, 99)):
+        at = int(np.flatnonzero(b == 30)[0])
+        first, end, other_first, other_end, similarity = passages.align(a, b, [(29, at)])
+        assert (first, end, other_first, other_end) == (0, 60, 0, len(b)) and similarity > 0.95
+
+
 def test_rules_drop_symbol_texts_and_keep_prose(spark):
     good = [(i, prose(120), 1) for i in range(60)]
     bad = [(100 + i, " ".join(w + "###" for w in prose(120).split()), 0) for i in range(8)]
