@@ -1,16 +1,16 @@
 """Find passages of at least fifty words that recur, also slightly changed, in other documents.
 
-Seeds are runs of eight words, thinned so that any shared run of 31 words
-holds one.  Each seed links its documents to one of them only, so a passage
-in many documents costs one link for each.  The links between two documents
-are chained in order, and the words around a chain are aligned.
+Every run of eight words is a seed.  Seeds are packed into buckets, where
+numpy sorts them, and those of a single document go.  Each place is linked to
+the first document that shares its seed.  The links between two documents are chained in order, and the words
+around a chain are aligned.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grackle.llm.components import stored
-from grackle.llm.text import WordHashes, shingles, text_or_empty
+from grackle.llm.text import MIX, WordHashes, mixed, text_or_empty
 
 SEED_WORDS = 8
-WINDOW = 24
 
 LEAST_WORDS = 50
 SIMILARITY = 0.8
 
+#: Words from a place on that its code stands for, and the bits for each; the first 32 bits are the seed's.
+CONTEXTS = {SEED_WORDS: 32}
+
+#: Words for each bucket of seeds, and the fewest buckets; a task packs as many words at a time.
+BUCKET_WORDS = 1 << 20
+LEAST_BUCKETS = 64
+
+#: A well-spread 64-bit value for each 16-bit word.
+SPREAD = mixed(np.arange(1, 65537, dtype=np.uint64))
+
 #: Cost of each word skipped between two links of a chain; a link is worth its words.
 GAP_COST = 0.1
 
-#: Cost of a replaced, added or missing word at the ends of a chain, and how far the balance may fall there.
-EDIT_COST = 3
-MOST_FALL = 12
+#: Costs of a replaced, added or missing word at the ends of a chain: the second one counts
+#: where the first one leaves too short a passage.  The balance may fall by the cost of MOST_EDITS.
+EDIT_COSTS = 3, 1
+MOST_EDITS = 4
 
 #: Words on either side of a chain that the alignment may add.
 MARGIN = 128
@@ -42,38 +52,121 @@ def document_key(docs: DataFrame) -> F.Column:
     return F.xxhash64(docs["doc_id"], text_or_empty(docs))
 
 
-def seeds(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the least seed in each window of neighbouring seeds."""
-    if len(hashes) < SEED_WORDS:
-        return np.zeros(0, np.int32), np.zeros(0, np.int64)
-    values = shingles(hashes, SEED_WORDS)
-    windows = np.lib.stride_tricks.sliding_window_view(values, min(WINDOW, len(values)))
-    places = np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
-    return places.astype(np.int32), values[places].view(np.int64)
+def runs(words: np.ndarray, sizes: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each size, a hash of the run of so many words at every place; missing words at the end count as 0."""
+    values = np.concatenate([SPREAD[words], np.zeros(max(sizes), np.uint64)])
+    powers, inverse = np.full((2, len(values)), MIX)
+    inverse[:] = pow(int(MIX), -1, 1 << 64)
+    powers[0] = inverse[0] = 1
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * np.cumprod(powers))])
+    inverse = np.cumprod(inverse)[: len(words)]
+    for size in sizes:
+        yield mixed((total[size : size + len(words)] - total[: len(words)]) * inverse)
 
 
 def profiles(docs: DataFrame) -> DataFrame:
-    """key, doc_id, words (16 bits for each), places and seeds of every document."""
+    """key, doc_id and words (16 bits for each) of every document."""
     rows = docs.select(document_key(docs).alias("key"), "doc_id", text_or_empty(docs).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            words, places, found = [], [], []
-            for text in batch.column("text"):
-                hashes = known.of(text.as_py().split())
-                words.append((hashes >> np.uint64(48)).astype("<u2").tobytes())
-                at, values = seeds(hashes)
-                places.append(at)
-                found.append(values)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:2], pa.array(words, pa.binary()), pa.array(places, pa.list_(pa.int32())),
-                 pa.array(found, pa.list_(pa.int64()))],
-                ["key", "doc_id", "words", "places", "seeds"],
-            )
+            words = [(known.of(t.as_py().split()) >> np.uint64(48)).astype("<u2").tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(words, pa.binary())], ["key", "doc_id", "words"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key long, doc_id {kind}, words binary, places array<int>, seeds array<long>")
+    return rows.mapInArrow(run, f"key long, doc_id {kind}, words binary")
+
+
+def pack_seeds(keys: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
+    """Bucket, codes, keys and places of the seeds in a few documents.
+
+    A code holds the hash of the seed and of the longer runs that begin with it.
+    Places are stored byte by byte, as most of their upper bytes are equal.
+    """
+    words = np.frombuffer(b"".join(texts), "<u2")
+    sizes = np.array([len(t) // 2 for t in texts])
+    places = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    whole = np.flatnonzero(places <= np.repeat(sizes, sizes) - SEED_WORDS)
+    codes, shift = np.zeros(len(whole), np.uint64), 64
+    for n, (hashes, bits) in enumerate(zip(runs(words, CONTEXTS), CONTEXTS.values())):
+        hashes, shift = hashes[whole], shift - bits
+        if n == 0:
+            bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
+        codes |= hashes >> np.uint64(64 - bits) << np.uint64(shift)
+    order = np.argsort(bucket.astype(np.uint16) if buckets <= 65536 else bucket, kind="stable")
+    codes, owners, places = codes[order], np.repeat(keys, sizes)[whole][order], places[whole][order].astype("<u4")
+    ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+    for n, (first, end) in enumerate(zip([0, *ends], ends)):
+        if first < end:
+            flat = places[first:end].view(np.uint8).reshape(-1, 4).T.tobytes()
+            yield n, codes[first:end].tobytes(), owners[first:end].tobytes(), flat
+
+
+def link_places(codes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Links (key, place, source, source place) between documents that share a seed.
+
+    The source is the least key among the places with the same code.  Places
+    that share LEAST_WORDS words with it are done.  The others, and the sources
+    themselves, are linked again among all that share a shorter run.
+    """
+    order = np.argsort(codes)
+    seeds = codes[order] >> np.uint64(64 - CONTEXTS[SEED_WORDS])
+    equal = np.concatenate([[False], seeds[1:] == seeds[:-1], [False]])
+    order = order[equal[1:] | equal[:-1]]
+    codes, keys, places = codes[order], keys[order], places[order]
+    found = []
+    for size, bits in reversed(CONTEXTS.items()):
+        order = np.lexsort((places, keys, codes))
+        codes, keys, places = codes[order], keys[order], places[order]
+        first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
+        source = np.repeat(first, np.diff(np.append(first, len(codes))))
+        linked = keys != keys[source]
+        found.append((keys[linked], places[linked], keys[source][linked], places[source][linked]))
+        if size >= LEAST_WORDS:
+            codes, keys, places = codes[~linked], keys[~linked], places[~linked]
+        codes = codes >> np.uint64(bits)
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def seed_links(known: DataFrame) -> DataFrame:
+    """key, place, source and source_place of all linked seeds."""
+    total = known.agg(F.sum(F.length("words"))).first()[0] or 0
+    buckets = max(LEAST_BUCKETS, total // 2 // BUCKET_WORDS)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
+            part = np.cumsum([len(t) for t in texts]) // (2 * BUCKET_WORDS)
+            for n in np.unique(part):
+                first, end = np.searchsorted(part, [n, n + 1])
+                rows = list(pack_seeds(keys[first:end], texts[first:end], buckets))
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
+                        ["bucket", "codes", "keys", "places"],
+                    )
+
+    def link(table: pa.Table) -> pa.Table:
+        codes, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("codes", "<u8"), ("keys", "<i8")))
+        places = np.concatenate([
+            np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0] for p in table.column("places").to_pylist()
+        ])
+        return pa.table(dict(zip(("key", "place", "source", "source_place"), link_places(codes, keys, places))))
+
+    packed = known.select("key", "words").mapInArrow(pack, "bucket int, codes binary, keys binary, places binary")
+    return packed.groupBy("bucket").applyInArrow(link, "key long, place int, source long, source_place int")
+
+
+def thinned(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
+    """The links without those that lie inside links next to them on the same diagonal."""
+    order = np.lexsort((places, others - places))
+    places, others = places[order], others[order]
+    new = np.concatenate([[True], (np.diff(others - places) != 0) | (np.diff(places) > 1)])
+    first = np.flatnonzero(new)
+    kept = (np.arange(len(places)) - np.repeat(first, np.diff(np.append(first, len(places))))) % SEED_WORDS == 0
+    kept |= np.append(new[1:], True)
+    return list(zip(places[kept].tolist(), others[kept].tolist()))
 
 
 def chains(links: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -115,12 +208,12 @@ def chains(links: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
             yield chain[::-1]
 
 
-def extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
+def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     """How far an alignment from the start of a and b goes on in each of them, and its equal words.
 
-    An equal word gains 1; a replaced, added or missing word costs EDIT_COST.
+    An equal word gains 1; a replaced, added or missing word costs ``edit_cost``.
     For each number of edits the furthest place on each diagonal is kept, as
-    long as it is no more than MOST_FALL below the best place so far.
+    long as its balance is not too far below the best one so far.
     """
     best, end = 0, (0, 0, 0)
     front, cost = {0: (0, 0)}, 0
@@ -132,11 +225,11 @@ def extend(a: list[int], b: list[int]) -> tuple[int, int, int]:
                 i, j, equal = i + 1, j + 1, equal + 1
             if equal - cost > best:
                 best, end = equal - cost, (i, j, equal)
-            if equal - cost - EDIT_COST >= best - MOST_FALL:
+            if equal - cost - edit_cost >= best - MOST_EDITS * edit_cost:
                 for k, m in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
                     if k <= len(a) and m <= len(b):
                         ahead[k - m] = max(ahead.get(k - m, (0, 0)), (k, equal))
-        front, cost = ahead, cost + EDIT_COST
+        front, cost = ahead, cost + edit_cost
     return end
 
 
@@ -154,12 +247,15 @@ def common(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - open_.bit_count()
 
 
-def align(a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]]) -> tuple[int, int, int, int, float]:
+def align(
+    a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], edit_cost: int = EDIT_COSTS[0]
+) -> tuple[int, int, int, int, float]:
     """First and last word of the passage in a and in b, and the share of equal words."""
     (x, y), (p, q) = chain[0], chain[-1]
     p, q = p + SEED_WORDS, q + SEED_WORDS
-    left, other_left, before = extend(a[max(x - MARGIN, 0) : x][::-1].tolist(), b[max(y - MARGIN, 0) : y][::-1].tolist())
-    right, other_right, after = extend(a[p : p + MARGIN].tolist(), b[q : q + MARGIN].tolist())
+    before_a, before_b = a[max(x - MARGIN, 0) : x][::-1], b[max(y - MARGIN, 0) : y][::-1]
+    left, other_left, before = extend(before_a.tolist(), before_b.tolist(), edit_cost)
+    right, other_right, after = extend(a[p : p + MARGIN].tolist(), b[q : q + MARGIN].tolist(), edit_cost)
     equal = before + SEED_WORDS + after
     for (i, j), (k, m) in zip(chain, chain[1:]):
         equal += common(a[i:k], b[j:m])
@@ -174,12 +270,14 @@ def similar_parts(
     waiting = [chain]
     while waiting:
         chain = waiting.pop()
-        found = align(a, b, chain)
-        if found[1] - found[0] < least_words:
-            continue
-        if found[4] >= similarity:
+        for cost in EDIT_COSTS:
+            found = align(a, b, chain, cost)
+            long = found[1] - found[0] >= least_words
+            if long:
+                break
+        if long and found[4] >= similarity:
             yield found
-        elif len(chain) > 1:
+        elif long and len(chain) > 1:
             gaps = [k - i + m - j for (i, j), (k, m) in zip(chain, chain[1:])]
             at = gaps.index(max(gaps)) + 1
             waiting += [chain[:at], chain[at:]]
@@ -195,23 +293,16 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, similarit
     empty and short texts have no passages, and repeated rows count as one.
     """
     known = stored(profiles(docs), "profiles")
-    found = known.select("key", F.explode(F.arrays_zip("seeds", "places")).alias("at")).select(
-        F.col("at.seeds").alias("seed"), "key", F.col("at.places").alias("place")
-    )
-    sources = found.groupBy("seed").agg(
-        F.min(F.struct("key", "place")).alias("source"), F.max("key").alias("last")
-    ).where("source.key <> last").select("seed", F.col("source.key").alias("source"), F.col("source.place").alias("source_place"))
-    links = found.join(sources, "seed").where("key <> source").groupBy("key", "source").agg(
-        F.collect_list(F.struct("place", "source_place")).alias("links")
+    links = seed_links(known).groupBy("key", "source").agg(
+        F.collect_list("place").alias("places"), F.collect_list("source_place").alias("others")
     )
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, source, pairs in zip(*(c.to_pylist() for c in batch.columns)):
-                for n in chains([(p["place"], p["source_place"]) for p in pairs]):
-                    places, others = zip(*n)
-                    rows.append((key, source, places, others))
+            for key, source, places, others in zip(*batch.columns):
+                for n in chains(thinned(places.values.to_numpy(), others.values.to_numpy())):
+                    rows.append((key.as_py(), source.as_py(), *zip(*n)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (
                     pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))],

@@ -62,6 +62,20 @@ def test_common_subsequence_equals_brute_force():
         assert passages.common(a, b) == table[-1, -1]
 
 
+def test_edited_passages_are_found(spark):
+    """One word in ten is replaced; the texts are made up for the test."""
+    rows, rng = [], np.random.default_rng(5)
+    for n in range(400):
+        words = prose(50 + n % 51 + 10).split()
+        edited = list(words)
+        for at in rng.choice(len(words), len(words) // 10, replace=False):
+            edited[at] = "changed%d" % rng.integers(10**9)
+        rows += [(2 * n, " ".join([prose(50), *words, prose(50)])), (2 * n + 1, " ".join([prose(20), *edited, prose(50)]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2}
+    assert len(pairs) >= 0.97 * 400
+
+
 def test_passage_goes_on_past_added_and_missing_words():
     a = np.arange(1, 61)
     for b in (np.insert(a, 20, 99), np.delete(a, 20), np.insert(np.delete(a, 45), 12, 99)):
