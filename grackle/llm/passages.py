@@ -2,7 +2,9 @@
 
 Every run of eight words is a seed.  Seeds are packed into buckets, where
 numpy sorts them, and those of a single document go.  Each place is linked to
-the first document that shares its seed.  The links between two documents are chained in order, and the words
+the first document that shares its next fifty words, or else to the first
+ones that share fewer, so a passage in many documents costs one link for
+each.  The links between two documents are chained in order, and the words
 around a chain are aligned.
 """
 
@@ -26,7 +28,7 @@ LEAST_WORDS = 50
 SIMILARITY = 0.8
 
 #: Words from a place on that its code stands for, and the bits for each; the first 32 bits are the seed's.
-CONTEXTS = {SEED_WORDS: 32}
+CONTEXTS = {SEED_WORDS: 32, 2 * SEED_WORDS: 12, LEAST_WORDS: 20}
 
 #: Words for each bucket of seeds, and the fewest buckets; a task packs as many words at a time.
 BUCKET_WORDS = 1 << 20

@@ -76,6 +76,18 @@ def test_edited_passages_are_found(spark):
     assert len(pairs) >= 0.97 * 400
 
 
+def test_passage_of_common_lines_is_found(spark):
+    """Each half also stands in many other documents, which share too little to be a source."""
+    rows = []
+    for n in range(30):
+        words = prose(60).split()
+        parts = [words[:36], words[24:], words, words]
+        rows += [(4 * n + i, " ".join([prose(40), *part, prose(40)])) for i, part in enumerate(parts)]
+        rows += [(1000 + 20 * n + i, " ".join([prose(40), *parts[i % 2], prose(40)])) for i in range(20)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] // 4 for r in found if {r["doc_id"] % 4, r["source_id"] % 4} == {2, 3}} == set(range(30))
+
+
 def test_passage_goes_on_past_added_and_missing_words():
     a = np.arange(1, 61)
     for b in (np.insert(a, 20, 99), np.delete(a, 20), np.insert(np.delete(a, 45), 12, 99)):
