@@ -217,6 +217,8 @@ def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     For each number of edits the furthest place on each diagonal is kept, as
     long as its balance is not too far below the best one so far.
     """
+    if set(a[: MOST_EDITS + 1]).isdisjoint(b[: MOST_EDITS + 1]):
+        return 0, 0, 0
     best, end = 0, (0, 0, 0)
     front, cost = {0: (0, 0)}, 0
     while front:
@@ -272,14 +274,15 @@ def similar_parts(
     waiting = [chain]
     while waiting:
         chain = waiting.pop()
-        for cost in EDIT_COSTS:
-            found = align(a, b, chain, cost)
-            long = found[1] - found[0] >= least_words
-            if long:
-                break
-        if long and found[4] >= similarity:
+        widest = align(a, b, chain, EDIT_COSTS[1])
+        if widest[1] - widest[0] < least_words:
+            continue
+        found = align(a, b, chain, EDIT_COSTS[0])
+        if found[1] - found[0] < least_words:
+            found = widest
+        if found[4] >= similarity:
             yield found
-        elif long and len(chain) > 1:
+        elif len(chain) > 1:
             gaps = [k - i + m - j for (i, j), (k, m) in zip(chain, chain[1:])]
             at = gaps.index(max(gaps)) + 1
             waiting += [chain[:at], chain[at:]]
