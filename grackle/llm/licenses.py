@@ -1,10 +1,12 @@
-"""Find licence notices by comparing normalised lines with known notices."""
+"""Find licence notices by comparing stretches of words with known notices."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from itertools import islice
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import _parse_datatype_string
@@ -56,54 +58,70 @@ def bigrams(words: list[str]) -> Counter:
     return Counter(zip(words, words[1:]) if len(words) != 1 else [(words[0], "")])
 
 
-def dice(a: Counter, b: Counter) -> float:
-    """Twice the shared pairs over all pairs, repeats counted."""
-    total = a.total() + b.total()
-    return 2 * (a & b).total() / total if total else 0.0
-
-
 class Notices:
-    """Known notices, with the text sizes that each can reach the least similarity with."""
+    """Known notices, and which of them hold a word pair."""
 
     def __init__(self, notices: Mapping[str, list[str]], least: float):
         self.least = least
-        self.known = []
-        for name, texts in notices.items():
-            for text in texts:
-                pairs = bigrams(TERM.findall(text.lower()))
-                low, high = pairs.total() * least / (2 - least), pairs.total() * (2 - least) / least
-                self.known.append((low, high, name, pairs))
-        self.pairs = set().union(*(k[3] for k in self.known)) if self.known else set()
-        self.longest = max((k[1] for k in self.known), default=0)
+        self.known = [(name, bigrams(TERM.findall(t.lower()))) for name, texts in notices.items() for t in texts]
+        self.holders: dict[tuple[str, str], list[int]] = {}
+        for n, (_, pairs) in enumerate(self.known):
+            for pair in pairs:
+                self.holders.setdefault(pair, []).append(n)
+        self.single = any(not second for _, second in self.holders)
+
+    def stretches(self, pairs: list[tuple[str, str]], places: list[int], known: Counter) -> Iterator[tuple[float, int, int, int]]:
+        """Similarity, size of both, first and last pair of the best stretch from each place on.
+
+        ``places`` are those of the pairs that the notice holds; a stretch begins and ends with one.
+        """
+        total = known.total()
+        fewest = max(ceil(total * self.least / (2 - self.least) - 1e-9), 1)
+        longest = total * (2 - self.least) / self.least + 1e-9
+        for n in range(len(places) - fewest + 1):
+            first = places[n]
+            if places[n + fewest - 1] - first >= longest:
+                continue
+            seen: Counter = Counter()
+            shared, best = 0, (0.0, 0, 0, 0)
+            for last in islice(places, n, None):
+                size = last - first + 1
+                if size > longest:
+                    break
+                pair = pairs[last]
+                seen[pair] += 1
+                shared += seen[pair] <= known[pair]
+                best = max(best, (2 * shared / (size + total), size + total, first, last))
+            if best[0] >= self.least:
+                yield best
 
     def find(self, text: str) -> Iterator[tuple[str, float, int, int]]:
         """Licence, similarity, first and last line of each notice in ``text``.
 
-        Runs of lines are compared with the notices of a fitting size.  Of
-        overlapping runs the most similar one counts.  Each run begins and
-        ends with a line that shares a word pair with some notice.
+        A notice may begin and end within a line.  Of overlapping stretches
+        the one counts that is furthest above the least similarity, in pairs,
+        so that a whole notice goes before a short one inside it.
         """
-        lines = [TERM.findall(line) for line in text.lower().split("\n")]
-        shared = [not self.pairs.isdisjoint(zip(w, w[1:])) or (len(w) == 1 and (w[0], "") in self.pairs) for w in lines]
-        found = []
-        for first in (i for i, s in enumerate(shared) if s):
-            words: list[str] = []
-            for last in range(first, len(lines)):
-                words += lines[last]
-                size = max(len(words) - 1, 1)
-                if size > self.longest:
-                    break
-                if not shared[last]:
-                    continue
-                fitting = [k for k in self.known if k[0] <= size <= k[1]]
-                if fitting:
-                    pairs = bigrams(words)
-                    found += [(-d, first, last, k[2]) for k in fitting if (d := dice(pairs, k[3])) >= self.least]
+        words, lines = [], []
+        for n, line in enumerate(text.lower().split("\n")):
+            found = TERM.findall(line)
+            words += found
+            lines += [n] * len(found)
+        candidates = []
+        for pairs, width in ((list(zip(words, words[1:])), 2), ([(w, "") for w in words] if self.single else [], 1)):
+            places: dict[int, list[int]] = {}
+            for at, pair in enumerate(pairs):
+                for n in self.holders.get(pair, ()):
+                    places.setdefault(n, []).append(at)
+            for n, at in places.items():
+                name, known = self.known[n]
+                for dice, size, first, last in self.stretches(pairs, at, known):
+                    candidates.append(((self.least - dice) * size, -dice, first, last + width, name))
         taken: set[int] = set()
-        for d, first, last, name in sorted(found):
-            if taken.isdisjoint(range(first, last + 1)):
-                taken.update(range(first, last + 1))
-                yield name, -d, first, last
+        for _, dice, first, end, name in sorted(candidates):
+            if taken.isdisjoint(range(first, end)):
+                taken.update(range(first, end))
+                yield name, -dice, lines[first], lines[end - 1]
 
 
 def scan_licenses(docs: DataFrame, notices: Mapping[str, list[str]] = NOTICES, least: float = LEAST_DICE) -> DataFrame:

@@ -149,6 +149,15 @@ def test_license_notice_over_two_lines():
     assert [(f[0], f[2], f[3]) for f in found] == [("BSD-3-Clause", 1, 2)]
 
 
+def test_license_notice_inside_a_line():
+    known = licenses.Notices(licenses.NOTICES, 0.8)
+    notice = "Licensed under the Apache License, Version 2.0."
+    for text in (f"Copyright 2020 The Example Authors. {notice}", f"{prose(300)} {notice} {prose(300)}"):
+        assert list(known.find("first line\n" + text)) == [("Apache-2.0", 1.0, 1, 1)]
+    both = f"{notice} {prose(5)} Released under the MIT License."
+    assert sorted(f[0] for f in known.find(both)) == ["Apache-2.0", "MIT"]
+
+
 def test_search_reaches_recall(spark):
     x = np.random.default_rng(2).normal(size=(1500, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16)]
