@@ -13,6 +13,23 @@ from pyspark.sql.types import _parse_datatype_string
 
 from grackle.llm.text import map_rows
 
+BSD_HEAD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met:"
+)
+BSD_CLAUSES = (
+    " 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_THIRD_CLAUSE = (
+    " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+)
+
 #: Public notice texts by SPDX identifier; a notice may span several lines.
 NOTICES: dict[str, list[str]] = {
     "MIT": [
@@ -27,28 +44,75 @@ NOTICES: dict[str, list[str]] = {
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
+    # The first words of both BSD licences: alone, they do not tell which one it is.
+    "BSD-2-Clause OR BSD-3-Clause": [BSD_HEAD],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", BSD_HEAD + BSD_CLAUSES],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", BSD_HEAD + BSD_CLAUSES + BSD_THIRD_CLAUSE],
+    "ISC": [
+        "Released under the ISC License.",
+        ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies.",
     ],
+    "0BSD": [ISC_GRANT + "."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "v1.0 which accompanies this distribution",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+        "2.0 which is available at",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, "
+        "for any purpose, commercial or non-commercial, and by any means.",
+    ],
+    "CC0-1.0": [
+        "This work is licensed under CC0 1.0 Universal.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights "
+        "to this software to the public domain worldwide.",
     ],
 }
 
+for _id, _name, _version in (
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+):
+    NOTICES[_id] = [
+        f"This work is licensed under the GNU {_name} Public License, version {_version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} "
+        f"Public License as published by the Free Software Foundation, either version {_version} of the License, or (at "
+        "your option) any later version.",
+    ]
+
+for _id, _name in {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _kind in (("3.0", "Unported"), ("4.0", "International")):
+        NOTICES[f"CC-{_id}-{_version}"] = [
+            f"Licensed under CC {_id} {_version}.",
+            f"This work is licensed under a Creative Commons {_name} {_version} {_kind} License.",
+        ]
+
+#: Words near the beginning of full licence texts that tell them apart.
+for _id, _text in {
+    "GPL-3.0": "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+    "AGPL-3.0": "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+    "specifically designed to ensure cooperation with the community in the case of network server software.",
+    "LGPL-3.0": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+    "of the GNU General Public License, supplemented by the additional permissions listed below.",
+    "CC0-1.0": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+    "Rights (defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of "
+    "authorship and/or a database (each, a \"Work\").",
+}.items():
+    NOTICES[_id].append(_text)
+
 LEAST_DICE = 0.8
 TERM = re.compile(r"[^\W_]+")
 

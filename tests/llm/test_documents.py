@@ -158,6 +158,15 @@ def test_license_notice_inside_a_line():
     assert sorted(f[0] for f in known.find(both)) == ["Apache-2.0", "MIT"]
 
 
+def test_each_notice_names_its_own_license():
+    known = licenses.Notices(licenses.NOTICES, 0.8)
+    for name, texts in licenses.NOTICES.items():
+        for text in texts:
+            assert [f[:2] for f in known.find(f"{prose(9)} {text} {prose(9)}")] == [(name, 1.0)], text
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", "BSD-2-Clause", "ISC",
+            "CC0-1.0", "Unlicense", "EPL-2.0"} <= set(licenses.NOTICES)
+
+
 def test_search_reaches_recall(spark):
     x = np.random.default_rng(2).normal(size=(1500, 16)).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2000, None), (2001, [0.0] * 16), (2002, [float("nan")] * 16)]
