@@ -5,14 +5,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from grackle.llm import licenses, mixing, near_duplicates, neighbours, packing, passages, rules, token_shards, url_filter
+from grackle.llm import alignment, licenses, mixing, near_duplicates, neighbours, packing, passages, rules, similar_sets, token_shards, url_filter
 from grackle.llm.tokens import read_tokenizer
 from grackle.session import scratch_folder, table_path
 
 #: Tokenizer file, in the folder that TOKENIZER_DIR names.
 TOKENIZER = "word_bpe_49k.json"
 
+#: The two tokenizers whose tokens are aligned, in the same folder.
+ALIGNED = "byte_bpe_50k.json", "piece_bpe_32k.model"
+
 
 def word_tokenizer() -> str:
     """Text of the word tokenizer's file."""
@@ -70,3 +74,20 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the source mix takes of every document."""
     return mixing.taken_words(mixing.document_sizes(_read(spark, folder, "documents")))
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count, group of near-equal documents and whether it is kept for every document."""
+    return similar_sets.similar_documents(_read(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how common their links are."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED)
+    with open(second, "rb") as file:
+        found = alignment.align_documents(_read(spark, folder, "documents"), read_tokenizer(first), file.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        digest.alias("groups_sha256"),
+    )
