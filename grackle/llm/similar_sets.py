@@ -35,7 +35,7 @@ BAND = 6
 PLACEMENTS = 900
 
 #: Sets, and their shingles, that are compared at a time (about).
-BLOCK = 64
+BLOCK = 2048
 BLOCK_SHINGLES = 1 << 20
 
 
@@ -119,80 +119,82 @@ def possible_groups(sets: DataFrame) -> DataFrame:
     return connected_components(links)
 
 
-def compared(docs: DataFrame, tasks: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the sets that a task brings together, so that linked sets stay connected.
-
-    ``tasks`` names the document (rep) of each set, the task, and whether the
-    set is ``old``: two old sets need no comparison.
-    """
-    rows = docs.select("doc_id", text_or_empty(docs).alias("text")).select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary"))
-    same = F.col("doc_id").eqNullSafe(F.col("rep.doc_id")) & (F.col("text_key") == F.col("rep.text_key"))
-    texts = rows.join(tasks.withColumn("wanted", F.col("rep.text_key")), [F.col("text_key") == F.col("wanted"), same])
-    texts = texts.select("task", "set_key", "old", "text").repartition("task").sortWithinPartitions("task", "set_key")
+def compared(tasks: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between the parts of a group whose texts a task brings together (task, set_key, part, text)."""
+    rows = tasks.select("task", "set_key", "part", "text").repartition("task").sortWithinPartitions("task", "set_key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, at, held = Words(), None, {}
 
         def links() -> pa.RecordBatch:
-            keys = np.array(list(held), np.int64)
-            sets, old = zip(*held.values())
-            found = similar(list(sets), percent / 100)
-            found &= ~np.logical_and.outer(np.array(old), np.array(old))
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(least_linked(found, keys))], ["a", "b"])
+            parts, sets = zip(*held.values())
+            parts = np.array(parts, np.int64)
+            found = similar(list(sets), percent / 100) | (parts[:, None] == parts)
+            joined = np.unique(np.stack([parts, least_linked(found, parts)]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(side[joined[0] != joined[1]]) for side in joined], ["a", "b"])
 
         for batch in batches:
-            for task, key, old, text in zip(*batch.columns):
+            for task, key, part, text in zip(*batch.columns):
                 if task != at:
                     if len(held) > 1:
                         yield links()
                     at, held = task, {}
-                held[key.as_py()] = words.shingles(text.as_py()), old.as_py()
+                held[key.as_py()] = part.as_py(), words.shingles(text.as_py())
         if len(held) > 1:
             yield links()
 
-    return texts.mapInArrow(run, "a long, b long").where("a <> b")
+    return rows.mapInArrow(run, "a long, b long")
+
+
+def group_texts(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """component, blocks, first, set_key, n_shingles and text of every set that shares a band with another one."""
+    groups = possible_groups(sets).withColumnRenamed("node", "set_key").join(sets.drop("bands"), "set_key")
+    totals = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("words"), F.min("set_key").alias("first"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK, F.col("words") / BLOCK_SHINGLES)).cast("int")
+    groups = groups.join(totals.withColumn("blocks", blocks), "component").withColumn("rep_key", F.col("rep.text_key"))
+    rows = docs.select("doc_id", text_or_empty(docs).alias("text"))
+    rows = rows.select("doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    same = (F.col("text_key") == F.col("rep_key")) & F.col("doc_id").eqNullSafe(F.col("rep.doc_id"))
+    # The texts are shuffled at every size, as broadcasting the groups would only suit small inputs.
+    found = rows.join(groups.hint("merge"), same)
+    return stored(found.select("component", "blocks", "first", "set_key", "n_shingles", "text"), "possible-groups")
 
 
 def exact_groups(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component: sets linked, directly or through others, by a similarity of ``percent`` or more.
 
-    The sets of a possible group are dealt to blocks, and those of a block
-    compared, with the group's first set in each block.  Nearly all sets of a
-    large group of copies are then connected.  Only the others are compared
-    with every block, so the work stays in proportion to the group.
+    The sets of a possible group are compared in one block, as long as they
+    fit.  A larger group is dealt to blocks, each with the group's first set.
+    Most sets are then connected; only the others are compared across blocks.
     """
-    groups = possible_groups(sets).withColumnRenamed("node", "set_key").join(sets.drop("bands"), "set_key")
-    totals = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("words"), F.min("set_key").alias("first"))
-    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("words") / BLOCK_SHINGLES)).cast("int")
-    groups = stored(groups.join(totals.withColumn("blocks", blocks), "component"), "possible-groups")
-
+    groups = group_texts(docs, sets)
     own = F.pmod(F.xxhash64("set_key"), "blocks").cast("int")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     near = F.explode(F.when(F.col("set_key") == F.col("first"), everywhere).otherwise(F.array(own)))
-    tasks = groups.withColumn("block", near).select("set_key", "rep", F.struct("component", "block").alias("task"), F.lit(False).alias("old"))
-    links = stored(compared(docs, tasks, percent), "links-in-blocks")
-
+    tasks = groups.withColumn("block", near).withColumn("task", F.struct("component", "block")).withColumn("part", F.col("set_key"))
+    links = stored(compared(tasks, percent), "links-in-blocks")
+    known = connected_components(links)
     large = groups.where("blocks > 1")
     if large.isEmpty():
-        return connected_components(links)
-    known = connected_components(links).withColumnRenamed("component", "part").withColumnRenamed("node", "set_key")
-    large = large.join(known, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+        return known
+
+    large = large.join(known.select(F.col("component").alias("part"), F.col("node").alias("set_key")), "set_key", "left")
+    large = large.withColumn("part", F.coalesce("part", "set_key"))
     parts = large.groupBy("component", "part").agg(F.count("*").alias("members"))
     main = parts.groupBy("component").agg(F.max_by("part", F.struct("members", "part")).alias("main"))
-    large = large.join(main, "component").withColumn("old", F.col("part") == F.col("main"))
-    strays = large.groupBy("component").agg(
-        F.ceil(F.greatest(F.count_if(~F.col("old")) / BLOCK, F.sum(F.when(~F.col("old"), F.col("n_shingles"))) / BLOCK_SHINGLES)).cast("int").alias("stray_blocks")
-    ).where("stray_blocks > 0")
+    large = large.join(main, "component").withColumn("stray", F.col("part") != F.col("main"))
+    room = F.greatest(F.count_if("stray") / BLOCK, F.sum(F.when(F.col("stray"), F.col("n_shingles"))) / BLOCK_SHINGLES)
+    strays = large.groupBy("component").agg(F.ceil(room).cast("int").alias("stray_blocks")).where("stray_blocks > 0")
     large = large.join(strays, "component")
-    # Every block of strays meets every block of the main part and every block of strays.
-    stray = F.pmod(F.xxhash64("set_key"), "stray_blocks").cast("int")
+    # Each block of strays meets every block of the main part and every block of strays.
+    block = F.pmod(F.xxhash64("set_key"), "stray_blocks").cast("int")
     others = F.sequence(F.lit(0), F.col("stray_blocks") - 1)
-    with_main = F.transform(everywhere, lambda n: F.struct(stray.alias("i"), F.lit(True).alias("main"), n.alias("j")))
-    with_strays = F.transform(others, lambda n: F.struct(F.least(stray, n).alias("i"), F.lit(False).alias("main"), F.greatest(stray, n).alias("j")))
+    with_main = F.transform(everywhere, lambda n: F.struct(block.alias("i"), F.lit(True).alias("main"), n.alias("j")))
+    with_strays = F.transform(others, lambda n: F.struct(F.least(block, n).alias("i"), F.lit(False).alias("main"), F.greatest(block, n).alias("j")))
     of_main = F.transform(others, lambda n: F.struct(n.alias("i"), F.lit(True).alias("main"), own.alias("j")))
-    places = F.explode(F.when(F.col("old"), of_main).otherwise(F.concat(with_main, with_strays)))
-    tasks = large.withColumn("place", places).select("set_key", "rep", F.struct("component", "place").alias("task"), "old")
-    return connected_components(links.union(compared(docs, tasks, percent)))
+    place = F.explode(F.when(F.col("stray"), F.concat(with_main, with_strays)).otherwise(of_main))
+    tasks = large.withColumn("place", place).withColumn("task", F.struct("component", "place"))
+    return connected_components(links.union(compared(tasks, percent)))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
