@@ -43,6 +43,9 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+_encoders: dict[tuple[str, bytes], Encoders] = {}
+
+
 class Encoders:
     """Ids of a byte-level tokenizer and of a SentencePiece model for the same bytes, remembered by word."""
 
@@ -64,6 +67,14 @@ class Encoders:
         self.known: dict[str, tuple[bytes, bytes] | None] = {}
         self.most = most
 
+    @staticmethod
+    def shared(first: str, second: bytes) -> Encoders:
+        """The worker process's encoders for these tokenizers, with what they remember."""
+        if (first, second) not in _encoders:
+            _encoders.clear()
+            _encoders[first, second] = Encoders(first, second)
+        return _encoders[first, second]
+
     def _ids(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Both tokenizers' ids, or None if the bytes of either differ from the text's."""
         first = self.first.encode(text, add_special_tokens=False).ids
@@ -132,26 +143,30 @@ def align(first: list[bytes], second: list[bytes], sizes: list[np.ndarray]) -> A
     """
     ids = [np.frombuffer(b"".join(part), "<u2") for part in (first, second)]
     counts = tuple(np.array([len(p) // 2 for p in part], np.int64) for part in (first, second))
-    ends = [np.cumsum(size[i]) for i, size in zip(ids, sizes)]
-    cuts = np.union1d(*ends)
-    at = [np.searchsorted(e, cuts) for e in ends]
-    closes = tuple(np.isin(a, b, assume_unique=True) for a, b in (ends, ends[::-1]))
+    ends = [np.cumsum(size[i]) - 1 for i, size in zip(ids, sizes)]
+    marks = np.zeros(ends[0][-1] + 1 if len(ids[0]) else 0, np.uint8)  # 1 and 2 where a token of the first and second kind ends
+    marks[ends[0]] = 1
+    marks[ends[1]] |= 2
+    closes = tuple(marks[e] == 3 for e in ends)
+    cuts = marks[marks > 0]
+    ended = [cuts & 1 > 0, cuts & 2 > 0]
+    at = [np.cumsum(e) - e for e in ended]
     pairs = ids[0][at[0]].astype(np.int64) << 16 | ids[1][at[1]]
     return Alignment(*ids, counts, closes, pairs, np.repeat(np.arange(len(first)), counts[0])[at[0]])
 
 
-def group_texts(found: Alignment, names: list[np.ndarray]) -> list[str]:
+def group_texts(found: Alignment, names: list[np.ndarray]) -> list[bytes]:
     """Each document's groups as text: ids of one kind, a bar, ids of the other; groups are parted by semicolons.
 
     ``names`` holds each id's text with the mark inside a group, then with the one at its end.
     """
     closed = [np.concatenate([[0], np.flatnonzero(c) + 1]) for c in found.closes]
     group = [np.cumsum(c) - c for c in found.closes]
-    texts = np.empty(len(found.first) + len(found.second), object)
+    texts = np.empty(len(found.first) + len(found.second), "S6")
     texts[np.arange(len(found.first)) + closed[1][group[0]]] = names[0][found.first * np.int64(2) + found.closes[0]]
     texts[np.arange(len(found.second)) + closed[0][group[1] + 1]] = names[1][found.second * np.int64(2) + found.closes[1]]
     ends = np.cumsum(found.counts[0] + found.counts[1])
-    return ["".join(texts[a:b].tolist())[:-1] for a, b in zip([0, *ends], ends)]
+    return [texts[a:b].tobytes().translate(None, b"\0")[:-1] for a, b in zip([0, *ends], ends)]
 
 
 def encode_documents(docs: DataFrame, first: str, second: bytes) -> DataFrame:
@@ -159,7 +174,7 @@ def encode_documents(docs: DataFrame, first: str, second: bytes) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = Encoders(first, second)
+        encoders = Encoders.shared(first, second)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)
@@ -256,14 +271,15 @@ def align_documents(docs: DataFrame, first: str, second: bytes, pass_pairs: int
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names = [
-                np.array([f"{i}{mark}" for i in range(size) for mark in marks], object) for size, marks in zip(lengths, (",|", ",;"))
+                np.array([f"{i}{mark}" for i in range(size) for mark in marks], "S6") for size, marks in zip(lengths, (",|", ",;"))
             ]
             for batch in batches:
                 for start in range(0, batch.num_rows, ROWS):
                     part = batch.slice(start, ROWS)
                     n = part.num_rows
                     found = align(part.column(2).to_pylist(), part.column(3).to_pylist(), sizes)
-                    pairs, which = np.unique(found.pairs, return_inverse=True)
+                    pairs = np.unique(found.pairs)
+                    which = np.searchsorted(pairs, found.pairs)
                     counts, own = np.zeros(len(pairs), np.int64), pair_counts.shard_of(pairs)
                     for shard, table in held.value.items():
                         mine = np.flatnonzero(own == shard)
@@ -275,7 +291,7 @@ def align_documents(docs: DataFrame, first: str, second: bytes, pass_pairs: int
                         np.bincount(found.owners[best[which]], minlength=n), np.bincount(found.owners, counts[which], n),
                     ]
                     sums = [s.astype(np.int64) * (whole or i > 3) for i, s in enumerate(sums)]
-                    groups = group_texts(found, names) if whole else [""] * n
+                    groups = group_texts(found, names) if whole else [b""] * n
                     yield pa.RecordBatch.from_arrays(
                         [part.column(0), part.column(1), *map(pa.array, sums), pa.array(groups, pa.string())],
                         ["row", "doc_id", *numbers, "groups"],
