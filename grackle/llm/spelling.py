@@ -25,9 +25,16 @@ LEAST_COUNT = 2
 #: How many times as common as a word its form must be.
 RATIO = 10
 
-#: Hashes that a task hands on at a time.
+#: Reduced forms for each word: with more of them fewer words meet by chance, but each generates more.
+SPARE = 100
+
+#: Hashes that a task generates at a time (about).
 HASHES = 1 << 20
 
+#: Bits for each word in the row that sifts generated hashes, and their bound (32 MB).
+BITS = 32
+MOST_BITS = 1 << 28
+
 
 def letter_runs(docs: DataFrame) -> DataFrame:
     """doc_id and word for every run of letters in the texts, with A-Z in lower case."""
@@ -42,13 +49,14 @@ def vocabulary(words: DataFrame, least_letters: int = LEAST_LETTERS, least_count
 
 
 def symbols_for(words: int, letters: int = LEAST_LETTERS) -> int:
-    """Symbols with which the shortest words have about as many reduced forms as there are words."""
-    return max(4, int(np.ceil(max(words, 1) ** (1 / letters))))
+    """Symbols with which the shortest words have SPARE times as many reduced forms as there are words."""
+    return max(4, int(np.ceil((SPARE * max(words, 1)) ** (1 / letters))))
 
 
-def reduced(word: str, symbols: int) -> np.ndarray:
-    """The word's letters as numbers from 1 to ``symbols``."""
-    return np.frombuffer(word.encode("utf-32-le"), "<u4").astype(np.uint64) % np.uint64(symbols) + np.uint64(1)
+def reduced(words: list[str], symbols: int) -> np.ndarray:
+    """One row for each of these equally long words: its letters as numbers from 1 to ``symbols``."""
+    letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64)
+    return letters.reshape(len(words), -1) % np.uint64(symbols) + np.uint64(1)
 
 
 def powers(size: int) -> np.ndarray:
@@ -58,62 +66,91 @@ def powers(size: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-def whole_hash(letters: np.ndarray) -> np.uint64:
-    """Hash of a reduced word: a polynomial in its symbols."""
-    return mixed(np.array([(letters * powers(len(letters))).sum()], np.uint64))[0]
+def polynomials(letters: np.ndarray) -> np.ndarray:
+    """A number for each reduced word: the sum of its symbols, each times the power of its place."""
+    return (letters * powers(letters.shape[1])).sum(axis=1)
 
 
-def neighbourhood(letters: np.ndarray, symbols: int) -> Iterator[np.ndarray]:
-    """Hashes of the reduced word and of all that one edit makes of it, in parts that may repeat some.
+def neighbourhood(letters: np.ndarray, symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The polynomials of the reduced words and of all that one edit makes of each, and the row of each one's word.
 
-    ``before[i]`` is the polynomial of the symbols before place i; ``after``,
-    ``closer`` and ``further`` are those of the symbols from i on, unmoved and
-    moved by one place.
+    Edits that give the same result are made once, so no word has a number
+    twice.  ``before[:, i]`` is the polynomial of the symbols before place i;
+    the symbols behind an edit stay, or move by a place.
     """
-    n, factor = len(letters), powers(len(letters) + 1)
-    terms = letters * factor[:n]
-    before = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
-    after = before[-1] - before
-    closed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(letters[1:] * factor[: n - 1])])
-    closer = closed[-1] - closed  # closer[i]: symbols from i + 1 on, each one place nearer
-    further = after * MIX
-    yield before[-1:]
-    yield before[:-1] + closer
-    for symbol in range(1, symbols + 1):
-        yield before[:-1] + np.uint64(symbol) * factor[:n] + after[1:]
-        yield before + np.uint64(symbol) * factor + further
+    rows, n = letters.shape
+    factor, zero = powers(n + 1), np.zeros((rows, 1), np.uint64)
+    before = np.concatenate([zero, np.cumsum(letters * factor[:n], axis=1)], axis=1)
+    after = before[:, -1:] - before
+    nearer = np.concatenate([zero, np.cumsum(letters[:, 1:] * factor[: max(n - 1, 0)], axis=1)], axis=1)
+    nearer = nearer[:, -1:] - nearer
+    # A symbol before an equal one is the same edit as behind it.
+    ahead = np.concatenate([letters, zero], axis=1)
+    yield np.arange(rows), before[:, -1]
+    if n:
+        at = np.nonzero(ahead[:, :-1] != ahead[:, 1:])
+        yield at[0], before[at] + nearer[at]
+    for symbol in np.arange(1, symbols + 1, dtype=np.uint64):
+        at = np.nonzero(letters != symbol)
+        yield at[0], before[at] + symbol * factor[at[1]] + after[at[0], at[1] + 1]
+        at = np.nonzero(ahead != symbol)
+        yield at[0], before[at] + symbol * factor[at[1]] + after[at] * MIX
+
+
+def by_length(words: list[str], letters: int) -> Iterator[np.ndarray]:
+    """Places of equally long words in the list, about ``letters`` letters at a time."""
+    sizes = np.array([len(w) for w in words], np.int64)
+    for size in np.unique(sizes):
+        places, step = np.flatnonzero(sizes == size), max(1, letters // max(int(size), 1))
+        for start in range(0, len(places), step):
+            yield places[start : start + step]
+
+
+def known_bits(hashes: DataFrame, words: int) -> np.ndarray:
+    """A row of bits in which that of every hash is set; its size has a bound, beyond which it only sifts less."""
+    bits = min(MOST_BITS, 1 << int(max(words, 1) * BITS).bit_length())
+    place = F.col("hash").bitwiseAND(F.lit(bits - 1))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(F.lit(63)).cast("int"))
+    found = hashes.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
+    sieve = np.zeros(max(bits // 64, 1), np.uint64)
+    sieve[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return sieve
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """word, n, near and near_n for every two words that differ by one added, missing or replaced letter."""
-    words = words.withColumn("id", F.xxhash64("word"))
-    symbols = symbols_for(words.count())
+    """word, n, near and near_n for every two words that differ by one added, missing or replaced letter.
+
+    Only the generated hashes that may be in the reduced vocabulary are shuffled.
+    """
+    total = words.count()
+    symbols = symbols_for(total)
 
     def reduce_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = [whole_hash(reduced(w, symbols)) for w in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(np.array(hashes, np.uint64).view(np.int64)), *batch.columns], ["hash", "near", "near_n"])
+            texts = batch.column(0).to_pylist()
+            hashes = np.zeros(len(texts), np.uint64)
+            for places in by_length(texts, HASHES):
+                hashes[places] = mixed(polynomials(reduced([texts[i] for i in places], symbols)))
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *batch.columns], ["hash", "near", "near_n"])
+
+    known = stored(words.select("word", "n").mapInArrow(reduce_words, "hash long, near string, near_n long"), "reduced-words")
+    sieve = words.sparkSession.sparkContext.broadcast(known_bits(known, total))
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, hashes, held = [], [], 0
-            for word, owner in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.unique(np.concatenate(list(neighbourhood(reduced(word, symbols), symbols))))
-                owners.append(np.full(len(found), owner))
-                hashes.append(mixed(found))
-                held += len(found)
-                if held > HASHES:
-                    yield from rows(owners, hashes)
-                    owners, hashes, held = [], [], 0
-            if held:
-                yield from rows(owners, hashes)
-
-    def rows(owners: list[np.ndarray], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        columns = np.concatenate(hashes).view(np.int64), np.concatenate(owners)
-        for start in range(0, len(columns[0]), HASHES):
-            yield pa.RecordBatch.from_arrays([pa.array(c[start : start + HASHES]) for c in columns], ["hash", "id"])
-
-    known = words.select("word", "n").mapInArrow(reduce_words, "hash long, near string, near_n long")
+            texts = batch.column(0).to_pylist()
+            for places in by_length(texts, HASHES // (2 * symbols)):
+                found = []
+                for rows, numbers in neighbourhood(reduced([texts[i] for i in places], symbols), symbols):
+                    hashes = mixed(numbers)
+                    at = hashes & np.uint64(64 * len(sieve.value) - 1)
+                    hit = (sieve.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    found.append((hashes[hit], places[rows[hit]]))
+                hashes, rows = map(np.concatenate, zip(*found))
+                taken = batch.take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), taken.column(1)], ["hash", "id"])
+
+    words = words.withColumn("id", F.xxhash64("word"))
     met = words.select("word", "id").mapInArrow(generate, "hash long, id long").join(known, "hash")
     pairs = met.where(F.col("id") != F.xxhash64("near")).join(words, "id")
     return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")

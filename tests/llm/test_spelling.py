@@ -45,10 +45,10 @@ def test_neighbourhood_holds_every_word_one_edit_away(symbols):
     for _ in range(100):
         a = "".join(RNG.choice("abcdefg") for _ in range(RNG.randint(1, 6)))
         at, letter = RNG.randrange(len(a)), RNG.choice("abcdefg")
-        found = {int(h) for part in spelling.neighbourhood(spelling.reduced(a, symbols), symbols) for h in part}
+        found = [int(n) for _, numbers in spelling.neighbourhood(spelling.reduced([a], symbols), symbols) for n in numbers]
+        assert len(found) == len(set(found))
         for b in (a[:at] + a[at + 1 :], a[:at] + letter + a[at:], a + letter, a[:at] + letter + a[at + 1 :], a):
-            letters = spelling.reduced(b, symbols)
-            assert int((letters * spelling.powers(len(b))).sum()) in found
+            assert int(spelling.polynomials(spelling.reduced([b], symbols))[0]) in found
 
 
 def test_vocabulary_of_odd_texts(spark):
