@@ -236,18 +236,19 @@ def _judged(docs: DataFrame, schema: str, forest: IsolationForest | None, verdic
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns, unchanged."""
+    """The documents that the rules keep, with all their columns, unchanged.
+
+    A null text has no words and goes.  Repeated rows are judged alike.
+    Without labels of both kinds only the plain limits apply.
+    """
     forest = fit_rules(docs, labels)
-    names = docs.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("boolean")
+    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes(fold=False)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            texts = batch.column(names.index("text"))
-            counts = np.array([text_counts(t.as_py() or "", hashes) for t in texts], np.int64)
-            odd = forest.odd(features(counts)) if forest else False
-            yield batch.filter(pa.array(~base_failed(counts) & ~odd))
+        for texts in batches:
+            counts = np.array([text_counts(t.as_py(), hashes) for t in texts], np.int64).reshape(-1, len(COUNTS))
+            odd = forest.odd(features(counts)) if forest else np.zeros(len(counts), bool)
+            yield pa.array(~base_failed(counts) & ~odd)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(kept(text_or_empty(docs)))

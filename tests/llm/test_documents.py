@@ -178,3 +178,27 @@ def test_search_reaches_recall(spark):
         distance[query] = np.inf
         hits += len(set(np.argsort(distance)[:10]) & set(part["vec_id"]))
     assert hits / len(found) >= 0.9 and len(found) == 300
+
+
+@pytest.mark.parametrize("holders", [0, 1, 5])
+def test_edited_passage_of_common_runs_is_found(spark, holders):
+    """Made-up pairs of 80 words with one in twelve replaced, while each shared run stands in other documents too."""
+    rows, pairs = [], 60
+    for n in range(pairs):
+        words = prose(80).split()
+        edited = [f"new{n}x{i}" if i % 12 == 11 else w for i, w in enumerate(words)]
+        rows += [(2 * n, " ".join([prose(40), *words, prose(40)])), (2 * n + 1, " ".join([prose(40), *edited, prose(40)]))]
+        for start in range(0, 80, 12):
+            run = words[start : start + 11]
+            rows += [(1000 + len(rows) * 7, " ".join([prose(40), *run, prose(40)])) for _ in range(holders)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len({r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2 < pairs}) >= 59
+
+
+def test_rules_without_usable_labels(spark, docs):
+    """No labels, and labels of one kind only: the plain limits decide, and columns stay."""
+    labels = spark.createDataFrame([(1, 1), (3, 1), (None, 0), (4, None)], "doc_id long, quality int")
+    for known in (labels, labels.where("false")):
+        kept = rules.keep_good(docs, known)
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2, 3, 3, 4, 5, 8]
