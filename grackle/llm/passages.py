@@ -4,8 +4,9 @@ Every run of eight words is a seed.  Seeds are packed into buckets, where
 numpy sorts them, and those of a single document go.  Each place is linked to
 the first document that shares its next fifty words, or else to the first
 ones that share fewer, so a passage in many documents costs one link for
-each.  The links between two documents are chained in order, and the words
-around a chain are aligned.
+each.  Which document comes first depends on the seed, so two documents that
+share several common runs are linked by some of them.  The links between two
+documents are chained in order, and the words around a chain are aligned.
 """
 
 from __future__ import annotations
@@ -30,9 +31,13 @@ SIMILARITY = 0.8
 #: Words from a place on that its code stands for, and the bits for each; the first 32 bits are the seed's.
 CONTEXTS = {SEED_WORDS: 32, 2 * SEED_WORDS: 12, LEAST_WORDS: 20}
 
-#: Words for each bucket of seeds, and the fewest buckets; a task packs as many words at a time.
+#: Orders of the documents, one of which a seed chooses.
+ORDERS = 6
+
+#: Words for each bucket of seeds, the fewest buckets, and the words that a task packs at a time.
 BUCKET_WORDS = 1 << 20
 LEAST_BUCKETS = 64
+PACKED_WORDS = 1 << 18
 
 #: A well-spread 64-bit value for each 16-bit word.
 SPREAD = mixed(np.arange(1, 65537, dtype=np.uint64))
@@ -110,25 +115,30 @@ def link_places(codes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tupl
 
     The source is the least key among the places with the same code.  Places
     that share LEAST_WORDS words with it are done.  The others, and the sources
-    themselves, are linked again among all that share a shorter run.
+    themselves, are linked again among all that share a shorter run, each with
+    the first key in the seed's own order.
     """
     order = np.argsort(codes)
     seeds = codes[order] >> np.uint64(64 - CONTEXTS[SEED_WORDS])
     equal = np.concatenate([[False], seeds[1:] == seeds[:-1], [False]])
     order = order[equal[1:] | equal[:-1]]
     codes, keys, places = codes[order], keys[order], places[order]
+    own = mixed(keys.view(np.uint64) + (codes >> np.uint64(64 - CONTEXTS[SEED_WORDS])) % np.uint64(ORDERS) * MIX)
     found = []
     for size, bits in reversed(CONTEXTS.items()):
-        order = np.lexsort((places, keys, codes))
-        codes, keys, places = codes[order], keys[order], places[order]
+        order = np.lexsort((places, keys if size >= LEAST_WORDS else own, codes))
+        codes, keys, places, own = codes[order], keys[order], places[order], own[order]
         first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])[: len(codes)])
         source = np.repeat(first, np.diff(np.append(first, len(codes))))
         linked = keys != keys[source]
         found.append((keys[linked], places[linked], keys[source][linked], places[source][linked]))
         if size >= LEAST_WORDS:
-            codes, keys, places = codes[~linked], keys[~linked], places[~linked]
+            codes, keys, places, own = codes[~linked], keys[~linked], places[~linked], own[~linked]
         codes = codes >> np.uint64(bits)
-    return tuple(np.concatenate(c) for c in zip(*found))
+    keys, places, sources, others = (np.concatenate(c) for c in zip(*found))
+    # The lesser key is always the source, so the least holder of a passage keeps it.
+    turned = keys < sources
+    return tuple(np.where(turned, b, a) for a, b in ((keys, sources), (places, others), (sources, keys), (others, places)))
 
 
 def seed_links(known: DataFrame) -> DataFrame:
@@ -139,7 +149,7 @@ def seed_links(known: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, texts = batch.column(0).to_numpy(), batch.column(1).to_pylist()
-            part = np.cumsum([len(t) for t in texts]) // (2 * BUCKET_WORDS)
+            part = np.cumsum([len(t) for t in texts]) // (2 * PACKED_WORDS)
             for n in np.unique(part):
                 first, end = np.searchsorted(part, [n, n + 1])
                 rows = list(pack_seeds(keys[first:end], texts[first:end], buckets))
@@ -210,6 +220,23 @@ def chains(links: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
             yield chain[::-1]
 
 
+def neighbours(found: list[list[tuple[int, int]]]) -> Iterator[tuple]:
+    """Chains whose surroundings overlap, together: the words around them in both texts, then their places in each."""
+    held: list[list[tuple[int, int]]] = []
+    at = 0, 0, 0, 0
+    for chain in found:
+        (x, y), (p, q) = chain[0], chain[-1]
+        own = max(x - MARGIN, 0), p + SEED_WORDS + MARGIN, max(y - MARGIN, 0), q + SEED_WORDS + MARGIN
+        both = min(at[0], own[0]), max(at[1], own[1]), min(at[2], own[2]), max(at[3], own[3])
+        if held and sum(both[1::2]) - sum(both[::2]) > sum(at[1::2]) - sum(at[::2]) + sum(own[1::2]) - sum(own[::2]):
+            yield *at, *([[link[side] for link in c] for c in held] for side in (0, 1))
+            held = []
+        at = both if held else own
+        held.append(chain)
+    if held:
+        yield *at, *([[link[side] for link in c] for c in held] for side in (0, 1))
+
+
 def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     """How far an alignment from the start of a and b goes on in each of them, and its equal words.
 
@@ -220,19 +247,29 @@ def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     if set(a[: MOST_EDITS + 1]).isdisjoint(b[: MOST_EDITS + 1]):
         return 0, 0, 0
     best, end = 0, (0, 0, 0)
+    size, other_size = len(a), len(b)
+    a, b = [*a, -1], [*b, -2]  # marks that equal no word end every run of equal words
     front, cost = {0: (0, 0)}, 0
     while front:
         ahead: dict[int, tuple[int, int]] = {}
         for diagonal, (i, equal) in front.items():
-            j = i - diagonal
-            while i < len(a) and j < len(b) and a[i] == b[j]:
-                i, j, equal = i + 1, j + 1, equal + 1
-            if equal - cost > best:
-                best, end = equal - cost, (i, j, equal)
-            if equal - cost - edit_cost >= best - MOST_EDITS * edit_cost:
-                for k, m in ((i + 1, j + 1), (i + 1, j), (i, j + 1)):
-                    if k <= len(a) and m <= len(b):
-                        ahead[k - m] = max(ahead.get(k - m, (0, 0)), (k, equal))
+            start, j = i, i - diagonal
+            while a[i] == b[j]:
+                i += 1
+                j += 1
+            equal += i - start
+            balance = equal - cost
+            if balance > best:
+                best, end = balance, (i, j, equal)
+            if balance - edit_cost >= best - MOST_EDITS * edit_cost:
+                if i < size:
+                    step = i + 1, equal
+                    if j < other_size and (diagonal not in ahead or step > ahead[diagonal]):
+                        ahead[diagonal] = step
+                    if diagonal + 1 not in ahead or step > ahead[diagonal + 1]:
+                        ahead[diagonal + 1] = step
+                if j < other_size and (diagonal - 1 not in ahead or (i, equal) > ahead[diagonal - 1]):
+                    ahead[diagonal - 1] = i, equal
         front, cost = ahead, cost + edit_cost
     return end
 
@@ -306,36 +343,42 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, similarit
         for batch in batches:
             rows = []
             for key, source, places, others in zip(*batch.columns):
-                for n in chains(thinned(places.values.to_numpy(), others.values.to_numpy())):
-                    rows.append((key.as_py(), source.as_py(), *zip(*n)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (
-                    pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
-                ["key", "source", "places", "others"],
-            )
+                found = chains(thinned(places.values.to_numpy(), others.values.to_numpy()))
+                rows += [(key.as_py(), source.as_py(), *near) for near in neighbours(sorted(found))]
+            ints = pa.list_(pa.list_(pa.int32()))
+            kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4, ints, ints]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, kinds)], columns)
 
-    chained = stored(links.mapInArrow(chain, "key long, source long, places array<int>, others array<int>"), "chains")
+    columns = ["key", "source", "own_first", "own_end", "other_first", "other_end", "places", "others"]
+    kinds = ["long", "long", *["int"] * 4, *["array<array<int>>"] * 2]
+    chained = stored(links.mapInArrow(chain, ", ".join(f"{n} {k}" for n, k in zip(columns, kinds))), "chains")
 
-    def around(places: str, name: str) -> list[F.Column]:
-        """The words from MARGIN before a chain to MARGIN after it, and where they begin."""
-        first = F.greatest(F.get(places, F.lit(0)) - MARGIN, F.lit(0))
-        size = F.element_at(places, -1) + SEED_WORDS + MARGIN - first
-        return [F.substring("words", first * 2 + 1, size * 2).alias(name), first.alias(f"{name}_first")]
+    def between(name: str) -> F.Column:
+        """The words around a row's chains."""
+        first = F.col(f"{name}_first")
+        return F.substring("words", first * 2 + 1, (F.col(f"{name}_end") - first) * 2).alias(name)
 
     texts = known.select("key", "doc_id", "words")
-    own = chained.join(texts, "key").select("key", "doc_id", "source", "places", "others", *around("places", "own"))
+    own = chained.join(texts, "key").select("key", "doc_id", *columns[1:], between("own"))
     both = own.join(texts.select(F.col("key").alias("source"), F.col("doc_id").alias("source_id"), "words"), "source").select(
-        "key", "doc_id", "source_id", "places", "others", "own", "own_first", *around("others", "other")
+        "key", "doc_id", "source_id", "places", "others", "own", "own_first", between("other"), "other_first"
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            rows, known = [], {}
             for key, doc, source, places, others, own, own_first, other, other_first in zip(*(c.to_pylist() for c in batch.columns)):
-                links = [(p - own_first, q - other_first) for p, q in zip(places, others)]
-                words = np.frombuffer(own, "<u2"), np.frombuffer(other, "<u2")
-                for a, b, c, d, equal in similar_parts(*words, links, least_words, similarity):
-                    rows.append((key, doc, a + own_first, b + own_first, source, c + other_first, d + other_first, equal))
+                for chain in map(list, map(zip, places, others)):
+                    # Repeated words give the same alignment at each of their places.
+                    first, other_start = max(chain[0][0] - MARGIN, own_first), max(chain[0][1] - MARGIN, other_first)
+                    a = own[2 * (first - own_first) : 2 * (chain[-1][0] + SEED_WORDS + MARGIN - own_first)]
+                    b = other[2 * (other_start - other_first) : 2 * (chain[-1][1] + SEED_WORDS + MARGIN - other_first)]
+                    moved = tuple((p - first, q - other_start) for p, q in chain)
+                    if (a, b, moved) not in known:
+                        words = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+                        known[a, b, moved] = list(similar_parts(*words, list(moved), least_words, similarity))
+                    for i, j, k, m, equal in known[a, b, moved]:
+                        rows.append((key, doc, i + first, j + first, source, k + other_start, m + other_start, equal))
             kinds = [pa.int64(), batch.column(1).type, pa.int32(), pa.int32(), batch.column(2).type, pa.int32(), pa.int32(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, kinds)], names
