@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 CONTEXTS = {SEED_WORDS: 32, 2 * SEED_WORDS: 12, LEAST_WORDS: 20}
 
 #: Orders of the documents, one of which a seed chooses.
-ORDERS = 6
+ORDERS = 12
 
 #: Words for each bucket of seeds, the fewest buckets, and the words that a task packs at a time.
 BUCKET_WORDS = 1 << 20
