@@ -22,13 +22,18 @@ CONTAINER_TAG = "div"
 CONTAINER_ID = "bodycontent"
 
 
-def container_hrefs(html: str, tag: str = CONTAINER_TAG, container_id: str = CONTAINER_ID):
+def container_hrefs(
+    html: str, tag: str = CONTAINER_TAG, container_id: str = CONTAINER_ID, text: list[str] | None = None
+) -> list[str] | None:
     """Return the hrefs inside the container elements, or None if malformed.
 
     A container is an element named ``tag`` (any case) whose attribute named
     exactly ``id`` equals ``container_id`` ignoring case.  Inside it, every
     element named ``a`` (any case) at any depth contributes the value of its
     attribute named exactly ``href``; later containers count too.
+
+    If a list is given as ``text``, the character data inside the containers
+    is added to it, with a blank for each tag or comment.
     """
     found: list[str] = []
     depth = 0
@@ -58,6 +63,20 @@ def container_hrefs(html: str, tag: str = CONTAINER_TAG, container_id: str = CON
     parser.StartElementHandler = start
     parser.EndElementHandler = end
     parser.SetParamEntityParsing(expat.XML_PARAM_ENTITY_PARSING_NEVER)
+    if text is not None:
+
+        def started(name, attrs):
+            text.append(" ")
+            start(name, attrs)
+
+        def ended(name):
+            text.append(" ")
+            end(name)
+
+        parser.StartElementHandler = started
+        parser.EndElementHandler = ended
+        parser.CharacterDataHandler = lambda data: text.append(data) if depth else None
+        parser.CommentHandler = lambda _data: text.append(" ")
     try:
         parser.Parse(html.replace("&", "&amp;").encode("utf-8", "strict"), True)
     except (expat.ExpatError, UnicodeEncodeError, ValueError):
@@ -98,7 +117,12 @@ def element_hrefs_lenient(html: str | None, tag: str = "nav") -> list[str]:
     return parser.found
 
 
-def hrefs_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """:func:`hrefs_batches` that also adds the containers' ``text`` (null where a page is not read)."""
+    return hrefs_batches(batches, with_text=True)
+
+
+def hrefs_batches(batches: Iterator[pa.RecordBatch], with_text: bool = False) -> Iterator[pa.RecordBatch]:
     """``mapInArrow`` body: adds ``well_formed`` and ``hrefs``, drops ``html``.
 
     All other columns pass through unchanged.  When the batch has an
@@ -114,19 +138,23 @@ def hrefs_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             eligible = [True] * len(htmls)
         flags = []
         lists = []
+        texts = []
         for html, ok in zip(htmls, eligible):
             if not ok:
                 flags.append(None)
                 lists.append([])
+                texts.append(None)
                 continue
-            links = container_hrefs(html) if html is not None else None
+            parts: list[str] | None = [] if with_text else None
+            links = container_hrefs(html, text=parts) if html is not None else None
+            texts.append("".join(parts) if with_text and links is not None else None)
             flags.append(links is not None)
             lists.append(links if links is not None else [])
         names = [n for n in batch.schema.names if n != "html"]
         arrays = [batch.column(n) for n in names]
         yield pa.RecordBatch.from_arrays(
-            arrays + [pa.array(flags, pa.bool_()), pa.array(lists, out_type)],
-            names=names + ["well_formed", "hrefs"],
+            arrays + [pa.array(flags, pa.bool_()), pa.array(lists, out_type)] + [pa.array(texts, pa.string())] * with_text,
+            names=names + ["well_formed", "hrefs"] + ["text"] * with_text,
         )
 
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 TOKEN_SEPARATORS = "[ \\t\\n\\r\\f]+"
 
 # A whole-string integer: optional sign, then digits only.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 
 # A whole-string decimal number: optional sign, digits with an optional
 # fraction (or a fraction alone), optional exponent.
-DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
 
 # Leading and trailing characters up to U+0020, as removed by a classic
 # "trim": spaces, tabs and all control characters, but not U+00A0.

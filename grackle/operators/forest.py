@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grackle.operators.checklists import CATEGORICAL_SLOTS, FEATURE_POSITIONS, LEVELS
+from grackle.session import cut_lineage
 
 # Forest settings: two classes, 30 trees, every feature at each split,
 # Gini impurity, depth 15, 32 bins.
@@ -111,6 +112,42 @@ def predict(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
     )
 
 
+#: Settings that are compared: features tried at each split, and impurity; the first of equally good ones wins.
+SETTINGS = [(subset, impurity) for subset in ("all", "sqrt") for impurity in ("gini", "entropy")]
+FOLDS = 5
+
+
+def fold(folds: int = FOLDS, seed: int = SEED) -> F.Column:
+    """The fold of a checklist, by its sampling event alone, so that copies share one."""
+    return F.pmod(F.xxhash64(F.lit(seed), "sampling_event_id"), folds)
+
+
+def compare_settings(examples: DataFrame, folds: int = FOLDS, seed: int = SEED, **overrides) -> DataFrame:
+    """Cross-validate SETTINGS: (feature_subset, impurity, total, correct, accuracy, chosen).
+
+    Each fold is predicted by a forest trained on the other folds.  Where
+    these hold no row, nothing can be predicted and the fold's rows count as
+    wrong.
+    """
+    dealt = cut_lineage(examples.withColumn("fold", fold(folds, seed)))
+    sizes = {r["fold"]: r["count"] for r in dealt.groupBy("fold").count().collect()}
+    total = sum(sizes.values())
+    rows = []
+    for subset, impurity in SETTINGS:
+        correct = 0
+        for n, size in sizes.items():
+            if size < total:
+                others = dealt.where(F.col("fold") != n)
+                model = train_forest(others, seed, featureSubsetStrategy=subset, impurity=impurity, **overrides)
+                correct += accuracy(predict(model, dealt.where(F.col("fold") == n))).first()["correct"]
+        rows.append((subset, impurity, total, correct, correct / total if total else None))
+    best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
+    return examples.sparkSession.createDataFrame(
+        [(*row, i == best) for i, row in enumerate(rows)],
+        "feature_subset string, impurity string, total bigint, correct bigint, accuracy double, chosen boolean",
+    )
+
+
 def accuracy(scored: DataFrame) -> DataFrame:
     """(correct, total, accuracy) over scored rows with labels."""
     return scored.agg(

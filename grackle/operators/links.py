@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grackle.functions.html import hrefs_batches, nav_hrefs_batches
+from grackle.functions.html import hrefs_batches, nav_hrefs_batches, text_batches
 from grackle.functions.text import control_trim
 from grackle.session import spread
 from grackle.sources.pages import split_page_lines
 
 # Relative links to html files: a leading dot, any path, then the target
 # name (no tilde) before ".html".  Java regular-expression semantics.
-LINK_PATTERN = "^\\..*/([^~]+)\\.html$"
+LINK_PATTERN = "^\\..*/([^~]+)\\.html\\z"
 
 # Page names that are kept: non-empty, without a tilde (namespace pages such
 # as Talk~ or User~ are dropped).
@@ -37,11 +37,12 @@ def filter_pages(pages: DataFrame) -> DataFrame:
     return pages.filter(good_name("page"))
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
     """Read each page's HTML as strict XML and collect container hrefs.
 
     Every column but ``html`` passes through; ``well_formed`` and ``hrefs``
-    are added.  Rows cross into Python in Arrow batches.
+    are added, and with ``with_text`` the containers' ``text``.  Rows cross
+    into Python in Arrow batches.
     """
     fields = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(
@@ -50,8 +51,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             T.StructField("well_formed", T.BooleanType()),
             T.StructField("hrefs", T.ArrayType(T.StringType())),
         ]
+        + [T.StructField("text", T.StringType())] * with_text
     )
-    return spread(pages).mapInArrow(hrefs_batches, schema)
+    return spread(pages).mapInArrow(text_batches if with_text else hrefs_batches, schema)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:
@@ -98,13 +100,14 @@ def accepted_pages(lines: DataFrame) -> DataFrame:
     return parsed.filter(F.col("well_formed")).select("line_id", "page", "hrefs", "crawled_at")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, with_text: bool = False) -> DataFrame:
     """Every dump line with the first reason it yields no page, if any.
 
     Returns (line_id, name, crawled_at, dump_file, reason, hrefs): reason is
     'no_separator', 'bad_name', 'not_well_formed' or null for an accepted
     line, whose hrefs are then filled.  The dump is read once; only lines
-    with a good name are parsed by the XML reader.
+    with a good name are parsed by the XML reader.  ``with_text`` adds the
+    text inside the page's containers.
     """
     split = split_page_lines(lines)
     eligible = F.coalesce(F.col("has_separator") & good_name("page"), F.lit(False))
@@ -112,7 +115,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         split.select(
             "line_id", "page", F.when(eligible, F.col("html")).alias("html"), "crawled_at", "dump_file", "has_separator",
             eligible.alias("eligible"),
-        )
+        ),
+        with_text,
     )
     reason = (
         F.when(~F.col("has_separator"), F.lit("no_separator"))
@@ -126,6 +130,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "dump_file",
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("hrefs")).alias("hrefs"),
+        *["text"] * with_text,
     )
 
 

@@ -9,7 +9,7 @@ costs one partial (sum, count) per task, not a third of the rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TEMPERATURES = ("TMIN", "TMAX")
@@ -110,20 +110,44 @@ LATEST_COLUMNS = [
 def latest_readings(readings: DataFrame) -> DataFrame:
     """One row per (station, ymd, element): the most recently loaded one.
 
-    Among rows loaded at the same time, the greatest value wins, nulls last;
-    remaining ties are broken on the other columns so that the choice never
-    depends on input order.  ``max_by`` over a struct key picks the row in
+    Among rows loaded at the same time, the greatest value wins, then the
+    greatest flags and observation time; null is below everything, so the
+    choice never depends on input order.  ``max_by`` over a struct key picks the row in
     one partial aggregate per group, without sorting the group.
     """
     key = F.struct(
         F.col("loaded_at"),
         F.col("value").isNotNull().alias("has_value"),
         F.col("value"),
-        F.coalesce("m_flag", F.lit("")),
-        F.coalesce("q_flag", F.lit("")),
-        F.coalesce("s_flag", F.lit("")),
-        F.coalesce("obs_time", F.lit("")),
+        "m_flag",
+        "q_flag",
+        "s_flag",
+        "obs_time",
     )
     payload = F.struct("value", "m_flag", "q_flag", "s_flag", "obs_time", "loaded_at")
     picked = readings.groupBy("station", "ymd", "element").agg(F.max_by(payload, key).alias("p"))
     return picked.select("station", "ymd", "element", "p.*").select(*LATEST_COLUMNS)
+
+
+def monthly_anomalies(latest: DataFrame) -> DataFrame:
+    """How far each station's months lie from what is usual there in that month of the year.
+
+    ``latest`` holds one reading per station, day and element.  Of these count
+    TMAX and TMIN readings with a value, no quality flag and a valid date of
+    eight digits.  ``normal`` is the mean over all years of the monthly means,
+    so each year weighs the same.  Returns (station, element, year, month,
+    readings, mean_value, normal, anomaly) in the readings' own unit.
+    """
+    eight_digits = F.when(F.col("ymd").rlike("\\A[0-9]{8}\\z"), F.col("ymd"))
+    day = F.try_to_date(eight_digits, "yyyyMMdd")
+    usable = latest.where(
+        F.col("element").isin(*TEMPERATURES) & F.col("value").isNotNull() & (F.trim(F.coalesce("q_flag", F.lit(""))) == "")
+    ).withColumn("day", day).where("day is not null")
+    place = ["station", "element", F.month("day").alias("month")]
+    months = usable.groupBy(*place, F.year("day").alias("year")).agg(
+        F.count("*").alias("readings"), F.avg("value").alias("mean_value")
+    )
+    usual = F.avg("mean_value").over(Window.partitionBy("station", "element", "month"))
+    return months.withColumn("normal", usual).select(
+        "station", "element", "year", "month", "readings", "mean_value", "normal", (F.col("mean_value") - F.col("normal")).alias("anomaly")
+    )

@@ -18,7 +18,7 @@ from grackle.operators import checklists as C
 from grackle.operators import forest as FR
 from grackle.session import cut_lineage, scratch_folder, table_path
 from grackle.sources.checklists import read_checklist_lines
-from grackle.sources.sinks import write_csv_single
+from grackle.sources.sinks import write_csv_parts, write_csv_single
 
 PREDICTION_HEADER = ["SAMPLING_EVENT_ID", "SAW_AGELAIUS_PHOENICEUS"]
 
@@ -44,7 +44,7 @@ WITH raw AS (
 ), cleaned AS (
   SELECT *,
     list_transform(raw_features, lambda x: CASE WHEN x = '?' THEN 0.0
-        WHEN regexp_full_match(x, '{C.DECIMAL_PATTERN[1:-1]}') THEN greatest(CAST(x AS DOUBLE), 0.0) END) AS features,
+        WHEN regexp_full_match(x, '{C.DECIMAL_PATTERN}') THEN greatest(CAST(x AS DOUBLE), 0.0) END) AS features,
     CASE WHEN count_raw = 'X' THEN 1 WHEN regexp_full_match(count_raw, '{C.POSITIVE_COUNT[1:-1]}') THEN 1
          WHEN regexp_full_match(count_raw, '{C.INTEGER_COUNT[1:-1]}') THEN 0 END AS label
   FROM rows
@@ -149,9 +149,19 @@ def score_lines(model, lines: DataFrame, source: str = "bird_checklists_unlabele
     )
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """One CSV with the header line, then id,prediction lines sorted by id."""
-    write_csv_single(predictions.select(*PREDICTION_HEADER), path, PREDICTION_HEADER)
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = True) -> None:
+    """CSV with the header line, then id,prediction lines sorted by id.
+
+    By default one file, written by one task; otherwise several, each with the header.
+    """
+    write = write_csv_single if single_file else write_csv_parts
+    write(predictions.select(*PREDICTION_HEADER), path, PREDICTION_HEADER)
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The prediction lines of all files under ``path``."""
+    schema = f"{PREDICTION_HEADER[0]} string, {PREDICTION_HEADER[1]} int"
+    return spark.read.schema(schema).option("header", True).option("quote", "").csv(path)
 
 
 def classify_presence_job(
@@ -288,6 +298,21 @@ def predict_presence(spark: SparkSession, folder: str, output: str | None = None
     return predictions
 
 
+def score_checklists_to_many_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Score the unlabeled lines with a saved forest, write several CSV files and read them back."""
+    _, unlabeled = _tables(spark, folder)
+    out = output or scratch_folder(spark, "presence-parts")
+    _, path = _trained(spark, folder, out)
+    write_predictions(cut_lineage(score_lines(FR.load_model(path), unlabeled)), out, single_file=False)
+    return read_predictions(spark, out)
+
+
+def tune_presence_forest(spark: SparkSession, folder: str, **forest_params) -> DataFrame:
+    """Held-out accuracy of each forest setting over all labeled checklists, and which one to train with."""
+    labeled, _ = _tables(spark, folder)
+    return FR.compare_settings(PresenceModel(labeled).examples, **forest_params)
+
+
 def classify_presence(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole classifier job over the two checklist tables."""
     out = output or scratch_folder(spark, "presence")

@@ -41,10 +41,14 @@ def adjacency_with_ids(g: DumpGraph) -> DataFrame:
 PART_COLUMNS = 4096
 
 
-def row_parts(cells: DataFrame) -> DataFrame:
-    """(i, part, cells): the matrix by target row, a row's cells in bounded parts."""
+def row_parts(cells: DataFrame, ids: DataFrame) -> DataFrame:
+    """(i, part, cells): the matrix by target row, a row's cells in bounded parts; an empty row is one empty part."""
     part = F.floor(F.col("j") / PART_COLUMNS).alias("part")
-    return cells.groupBy("i", part).agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("cells"))
+    parts = cells.groupBy("i", part).agg(F.sort_array(F.collect_list(F.struct("j", "w"))).alias("cells"))
+    no_cells = F.array().cast("array<struct<j:bigint,w:double>>")
+    return ids.select(F.col("id").alias("i")).join(parts, "i", "left").select(
+        "i", F.coalesce("part", F.lit(0)).cast("long").alias("part"), F.coalesce("cells", no_cells).alias("cells")
+    )
 
 
 ALL_TABLES = ("adjacency", "ids", "cells", "rows", "initial_ranks")
@@ -70,7 +74,7 @@ def save_graph(g: DumpGraph, store: str, tables: tuple[str, ...] = ALL_TABLES) -
     if "cells" in tables:
         g.cells.write.parquet(f"{store}/cells")
     if "rows" in tables:
-        row_parts(g.cells).write.parquet(f"{store}/rows")
+        row_parts(g.cells, g.ids).write.parquet(f"{store}/rows")
     if "initial_ranks" in tables:
         PR.initial_ranks(g.table, g.n).write.parquet(f"{store}/initial_ranks")
     append_marker(spark, store, "nodes", str(g.n))
@@ -260,21 +264,51 @@ def merge_dump_into_store(
     (a new folder plus a ``compacted`` marker), which keeps reads short.
     Returns the current adjacency.
     """
-    layers = _merge_layers(spark, store)
-    merged = _union(spark, layers, "files", "dump_file string")
-    fresh = cut_lineage(lines.join(merged, "dump_file", "left_anti"))
-    if not fresh.isEmpty():
-        accepted = L.accepted_links(L.classify_lines(fresh))
-        edges = L.link_edges(accepted)
+    merged = _union(spark, _merge_layers(spark, store), "files", "dump_file string")
+    merge_lines_into_store(spark, lines.join(merged, "dump_file", "left_anti"), store, compact_every)
+    return stored_merge(spark, store)
+
+
+def merge_lines_into_store(
+    spark: SparkSession, lines: DataFrame, store: str, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Add the links and nodes of dump lines to a stored link graph, whatever file they come from.
+
+    The lines are parsed once.  Lines that are merged again add nothing,
+    since the graph is the union of what its layers hold.
+    """
+    classified = cut_lineage(L.classify_lines(lines))
+    if not classified.isEmpty():
+        accepted = L.accepted_links(classified)
+        edges = cut_lineage(L.link_edges(accepted))
         name = f"delta-{uuid.uuid4().hex[:12]}"
         edges.write.parquet(f"{store}/{name}/edges")
         G.graph_nodes(accepted, edges).write.parquet(f"{store}/{name}/nodes")
-        fresh.select("dump_file").distinct().write.parquet(f"{store}/{name}/files")
+        classified.select("dump_file").distinct().write.parquet(f"{store}/{name}/files")
         append_marker(spark, store, "delta", name)
-        layers = _merge_layers(spark, store)
+    layers = _merge_layers(spark, store)
     if len(layers) > compact_every:
         _compact(spark, store, layers)
-    return stored_merge(spark, store)
+
+
+class MergedGraph(DumpGraph):
+    """The graph of everything merged into a store so far; it ranks like a dump, without a parse.
+
+    It reads the layers published when it is made, so later merges do not change it.
+    """
+
+    def __init__(self, spark: SparkSession, store: str, *, links_per_key: int = PR.LINKS_PER_KEY):
+        self.spark = spark
+        self.layers = _merge_layers(spark, store)
+        self.links_per_key = links_per_key
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return cut_lineage(_union(self.spark, self.layers, "edges", "src string, dst string").distinct())
+
+    @cached_property
+    def nodes(self) -> DataFrame:
+        return _union(self.spark, self.layers, "nodes", "node string").distinct()
 
 
 def _compact(spark: SparkSession, store: str, layers: list[str]) -> None:

@@ -18,13 +18,14 @@ stored graph, by any method, and reads no dump.
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grackle.operators import pagerank as PR
 from grackle.operators import ranking as R
-from grackle.plans.graph_store import StoredGraph, save_graph
+from grackle.plans.graph_store import MergedGraph, StoredGraph, merge_lines_into_store, save_graph
 from grackle.plans.linkgraph import DumpGraph
 from grackle.sources.pages import read_dump
 from grackle.session import cut_lineage
@@ -41,19 +42,33 @@ STORED_TABLES = {
 }
 
 
-def rank_graph(g: DumpGraph, method: str, k: int = 100) -> DataFrame:
-    """The top of the ranking of ``g`` by ``method`` (not written)."""
+def all_ranks(g: DumpGraph, method: str) -> DataFrame:
+    """Every node's rank by ``method``; the matrix forms give node ids."""
     if method == "adjacency":
-        return R.top_k(g.pagerank().ranks, k).select("node", "rank")
+        return g.pagerank().ranks
     if method == "lagged":
-        return R.top_k_with_ties(g.pagerank_lagged().ranks, k)
+        return g.pagerank_lagged().ranks
     if method == "rows":
-        return R.named_ties(g.pagerank_rows().ranks, g.ids, k)
+        return g.pagerank_rows().ranks
     if method == "cells":
-        return R.named_ties(g.pagerank_cells().ranks, g.ids, k)
+        return g.pagerank_cells().ranks
     raise ValueError(f"unknown method {method!r}; use one of {METHODS}")
 
 
+def top_rows(g: DumpGraph, ranks: DataFrame, method: str, k: int = 100) -> DataFrame:
+    """The rows of ``method``'s ranking file, from every node's rank."""
+    if method == "adjacency":
+        return R.top_k(ranks, k).select("node", "rank")
+    if method == "lagged":
+        return R.top_k_with_ties(ranks, k)
+    return R.named_ties(ranks, g.ids, k)
+
+
+def rank_graph(g: DumpGraph, method: str, k: int = 100) -> DataFrame:
+    """The top of the ranking of ``g`` by ``method`` (not written)."""
+    return top_rows(g, all_ranks(g, method), method, k)
+
+
 def rank_edge_table(edges: DataFrame, k: int = 100, iterations: int = PR.ITERATIONS) -> DataFrame:
     """Top k of a plain (src, dst) edge table by PageRank: (node, rank).
 
@@ -97,13 +112,66 @@ def rank_stored(spark: SparkSession, store: str, output_path: str, method: str =
     return write_top(StoredGraph(spark, store), output_path, method, k)
 
 
-def write_top(g: DumpGraph, output_path: str, method: str, k: int) -> DataFrame:
-    """Rank ``g`` and write the top rows in the method's line format."""
-    top = rank_graph(g, method, k)
+def write_top(g: DumpGraph, output_path: str, method: str, k: int, ranks: DataFrame | None = None) -> DataFrame:
+    """Write the top rows in the method's line format; ``g`` is ranked unless its ranks are given."""
+    top = top_rows(g, all_ranks(g, method) if ranks is None else ranks, method, k)
     write_ranking(top, output_path, "paren" if method == "adjacency" else "colon")
     return top
 
 
+def rank_stored_all(spark: SparkSession, store: str, output_path: str, k: int = 100) -> DataFrame:
+    """(method, node, rank) of every stored node by each method.
+
+    Each method's ranking file goes to a folder of its name under ``output_path``.
+    """
+    g, found = StoredGraph(spark, store), []
+    for method in METHODS:
+        ranks = all_ranks(g, method)
+        write_top(g, f"{output_path.rstrip('/')}/{method}", method, k, ranks)
+        if method in ("rows", "cells"):
+            ranks = ranks.withColumnRenamed("node", "id").join(g.ids, "id")
+        found.append(ranks.select(F.lit(method).alias("method"), "node", "rank"))
+    return reduce(DataFrame.union, found)
+
+
+def rank_text_dump(spark: SparkSession, input_path: str, output_path: str, k: int = 100) -> DataFrame:
+    """(node, rank, dump_file, line_no) of the k best pages of raw dump files; writes their ranking file.
+
+    A page's place is its first accepted line, by file name and line number.
+    Pages that are only linked to have none.
+    """
+    g = DumpGraph(read_dump(spark, input_path))
+    top = cut_lineage(write_top(g, output_path, "adjacency", k))
+    accepted = g.classified.where("reason is null").join(F.broadcast(top.select(F.col("node").alias("name"))), "name")
+    places = accepted.groupBy(F.col("name").alias("node")).agg(F.min(F.struct("dump_file", "line_id")).alias("place"))
+    return top.join(places, "node", "left").select(
+        "node", "rank", F.col("place.dump_file").alias("dump_file"), F.col("place.line_id").alias("line_no")
+    )
+
+
+def refresh_ranking(spark: SparkSession, lines: DataFrame, store: str, output_path: str, k: int = 100) -> DataFrame:
+    """Merge new dump lines into a stored graph, rank it again and report how the top k changed.
+
+    Returns (node, old_position, new_position, old_rank, new_rank) for every
+    node of either top k, and writes the new ranking file.
+    """
+    before = MergedGraph(spark, store)
+    merge_lines_into_store(spark, lines, store)
+    after = MergedGraph(spark, store)
+    tops, ranks = [], []
+    for graph, name in ((before, "old"), (after, "new")):
+        every = all_ranks(graph, "adjacency").select("node", F.col("rank"))
+        top = cut_lineage(R.top_k(every, k))
+        if graph is after:
+            write_ranking(top.select("node", "rank"), output_path, "paren")
+        tops.append(top.select("node", F.col("position").alias(f"{name}_position")))
+        ranks.append(every.withColumnRenamed("rank", f"{name}_rank"))
+    either = tops[0].join(tops[1], "node", "full")
+    return either.join(ranks[0], "node", "left").join(ranks[1], "node", "left").select(
+        "node", "old_position", "new_position", "old_rank", "new_rank"
+    )
+
+
 def main(argv: list[str]) -> None:
     """``spark-submit --py-files grackle.zip grackle/plans/rank_jobs.py [--stored] <input> <output> [method]``.
 

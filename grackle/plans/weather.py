@@ -55,9 +55,8 @@ SELECT station, ymd, element, value, m_flag, q_flag, s_flag, obs_time, loaded_at
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY station, ymd, element
-    ORDER BY loaded_at DESC, value IS NOT NULL DESC, value DESC,
-             coalesce(m_flag, '') DESC, coalesce(q_flag, '') DESC,
-             coalesce(s_flag, '') DESC, coalesce(obs_time, '') DESC) AS pick
+    ORDER BY loaded_at DESC, value DESC NULLS LAST, m_flag DESC NULLS LAST, q_flag DESC NULLS LAST,
+             s_flag DESC NULLS LAST, obs_time DESC NULLS LAST) AS pick
   FROM station_readings)
 WHERE pick = 1
 """
@@ -217,6 +216,32 @@ def upsert_latest_readings(spark: SparkSession, folder: str, store: str | None =
     return upsert_readings(spark, _readings(spark, folder), path)
 
 
+def station_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How much warmer or colder each station's months were than usual, late corrections applied."""
+    return W.monthly_anomalies(W.latest_readings(_readings(spark, folder)))
+
+
+STATION_MONTHLY_ANOMALIES_SQL = """
+WITH latest AS (
+  SELECT * FROM station_readings
+  QUALIFY row_number() OVER (PARTITION BY station, ymd, element
+    ORDER BY loaded_at DESC, value DESC NULLS LAST, m_flag DESC NULLS LAST, q_flag DESC NULLS LAST,
+      s_flag DESC NULLS LAST, obs_time DESC NULLS LAST) = 1
+), days AS (
+  SELECT station, element, value,
+    CASE WHEN regexp_full_match(ymd, '[0-9]{8}') THEN CAST(try_strptime(ymd, '%Y%m%d') AS DATE) END AS day
+  FROM latest
+  WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL AND trim(coalesce(q_flag, '')) = ''
+), months AS (
+  SELECT station, element, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month,
+    count(*) AS readings, avg(value) AS mean_value
+  FROM days WHERE day IS NOT NULL GROUP BY ALL
+)
+SELECT *, avg(mean_value) OVER w AS normal, mean_value - avg(mean_value) OVER w AS anomaly
+FROM months WINDOW w AS (PARTITION BY station, element, month)
+"""
+
+
 def main(argv: list[str]) -> None:
     """``spark-submit --py-files grackle.zip grackle/plans/weather.py <tmax|temps|yearly> <input> <output>``."""
     if len(argv) != 3:

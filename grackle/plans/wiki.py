@@ -14,9 +14,11 @@ from grackle.operators import graph as G
 from grackle.operators import links as L
 from grackle.operators import pagerank as PR
 from grackle.operators import ranking as R
+from grackle.operators import related as RP
 from grackle.plans import rank_jobs
 from grackle.plans.graph_store import load_graph, save_graph
 from grackle.plans.linkgraph import DumpGraph
+from grackle.plans.search_index import build_index
 from grackle.session import scratch_folder, table_path
 from grackle.sources import pages as P
 
@@ -124,6 +126,17 @@ def top_inlinked_pages(spark: SparkSession, folder: str) -> DataFrame:
     return G.top_inlinked(_graph(spark, folder).edges, 100)
 
 
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pages most strongly linked together with each page."""
+    g = _graph(spark, folder)
+    return RP.related_pages(g.edges, g.ids)
+
+
+def build_search_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each word of every page's body with its count and the page's rank, stored for lookups."""
+    return build_index(spark, _lines(spark, folder), output or scratch_folder(spark, "search-index"))
+
+
 def out_degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many nodes have each out-degree."""
     return G.out_degree_histogram(_graph(spark, folder).table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,14 +26,28 @@ def read_wiki_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_dump_text(spark: SparkSession, path: str) -> DataFrame:
     """Read raw dump files (plain or bz2; bz2 splits) as dump lines.
 
-    The line id is assigned per split and is stable for a fixed file layout;
-    the crawl time is unknown for raw files and left null.
+    ``line_id`` is the line's number in its file, from 1; LF, CR LF and CR end
+    a line.  A first pass counts the lines of each split, so the numbers do
+    not depend on how files are split.  ``dump_file`` is the file's name.  The
+    crawl time is unknown for raw files and left null.
     """
-    raw = spark.read.schema("value string").text(path)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.input_file_name().alias("dump_file"),
+    raw = spark.read.schema("value string").text(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.col("_metadata.file_name").alias("dump_file"),
         F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("path", "start").agg(F.min("seq").alias("first_seq"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "start", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first_seq") + 1).alias("offset")
+    )
+    # One row for each split, a list that the driver holds to plan the scan.
+    return raw.join(F.broadcast(offsets), ["path", "start"]).select(
+        (F.col("seq") + F.col("offset")).alias("line_id"),
+        "dump_file",
+        "line",
         F.lit(None).cast("timestamp").alias("crawled_at"),
     )
 

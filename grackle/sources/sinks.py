@@ -79,6 +79,27 @@ def write_lines(df: DataFrame, path: str, columns: list[str], sep: str, order: l
     )
 
 
+def write_csv_parts(df: DataFrame, path: str, order: list[str], files: int = 8) -> None:
+    """Write CSV files, each with the column names as header, whose ranges of ``order`` follow each other.
+
+    A last key of its own for each row lets equal rows fall into different
+    files, so two rows are enough for two files.  Values are not quoted and
+    spaces around them are kept.
+    """
+    numbered = df.withColumn("row_key", F.monotonically_increasing_id())
+    (
+        numbered.repartitionByRange(max(files, 2), *order, "row_key")
+        .sortWithinPartitions(*order)
+        .drop("row_key")
+        .write
+        .option("header", True)
+        .option("quote", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+
+
 def write_csv_single(df: DataFrame, path: str, order: list[str]) -> None:
     """Write one CSV file with the column names as header, sorted by ``order``.
 

@@ -119,3 +119,42 @@ def test_raw_line_numbers_do_not_depend_on_file_splits(spark, workdir):
         seen.append({r["line"]: r["line_no"] for r in rows})
     spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert seen[0] == seen[1] and len(set(seen[0].values())) == len(lines)
+
+
+def test_predictions_in_many_files_equal_the_single_file(spark, workdir):
+    """Ids with blanks, quotes and copies; every file has its header."""
+    import glob
+
+    rows = [(" S1", 1), ('S"2', 0), ("S3 ", 1), ("S3 ", 1), ("É4", 0)] * 3
+    df = spark.createDataFrame(rows, "SAMPLING_EVENT_ID string, SAW_AGELAIUS_PHOENICEUS int")
+    for part, name in ((df, "all"), (spark.createDataFrame([("S", 1), ("S", 1)], df.schema), "two")):
+        B.write_predictions(part, f"{workdir}/{name}", single_file=False)
+        assert spark_rows(B.read_predictions(spark, f"{workdir}/{name}")) == spark_rows(part)
+        files = [open(f, encoding="utf-8").read() for f in glob.glob(f"{workdir}/{name}/part-*")]
+        assert len(files) >= 2 and all(f.startswith("SAMPLING_EVENT_ID,SAW_AGELAIUS_PHOENICEUS\n") for f in files if f)
+
+
+def test_cross_validation_predicts_every_row_once(spark):
+    """Labels that follow one feature; copies of a checklist share a fold."""
+    lines = [_line(f"S{i % 70}", str(i % 70 % 2), {957: str(i % 70 % 2 * 5)}) for i in range(90)]
+    examples = B.PresenceModel(_table(spark, lines)).examples
+    folds = examples.select("sampling_event_id", FR.fold().alias("fold")).distinct()
+    assert folds.count() == 70 and folds.select("fold").distinct().count() == FR.FOLDS
+    found = [tuple(r) for r in FR.compare_settings(examples, numTrees=3, maxDepth=2).collect()]
+    assert [r[:3] for r in found] == [(s, i, 90) for s in ("all", "sqrt") for i in ("gini", "entropy")]
+    assert found[0][3:] == (90, 1.0, True) and sum(r[5] for r in found) == 1
+    none = FR.compare_settings(examples.where("false")).collect()
+    assert [tuple(r)[2:] for r in none] == [(0, 0, None, True)] + [(0, 0, None, False)] * 3
+
+
+def test_numbers_match_whole_strings(spark):
+    """A carriage return behind the last field makes the line invalid."""
+    rows = C.split_fields(_table(spark, [_line("S1", "1", {1101: "3\r"}), _line("S2", "1", {1101: "3"})]), "bird_checklists")
+    assert [r["sampling_event_id"] for r in C.clean_features(rows).collect()] == ["S2"]
+
+
+def test_categorical_slots_have_ten_levels(spark):
+    examples = B.PresenceModel(_table(spark, [_line("S1", "1")])).examples
+    attributes = examples.schema["features"].metadata["ml_attr"]["attrs"]
+    nominal = {a["idx"]: a["num_vals"] for a in attributes["nominal"]}
+    assert nominal == {i: 10 for i in [6, 7, 8, *range(59, 71)]}

@@ -74,3 +74,22 @@ def test_stream_scoring_equals_batch(spark, workdir):
     assert [(r["sampling_event_id"], r["reason"]) for r in SC.quarantined_rows(spark, quarantine).collect()] == [
         ("BAD", "short_row")
     ]
+
+
+def test_stream_latest_readings_is_safe_under_replay(spark, workdir):
+    """A merge that stops before it is published, and one that is applied twice, leave the table as one run gives it."""
+    import datetime as dt
+
+    from grackle.plans.weather import current_readings, upsert_readings
+    from grackle.sources.readings import TABLE_SCHEMA
+
+    rows = [("S%d" % (i % 5), "19120101", "TMAX", i, None, None, None, None, "f", dt.datetime(2020, 1, 1 + i * 7 % 20)) for i in range(20)]
+    df = spark.createDataFrame(rows, TABLE_SCHEMA)
+    source, store, ckpt = f"{workdir}/src", f"{workdir}/store", f"{workdir}/ckpt"
+    df.where("value < 12").repartition(3).write.mode("append").parquet(source)
+    SR.stream_latest_readings(spark, source, store, ckpt)
+    W.latest_readings(df.where("value >= 12")).write.parquet(f"{store}/delta-unpublished")
+    upsert_readings(spark, df.where("value < 12"), store)
+    df.where("value >= 12").write.mode("append").parquet(source)
+    SR.stream_latest_readings(spark, source, store, ckpt)
+    assert spark_rows(current_readings(spark, store)) == spark_rows(W.latest_readings(df))

@@ -89,6 +89,7 @@ def test_reports_match_sql(spark, data_dir):
         (PWt.reading_conflicts, PWt.READING_CONFLICTS_SQL),
         (PWt.upsert_latest_readings, PWt.UPSERT_LATEST_READINGS_SQL),
         (PWt.readings_quarantine, PWt.READINGS_QUARANTINE_SQL),
+        (PWt.station_monthly_anomalies, PWt.STATION_MONTHLY_ANOMALIES_SQL),
     ]
     for query, sql in checks:
         assert spark_rows(query(spark, folder)) == sql_rows(con, sql), query.__name__
@@ -102,3 +103,23 @@ def test_csv_job_reads_headerless_files(spark, workdir):
     assert [tuple(r) for r in out.collect()] == [("ST1", -50.0, 150.0)]
     text = spark.read.text(f"{workdir}/out").collect()
     assert [r["value"] for r in text] == ["ST1,-50.0,150.0"]
+
+
+def test_monthly_anomalies(spark):
+    """Late corrections apply, flagged and undated readings do not count, and a lone year is usual."""
+    rows = [
+        ("A", "19120101", "TMAX", 10, 0), ("A", "19120102", "TMAX", 30, 0), ("A", "19130105", "TMAX", 40, 0),
+        ("A", "19130105", "TMAX", 50, 1), ("A", "19130205", "TMAX", 7, 0), ("A", "19120230", "TMAX", 99, 0),
+        ("A", "1912013", "TMAX", 99, 0), ("A", "19140101", "TMAX", 8, 0), ("A", "19140101", "TMAX", None, 1), ("A", "19120101", "TAVG", 1, 0),
+    ]
+    found = W.monthly_anomalies(W.latest_readings(_readings(spark, rows + rows))).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("A", "TMAX", 1912, 1, 2, 20.0, 35.0, -15.0), ("A", "TMAX", 1913, 1, 1, 50.0, 35.0, 15.0), ("A", "TMAX", 1913, 2, 1, 7.0, 7.0, 0.0),
+    ]
+
+
+def test_null_flag_is_below_an_empty_one(spark):
+    rows = [("A", "19120101", "TMAX", 5, flag, None, None, None, "f", T0) for flag in (None, "")]
+    for order in (rows, rows[::-1]):
+        df = spark.createDataFrame(order, TABLE_SCHEMA).coalesce(1)
+        assert [r["m_flag"] for r in W.latest_readings(df).collect()] == [""]
