@@ -183,7 +183,7 @@ def test_search_reaches_recall(spark):
 @pytest.mark.parametrize("holders", [0, 1, 5])
 def test_edited_passage_of_common_runs_is_found(spark, holders):
     """Made-up pairs of 80 words with one in twelve replaced, while each shared run stands in other documents too."""
-    rows, pairs = [], 60
+    rows, pairs = [], 240
     for n in range(pairs):
         words = prose(80).split()
         edited = [f"new{n}x{i}" if i % 12 == 11 else w for i, w in enumerate(words)]
@@ -192,7 +192,7 @@ def test_edited_passage_of_common_runs_is_found(spark, holders):
             run = words[start : start + 11]
             rows += [(1000 + len(rows) * 7, " ".join([prose(40), *run, prose(40)])) for _ in range(holders)]
     found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert len({r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2 < pairs}) >= 59
+    assert len({r["doc_id"] // 2 for r in found if r["doc_id"] // 2 == r["source_id"] // 2 < pairs}) >= pairs * 59 / 60
 
 
 def test_rules_without_usable_labels(spark, docs):
