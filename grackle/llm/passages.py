@@ -170,15 +170,22 @@ def seed_links(known: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(link, "key long, place int, source long, source_place int")
 
 
-def thinned(places: np.ndarray, others: np.ndarray) -> list[tuple[int, int]]:
-    """The links without those that lie inside links next to them on the same diagonal."""
-    order = np.lexsort((places, others - places))
-    places, others = places[order], others[order]
-    new = np.concatenate([[True], (np.diff(others - places) != 0) | (np.diff(places) > 1)])
+def thinned(places: pa.ListArray, others: pa.ListArray) -> Iterator[list[tuple[int, int]]]:
+    """For each row, the links without those that lie inside links next to them on the same diagonal."""
+    sizes = np.diff(places.offsets.to_numpy())
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    places, others = places.flatten().to_numpy(), others.flatten().to_numpy()
+    order = np.lexsort((places, others - places, rows))
+    places, others, rows = places[order], others[order], rows[order]
+    new = np.ones(len(places) + 1, bool)
+    new[1:-1] = (np.diff(rows) != 0) | (np.diff(others - places) != 0) | (np.diff(places) > 1)
     first = np.flatnonzero(new)
-    kept = (np.arange(len(places)) - np.repeat(first, np.diff(np.append(first, len(places))))) % SEED_WORDS == 0
-    kept |= np.append(new[1:], True)
-    return list(zip(places[kept].tolist(), others[kept].tolist()))
+    kept = (np.arange(len(places)) - np.repeat(first[:-1], np.diff(first))) % SEED_WORDS == 0
+    kept |= new[1:]
+    links = list(zip(places[kept].tolist(), others[kept].tolist()))
+    ends = np.cumsum(np.bincount(rows[kept], minlength=len(sizes))).tolist()
+    for start, end in zip([0, *ends], ends):
+        yield links[start:end]
 
 
 def chains(links: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -244,8 +251,9 @@ def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     For each number of edits the furthest place on each diagonal is kept, as
     long as its balance is not too far below the best one so far.
     """
-    if set(a[: MOST_EDITS + 1]).isdisjoint(b[: MOST_EDITS + 1]):
-        return 0, 0, 0
+    run = next((n for n, (own, other) in enumerate(zip(a, b)) if own != other), min(len(a), len(b)))
+    if set(a[run : run + MOST_EDITS + 1]).isdisjoint(b[run : run + MOST_EDITS + 1]):
+        return run, run, run
     best, end = 0, (0, 0, 0)
     size, other_size = len(a), len(b)
     a, b = [*a, -1], [*b, -2]  # marks that equal no word end every run of equal words
@@ -274,51 +282,48 @@ def extend(a: list[int], b: list[int], edit_cost: int) -> tuple[int, int, int]:
     return end
 
 
-def common(a: np.ndarray, b: np.ndarray) -> int:
+def common(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence; bit i of ``open_`` says that word i of a adds none yet."""
-    if len(a) == len(b) and (a == b).all():
+    if a == b:
         return len(a)
     places: dict[int, int] = {}
-    for i, word in enumerate(a.tolist()):
+    for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     every = open_ = (1 << len(a)) - 1
-    for word in b.tolist():
+    for word in b:
         hit = open_ & places.get(word, 0)
         open_ = (open_ + hit | open_ - hit) & every
     return len(a) - open_.bit_count()
 
 
-def align(
-    a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], edit_cost: int = EDIT_COSTS[0]
-) -> tuple[int, int, int, int, float]:
-    """First and last word of the passage in a and in b, and the share of equal words."""
-    (x, y), (p, q) = chain[0], chain[-1]
-    p, q = p + SEED_WORDS, q + SEED_WORDS
-    before_a, before_b = a[max(x - MARGIN, 0) : x][::-1], b[max(y - MARGIN, 0) : y][::-1]
-    left, other_left, before = extend(before_a.tolist(), before_b.tolist(), edit_cost)
-    right, other_right, after = extend(a[p : p + MARGIN].tolist(), b[q : q + MARGIN].tolist(), edit_cost)
-    equal = before + SEED_WORDS + after
-    for (i, j), (k, m) in zip(chain, chain[1:]):
-        equal += common(a[i:k], b[j:m])
-    size = max(p + right - x + left, q + other_right - y + other_left)
-    return x - left, p + right, y - other_left, q + other_right, equal / size
-
-
 def similar_parts(
-    a: np.ndarray, b: np.ndarray, chain: list[tuple[int, int]], least_words: int, similarity: float
+    a: list[int], b: list[int], chain: list[tuple[int, int]], least_words: int, similarity: float
 ) -> Iterator[tuple[int, int, int, int, float]]:
-    """Alignments that are long and similar enough; a chain that is not similar enough is cut at its widest gap."""
+    """First and last word of each long passage in a and in b, and the share of equal words.
+
+    A chain that is not similar enough is cut at its widest gap.
+    """
     waiting = [chain]
     while waiting:
         chain = waiting.pop()
-        widest = align(a, b, chain, EDIT_COSTS[1])
-        if widest[1] - widest[0] < least_words:
+        (x, y), (p, q) = chain[0], chain[-1]
+        p, q = p + SEED_WORDS, q + SEED_WORDS
+        sides = (
+            (a[max(x - MARGIN, 0) : x][::-1], b[max(y - MARGIN, 0) : y][::-1]),
+            (a[p : p + MARGIN], b[q : q + MARGIN]),
+        )
+        widest = [extend(*side, EDIT_COSTS[1]) for side in sides]
+        if p - x + widest[0][0] + widest[1][0] < least_words:
             continue
-        found = align(a, b, chain, EDIT_COSTS[0])
-        if found[1] - found[0] < least_words:
-            found = widest
-        if found[4] >= similarity:
-            yield found
+        # An end without edits is the same at any cost.
+        ends = [w if w[0] == w[1] == w[2] else extend(*side, EDIT_COSTS[0]) for w, side in zip(widest, sides)]
+        if p - x + ends[0][0] + ends[1][0] < least_words:
+            ends = widest
+        (left, other_left, before), (right, other_right, after) = ends
+        equal = before + SEED_WORDS + after + sum(common(a[i:k], b[j:m]) for (i, j), (k, m) in zip(chain, chain[1:]))
+        share = equal / max(p + right - x + left, q + other_right - y + other_left)
+        if share >= similarity:
+            yield x - left, p + right, y - other_left, q + other_right, share
         elif len(chain) > 1:
             gaps = [k - i + m - j for (i, j), (k, m) in zip(chain, chain[1:])]
             at = gaps.index(max(gaps)) + 1
@@ -342,9 +347,9 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, similarit
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for key, source, places, others in zip(*batch.columns):
-                found = chains(thinned(places.values.to_numpy(), others.values.to_numpy()))
-                rows += [(key.as_py(), source.as_py(), *near) for near in neighbours(sorted(found))]
+            keys, sources = (c.to_pylist() for c in batch.columns[:2])
+            for key, source, links in zip(keys, sources, thinned(*batch.columns[2:])):
+                rows += [(key, source, *near) for near in neighbours(sorted(chains(links)))]
             ints = pa.list_(pa.list_(pa.int32()))
             kinds = [pa.int64(), pa.int64(), *[pa.int32()] * 4, ints, ints]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, kinds)], columns)
@@ -375,7 +380,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, similarit
                     b = other[2 * (other_start - other_first) : 2 * (chain[-1][1] + SEED_WORDS + MARGIN - other_first)]
                     moved = tuple((p - first, q - other_start) for p, q in chain)
                     if (a, b, moved) not in known:
-                        words = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
+                        words = np.frombuffer(a, "<u2").tolist(), np.frombuffer(b, "<u2").tolist()
                         known[a, b, moved] = list(similar_parts(*words, list(moved), least_words, similarity))
                     for i, j, k, m, equal in known[a, b, moved]:
                         rows.append((key, doc, i + first, j + first, source, k + other_start, m + other_start, equal))

@@ -59,7 +59,7 @@ def test_common_subsequence_equals_brute_force():
         for i, x in enumerate(a):
             for j, y in enumerate(b):
                 table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-        assert passages.common(a, b) == table[-1, -1]
+        assert passages.common(a.tolist(), b.tolist()) == table[-1, -1]
 
 
 def test_edited_passages_are_found(spark):
@@ -92,7 +92,8 @@ def test_passage_goes_on_past_added_and_missing_words():
     a = np.arange(1, 61)
     for b in (np.insert(a, 20, 99), np.delete(a, 20), np.insert(np.delete(a, 45), 12, 99)):
         at = int(np.flatnonzero(b == 30)[0])
-        first, end, other_first, other_end, similarity = passages.align(a, b, [(29, at)])
+        found = passages.similar_parts(a.tolist(), b.tolist(), [(29, at)], 50, 0.8)
+        ((first, end, other_first, other_end, similarity),) = found
         assert (first, end, other_first, other_end) == (0, 60, 0, len(b)) and similarity > 0.95
 
 
