@@ -224,3 +224,40 @@ def feature_summary(valid_labeled: DataFrame, names: DataFrame) -> DataFrame:
         "min",
         "max",
     )
+
+
+MONTH_POSITION = 5
+PROVINCE_POSITION = 9
+
+#: First species column and their number.
+SPECIES_POSITION = 19
+N_SPECIES = 936
+
+MONTH_NUMBER = "\\A\\+?0*([1-9]|1[0-2])\\z"
+
+
+def species_calendar(lines: DataFrame) -> DataFrame:
+    """Share of the checklists of each province and month that report a species.
+
+    ``lines`` has file_name, line_no and line; line 0 of a file names its
+    species.  Lines that are short, have no month from 1 to 12 or no province,
+    or whose file has no header do not count.  Lines with the same id, province
+    and month are one checklist.  Returns (province, month, species, reports,
+    checklists, frequency).
+    """
+    fields = F.split("line", ",", -1)
+    names = lines.where("line_no = 0").groupBy("file_name").agg(F.min("line").alias("line")).select(
+        "file_name", F.slice(fields, SPECIES_POSITION + 1, N_SPECIES).alias("names")
+    )
+    rows = lines.where("line_no <> 0").select("file_name", fields.alias("f")).where(F.size("f") >= N_FIELDS).select(
+        "file_name", F.col("f")[ID_POSITION].alias("id"), F.col("f")[PROVINCE_POSITION].alias("province"),
+        F.col("f")[MONTH_POSITION].alias("month"), F.slice("f", SPECIES_POSITION + 1, N_SPECIES).alias("counts"),
+    )
+    usable = rows.where(F.col("month").rlike(MONTH_NUMBER) & ~F.col("province").isin("", "?")).withColumn(
+        "month", F.col("month").cast("int")
+    ).join(names, "file_name")
+    reported = F.filter(F.arrays_zip("names", "counts"), lambda s: (s["counts"] == "X") | s["counts"].rlike(POSITIVE_COUNT))
+    seen = usable.select("id", "province", "month", F.explode(reported["names"]).alias("species")).where("species is not null")
+    reports = seen.distinct().groupBy("province", "month", "species").agg(F.count("*").alias("reports"))
+    totals = usable.select("id", "province", "month").distinct().groupBy("province", "month").agg(F.count("*").alias("checklists"))
+    return reports.join(totals, ["province", "month"]).withColumn("frequency", F.col("reports") / F.col("checklists"))

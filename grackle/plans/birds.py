@@ -324,6 +324,30 @@ def classify_presence(spark: SparkSession, folder: str, output: str | None = Non
     )
 
 
+def species_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """When and where each species is about, as the share of checklists that report it."""
+    return C.species_calendar(read_checklist_lines(spark, table_path(folder, "bird_checklists")))
+
+
+SPECIES_CALENDAR_SQL = r"""
+WITH headers AS (
+  SELECT file_name, string_split(min(line), ',')[20:955] AS names FROM bird_checklists WHERE line_no = 0 GROUP BY file_name
+), usable AS (
+  SELECT f[1] AS id, f[10] AS province, CAST(f[6] AS INT) AS month, names, f[20:955] AS counts
+  FROM (SELECT file_name, string_split(line, ',') AS f FROM bird_checklists WHERE line_no <> 0) JOIN headers USING (file_name)
+  WHERE len(f) >= 1102 AND regexp_full_match(f[6], '\+?0*([1-9]|1[0-2])') AND f[10] NOT IN ('', '?')
+), seen AS (
+  SELECT DISTINCT id, province, month, species
+  FROM (SELECT id, province, month, unnest(names) AS species, unnest(counts) AS number FROM usable)
+  WHERE number = 'X' OR regexp_full_match(number, '\+?0*[1-9][0-9]*')
+), totals AS (
+  SELECT province, month, count(DISTINCT id) AS checklists FROM usable GROUP BY province, month
+)
+SELECT province, month, species, count(*) AS reports, checklists, count(*) / checklists AS frequency
+FROM seen JOIN totals USING (province, month) GROUP BY province, month, species, checklists
+"""
+
+
 def main(argv: list[str]) -> None:
     """``spark-submit --py-files grackle.zip grackle/plans/birds.py <labeled> <output> <unlabeled>``."""
     if len(argv) != 3:

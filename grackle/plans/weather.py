@@ -221,7 +221,17 @@ def station_monthly_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return W.monthly_anomalies(W.latest_readings(_readings(spark, folder)))
 
 
-STATION_MONTHLY_ANOMALIES_SQL = """
+def heat_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's heat waves, late corrections applied."""
+    return W.heat_waves(cut_lineage(W.latest_readings(_readings(spark, folder))))
+
+
+def warming_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast each station has become warmer or colder over the years."""
+    return W.warming_trends(station_monthly_anomalies(spark, folder))
+
+
+_DAYS_SQL = """
 WITH latest AS (
   SELECT * FROM station_readings
   QUALIFY row_number() OVER (PARTITION BY station, ymd, element
@@ -232,15 +242,46 @@ WITH latest AS (
     CASE WHEN regexp_full_match(ymd, '[0-9]{8}') THEN CAST(try_strptime(ymd, '%Y%m%d') AS DATE) END AS day
   FROM latest
   WHERE element IN ('TMAX', 'TMIN') AND value IS NOT NULL AND trim(coalesce(q_flag, '')) = ''
-), months AS (
+)"""
+
+_MONTHS_SQL = _DAYS_SQL + """, months AS (
   SELECT station, element, CAST(year(day) AS INT) AS year, CAST(month(day) AS INT) AS month,
-    count(*) AS readings, avg(value) AS mean_value
+    count(*) AS readings, avg(value) AS mean_value, sum(value) AS total
   FROM days WHERE day IS NOT NULL GROUP BY ALL
 )
-SELECT *, avg(mean_value) OVER w AS normal, mean_value - avg(mean_value) OVER w AS anomaly
+"""
+
+STATION_MONTHLY_ANOMALIES_SQL = _MONTHS_SQL + """
+SELECT * EXCLUDE (total), avg(mean_value) OVER w AS normal, mean_value - avg(mean_value) OVER w AS anomaly
 FROM months WINDOW w AS (PARTITION BY station, element, month)
 """
 
+WARMING_TRENDS_SQL = _MONTHS_SQL + """
+SELECT a.station, a.element, min(a.year) AS first_year, max(b.year) AS last_year, count(*) AS pairs,
+  count(*) FILTER (WHERE b.total * a.readings > a.total * b.readings) AS rising,
+  count(*) FILTER (WHERE b.total * a.readings < a.total * b.readings) AS falling,
+  10 * median((b.mean_value - a.mean_value) / (b.year - a.year)) AS trend
+FROM months a JOIN months b ON a.station = b.station AND a.element = b.element AND a.month = b.month AND a.year < b.year
+GROUP BY a.station, a.element
+"""
+
+HEAT_WAVES_SQL = _DAYS_SQL + """, highs AS (
+  SELECT station, day, value, dayofyear(make_date(2000, month(day), day(day))) AS calendar_day
+  FROM days WHERE element = 'TMAX' AND day IS NOT NULL
+), limits AS (
+  SELECT t.station, t.calendar_day, list_sort(list(h.value))[(9 * count(*) + 9) // 10] AS usual
+  FROM (SELECT DISTINCT station, calendar_day FROM highs) t JOIN highs h ON t.station = h.station
+    AND least(abs(t.calendar_day - h.calendar_day), 366 - abs(t.calendar_day - h.calendar_day)) <= 7
+  GROUP BY ALL
+), hot AS (
+  SELECT station, day, value, usual, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INT) AS start
+  FROM highs JOIN limits USING (station, calendar_day) WHERE value > usual
+)
+SELECT station, min(day) AS first_date, max(day) AS last_date, CAST(count(*) AS INT) AS days,
+  max(value) AS peak, CAST(sum(value - usual) AS BIGINT) AS excess
+FROM hot GROUP BY station, start HAVING count(*) >= 3
+"""
+
 
 def main(argv: list[str]) -> None:
     """``spark-submit --py-files grackle.zip grackle/plans/weather.py <tmax|temps|yearly> <input> <output>``."""

@@ -26,8 +26,10 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if hasattr(v, "tzinfo"):
+        v = v.replace(tzinfo=None)
     if hasattr(v, "isoformat"):
-        return v.replace(tzinfo=None).isoformat()
+        return v.isoformat()
     return v
 
 

@@ -158,3 +158,22 @@ def test_categorical_slots_have_ten_levels(spark):
     attributes = examples.schema["features"].metadata["ml_attr"]["attrs"]
     nominal = {a["idx"]: a["num_vals"] for a in attributes["nominal"]}
     assert nominal == {i: 10 for i in [6, 7, 8, *range(59, 71)]}
+
+
+def test_species_calendar(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    found = spark_rows(B.species_calendar(spark, folder))
+    assert found and found == sql_rows(duck(folder, ["bird_checklists"]), B.SPECIES_CALENDAR_SQL)
+
+
+def test_species_calendar_counts_checklists_once(spark):
+    place = {5: "4", 9: "Ontario"}
+    lines = [
+        _line("a", overrides=place | {19: "X", 954: "2"}), _line("a", overrides=place | {19: "3"}), _line("b", overrides=place),
+        _line("c", overrides=place | {5: "13", 19: "1"}), _line("d", overrides=place | {9: "?", 19: "1"}),
+        _line("e", overrides=place | {19: "1"}, n=1000), _line("f", overrides=place | {20: "x", 21: "-1", 955: "7"}),
+    ]
+    table = _table(spark, lines)
+    headless = table.where("line_no > 0").withColumn("file_name", F.lit("other.csv"))
+    found = C.species_calendar(table.union(table).union(headless)).collect()
+    assert sorted(map(tuple, found)) == [("Ontario", 4, "F19", 1, 3, 1 / 3), ("Ontario", 4, "F954", 1, 3, 1 / 3)]

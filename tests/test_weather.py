@@ -1,4 +1,5 @@
 import datetime as dt
+from datetime import date, timedelta
 
 from helpers import duck, spark_rows, sql_rows
 from grackle.operators import weather as W
@@ -90,6 +91,8 @@ def test_reports_match_sql(spark, data_dir):
         (PWt.upsert_latest_readings, PWt.UPSERT_LATEST_READINGS_SQL),
         (PWt.readings_quarantine, PWt.READINGS_QUARANTINE_SQL),
         (PWt.station_monthly_anomalies, PWt.STATION_MONTHLY_ANOMALIES_SQL),
+        (PWt.heat_waves, PWt.HEAT_WAVES_SQL),
+        (PWt.warming_trends, PWt.WARMING_TRENDS_SQL),
     ]
     for query, sql in checks:
         assert spark_rows(query(spark, folder)) == sql_rows(con, sql), query.__name__
@@ -123,3 +126,23 @@ def test_null_flag_is_below_an_empty_one(spark):
     for order in (rows, rows[::-1]):
         df = spark.createDataFrame(order, TABLE_SCHEMA).coalesce(1)
         assert [r["m_flag"] for r in W.latest_readings(df).collect()] == [""]
+
+
+def test_heat_waves(spark):
+    """A wave goes on over the new year and ends at a day without a reading."""
+    days = [date(1990 + n, 1, 1) + timedelta(d) for n in range(30) for d in (*range(15), *range(350, 365))]
+    hot = [date(2000, 12, 30) + timedelta(d) for d in (0, 1, 2, 3, 5, 6)]
+    rows = [("A", d.strftime("%Y%m%d"), "TMAX", 100 if d in hot else 10, 0) for d in {*days, *hot} - {date(2001, 1, 3)}]
+    found = W.heat_waves(W.latest_readings(_readings(spark, rows + rows))).collect()
+    assert [tuple(r) for r in found] == [("A", date(2000, 12, 30), date(2001, 1, 2), 4, 100, 360)]
+    assert not W.heat_waves(W.latest_readings(_readings(spark, []))).collect()
+
+
+def test_warming_trends(spark):
+    """Only the same month of different years is compared, and one odd year does not move the trend."""
+    values = {1950: 10, 1951: 11, 1952: 12, 1953: 900, 1954: 14, 1955: 14}
+    rows = [("A", f"{y}0301", "TMIN", v, 0) for y, v in values.items()] + [("A", "19500401", "TMIN", 500, 0), ("B", "19500401", "TMIN", 5, 0)]
+    found = W.warming_trends(W.monthly_anomalies(W.latest_readings(_readings(spark, rows)))).collect()
+    slopes = sorted((values[b] - values[a]) / (b - a) for a in values for b in values if a < b)
+    assert [tuple(r)[:7] for r in found] == [("A", "TMIN", 1950, 1955, 15, 12, 2)]
+    assert abs(found[0]["trend"] - 10 * slopes[7]) < 1e-6
