@@ -3,14 +3,14 @@
 Documents are stored in ascending doc_id order, in blocks of about a million
 ids.  Within a block, frequent pairs of ids are replaced by new symbols, then
 frequent pairs of those, and so on (Re-Pair grammar compression).  A block
-keeps its rules, so the length that each symbol stands for is known and any
-stretch of ids can be expanded without the rest.
+keeps its rules and the number of ids that each stands for, so any stretch of
+ids is found by adding lengths and expanded without the rest.
 
 The shards are Parquet files; each row is a block with these columns:
 shard and block (their order is the documents' order), n_tokens, doc_ids,
 doc_tokens and doc_symbols (ids and symbols of each document), terminals
-(symbols below this are ids), rules (pairs of symbols), symbols, and
-symbol_bytes (bytes for each number in rules and symbols, little-endian).
+(symbols below this are ids), rules (pairs of symbols), lengths (ids that each
+rule stands for, in 4 bytes each), symbols, and symbol_bytes (bytes for each number in rules and symbols, little-endian).
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ LEAST_REPEATS = 32
 
 BLOCK = (
     "shard int, block int, n_tokens long, doc_ids array<long>, doc_tokens array<long>, doc_symbols array<long>, "
-    "terminals int, rules binary, symbols binary, symbol_bytes int"
+    "terminals int, rules binary, lengths binary, symbols binary, symbol_bytes int"
 )
 
 
@@ -82,6 +82,31 @@ def compress(
     return symbols, np.diff(np.flatnonzero(last) + 1, prepend=0), np.concatenate(rules)
 
 
+def expansion_lengths(rules: np.ndarray, terminals: int) -> np.ndarray:
+    """Number of ids that each rule stands for; a rule only uses symbols before its own."""
+    lengths = [1] * terminals
+    for a, b in rules.tolist():
+        lengths.append(lengths[a] + lengths[b])
+    return np.array(lengths[terminals:], "<u4")
+
+
+class Expansions(dict):
+    """Ids of each symbol as little-endian unsigned 32-bit integers, worked out when first read."""
+
+    def __init__(self, terminals: int, rules: np.ndarray):
+        super().__init__()
+        self.terminals, self.rules = terminals, rules
+
+    def __missing__(self, symbol: int) -> bytes:
+        if symbol < self.terminals:
+            found = symbol.to_bytes(4, "little")
+        else:
+            a, b = self.rules[symbol - self.terminals].tolist()
+            found = self[a] + self[b]
+        self[symbol] = found
+        return found
+
+
 class Block:
     """One stored block, expanded on demand."""
 
@@ -90,10 +115,8 @@ class Block:
         self.terminals = row["terminals"]
         self.symbols = np.frombuffer(row["symbols"], kind).astype(np.int64)
         self.rules = np.frombuffer(row["rules"], kind).astype(np.int64).reshape(-1, 2)
-        data = np.arange(self.terminals, dtype="<u4").tobytes()
-        self.expansions = [data[i : i + 4] for i in range(0, len(data), 4)]
-        for a, b in self.rules.tolist():
-            self.expansions.append(self.expansions[a] + self.expansions[b])
+        self.lengths = np.frombuffer(row["lengths"], "<u4")
+        self.expansions = Expansions(self.terminals, self.rules)
 
     def expand(self, first: int, last: int) -> bytes:
         """Ids of the symbols from ``first`` up to ``last``, as little-endian unsigned 32-bit integers."""
@@ -101,8 +124,10 @@ class Block:
 
     def read(self, start: int, length: int) -> np.ndarray:
         """``length`` ids from position ``start``; only symbols that cover them are expanded."""
-        sizes = np.fromiter(map(len, self.expansions), np.int64, len(self.expansions)) // 4
-        ends = np.cumsum(sizes[self.symbols])
+        sizes = np.ones(len(self.symbols), np.int64)
+        ruled = self.symbols >= self.terminals
+        sizes[ruled] = self.lengths[self.symbols[ruled] - self.terminals]
+        ends = np.cumsum(sizes)
         first, last = np.searchsorted(ends, [start, start + length - 1], side="right")
         before = int(ends[first - 1]) if first else 0
         return np.frombuffer(self.expand(first, last + 1), "<u4")[start - before :][:length]
@@ -132,6 +157,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
                 "shard": shard, "block": number, "n_tokens": len(ids), "doc_ids": doc_ids,
                 "doc_tokens": sizes, "doc_symbols": parts.tolist(),
                 "terminals": terminals, "rules": rules.astype(f"<u{size}").tobytes(),
+                "lengths": expansion_lengths(rules, terminals).tobytes(),
                 "symbols": symbols.astype(f"<u{size}").tobytes(), "symbol_bytes": size,
             }
             return pa.RecordBatch.from_pylist([row], schema=layout)
@@ -139,7 +165,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str) -> None:
         layout = pa.schema([
             ("shard", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int64()),
             *((n, pa.list_(pa.int64())) for n in ("doc_ids", "doc_tokens", "doc_symbols")),
-            ("terminals", pa.int32()), ("rules", pa.binary()), ("symbols", pa.binary()), ("symbol_bytes", pa.int32()),
+            ("terminals", pa.int32()), *((n, pa.binary()) for n in ("rules", "lengths", "symbols")), ("symbol_bytes", pa.int32()),
         ])
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

@@ -96,3 +96,7 @@ def test_shards_round_trip_and_random_access(spark, workdir, path, direct):
     whole = block.read(0, largest["n_tokens"])
     for at in range(0, largest["n_tokens"] - 50, 97):
         assert (block.read(at, 50) == whole[at : at + 50]).all()
+    # A short stretch is read without expanding the rest.
+    few = Block(largest)
+    few.read(largest["n_tokens"] // 2, 3)
+    assert len(few.expansions) < len(block.expansions) / 2
