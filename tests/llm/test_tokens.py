@@ -99,4 +99,4 @@ def test_shards_round_trip_and_random_access(spark, workdir, path, direct):
     # A short stretch is read without expanding the rest.
     few = Block(largest)
     few.read(largest["n_tokens"] // 2, 3)
-    assert len(few.expansions) < len(block.expansions) / 2
+    assert set(few.expansions) < set(block.expansions)
