@@ -44,6 +44,15 @@ def test_pairs_of_a_large_page_are_made_in_several_tasks(spark):
     assert pairs.count() == 100 * 99 // 2 and pairs.where("shared <> 1 or a >= b").isEmpty()
 
 
+def test_only_the_most_similar_ids_leave_a_task(spark):
+    """Of the 9,900 pairs of a page with 100 links, each id keeps two: those with the fewest in-links, smaller ids first."""
+    links = spark.range(100).selectExpr("'hub' AS src", "id", "if(id < 3, 2L, 5L) AS indegree")
+    links = links.union(links.where("id < 3").selectExpr("concat('own', id)", "id", "indegree"))
+    found = shared_sources(links, block=10, best=2).collect()
+    expected = {(a, b, 1) for a in range(100) for b in [i for i in range(3) if i != a][:2]}
+    assert len(found) == 200 and {tuple(r) for r in found} == expected
+
+
 def test_no_links(spark):
     links, ids = graph(spark, [])
     assert related_pages(links, ids).count() == 0
