@@ -117,6 +117,10 @@ def element_hrefs_lenient(html: str | None, tag: str = "nav") -> list[str]:
     return parser.found
 
 
+#: Pages that are read at a time; an Arrow batch holds thousands, which would all stand in memory as Python strings.
+PAGES = 100
+
+
 def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """:func:`hrefs_batches` that also adds the containers' ``text`` (null where a page is not read)."""
     return hrefs_batches(batches, with_text=True)
@@ -130,7 +134,7 @@ def hrefs_batches(batches: Iterator[pa.RecordBatch], with_text: bool = False) ->
     ``well_formed`` is null and their ``hrefs`` empty.
     """
     out_type = pa.list_(pa.string())
-    for batch in batches:
+    for batch in (whole.slice(at, PAGES) for whole in batches for at in range(0, whole.num_rows, PAGES)):
         htmls = batch.column("html").to_pylist()
         if "eligible" in batch.schema.names:
             eligible = batch.column("eligible").to_pylist()

@@ -1,5 +1,7 @@
+import pyarrow as pa
+
 from fixtures import CORPUS, EXPECTED_EDGES, EXPECTED_NODES, dump_lines
-from grackle.functions.html import container_hrefs
+from grackle.functions.html import PAGES, container_hrefs, hrefs_batches
 from grackle.operators import graph as G
 from grackle.operators import links as L
 from grackle.plans.linkgraph import DumpGraph
@@ -115,3 +117,11 @@ def test_merging_dump_files_in_any_order(spark, workdir):
     assert ab == ba == together == again == compacted
     adjacency = {r[0]: list(r[1]) for r in ab}
     assert adjacency["B"] == ["C", "E"] and adjacency["F"] == [] and len(adjacency) == 6
+
+
+def test_large_batches_of_pages_are_read_in_pieces():
+    html = ['<div id="bodyContent"><a href="%d"/></div>' % i for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"line_id": list(range(1000)), "html": html})
+    read = list(hrefs_batches(iter([batch])))
+    assert max(b.num_rows for b in read) <= PAGES < 1000
+    assert [x for b in read for x in b.column("hrefs").to_pylist()] == [[str(i)] for i in range(1000)]
