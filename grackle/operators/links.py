@@ -71,12 +71,12 @@ def extract_links(pages: DataFrame) -> DataFrame:
 
 def link_candidates(links: DataFrame) -> DataFrame:
     """(src, dst) per matching href, repeats kept (see :func:`link_edges`)."""
-    href = F.explode("hrefs").alias("href")
-    exploded = links.select(F.col("page").alias("src"), href)
-    decoded = F.coalesce(F.try_url_decode(F.col("href")), F.col("href"))
-    target = F.regexp_extract(decoded, LINK_PATTERN, 1)
+    def target(href: F.Column) -> F.Column:
+        return F.regexp_extract(F.coalesce(F.try_url_decode(href), href), LINK_PATTERN, 1)
+
+    # Inside the array each href is decoded once; a filter on an exploded column would decode it again for each condition.
     return (
-        exploded.select("src", target.alias("target"))
+        links.select(F.col("page").alias("src"), F.explode(F.transform("hrefs", target)).alias("target"))
         .filter((F.col("target") != "") & (F.col("target") != F.col("src")))
         .select("src", control_trim("target").alias("dst"))
     )

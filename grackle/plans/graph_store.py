@@ -232,7 +232,7 @@ def _merge_layers(spark: SparkSession, store: str) -> list[str]:
 
 def _union(spark: SparkSession, layers: list[str], part: str, schema: str) -> DataFrame:
     if not layers:
-        return spark.createDataFrame([], schema)
+        return _empty(spark, schema)
     return spark.read.schema(schema).parquet(*[f"{layer}/{part}" for layer in layers])
 
 
@@ -264,8 +264,12 @@ def merge_dump_into_store(
     (a new folder plus a ``compacted`` marker), which keeps reads short.
     Returns the current adjacency.
     """
-    merged = _union(spark, _merge_layers(spark, store), "files", "dump_file string")
-    merge_lines_into_store(spark, lines.join(merged, "dump_file", "left_anti"), store, compact_every)
+    layers = _merge_layers(spark, store)
+    if layers:
+        # One short row for each file; without the hint Spark may shuffle all lines by file.
+        merged = _union(spark, layers, "files", "dump_file string").distinct()
+        lines = lines.join(F.broadcast(merged), "dump_file", "left_anti")
+    merge_lines_into_store(spark, lines, store, compact_every)
     return stored_merge(spark, store)
 
 
@@ -280,9 +284,9 @@ def merge_lines_into_store(
     classified = cut_lineage(L.classify_lines(lines))
     if not classified.isEmpty():
         accepted = L.accepted_links(classified)
-        edges = cut_lineage(L.link_edges(accepted))
         name = f"delta-{uuid.uuid4().hex[:12]}"
-        edges.write.parquet(f"{store}/{name}/edges")
+        L.link_edges(accepted).write.parquet(f"{store}/{name}/edges")
+        edges = _union(spark, [f"{store}/{name}"], "edges", "src string, dst string")
         G.graph_nodes(accepted, edges).write.parquet(f"{store}/{name}/nodes")
         classified.select("dump_file").distinct().write.parquet(f"{store}/{name}/files")
         append_marker(spark, store, "delta", name)
@@ -320,5 +324,10 @@ def _compact(spark: SparkSession, store: str, layers: list[str]) -> None:
     append_marker(spark, store, "compacted", f"{name} {covered}")
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows; made by Spark alone, without Python workers."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+
+
 def _empty_adjacency(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "node string, outlinks array<string>, is_dangling boolean")
+    return _empty(spark, "node string, outlinks array<string>, is_dangling boolean")

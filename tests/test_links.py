@@ -119,6 +119,29 @@ def test_merging_dump_files_in_any_order(spark, workdir):
     assert adjacency["B"] == ["C", "E"] and adjacency["F"] == [] and len(adjacency) == 6
 
 
+def test_merging_does_not_shuffle_the_lines(spark, workdir, monkeypatch):
+    from grackle.plans import graph_store as GS
+
+    plans, merge = [], GS.merge_lines_into_store
+
+    def spy(session, lines, *rest):
+        plans.append(lines._jdf.queryExecution().executedPlan().toString())
+        merge(session, lines, *rest)
+
+    monkeypatch.setattr(GS, "merge_lines_into_store", spy)
+    lines = dump_lines(spark, CORPUS)
+    for _ in range(2):
+        GS.merge_dump_into_store(spark, lines, f"{workdir}/store")
+    assert len(plans) == 2 and not any("hashpartitioning(dump_file" in p and "SortMergeJoin" in p for p in plans)
+
+
+def test_each_href_is_decoded_once(spark, workdir):
+    spark.createDataFrame([("A", ["../x/B%20C.html", "../x/%.html"])], "page string, hrefs array<string>").write.parquet(f"{workdir}/links")
+    edges = L.link_edges(spark.read.parquet(f"{workdir}/links"))
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") == 1
+    assert sorted(map(tuple, edges.collect())) == [("A", "%"), ("A", "B C")]
+
+
 def test_large_batches_of_pages_are_read_in_pieces():
     html = ['<div id="bodyContent"><a href="%d"/></div>' % i for i in range(1000)]
     batch = pa.RecordBatch.from_pydict({"line_id": list(range(1000)), "html": html})
