@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from grackle.llm.components import connected_components, stored
 from grackle.llm.text import WordHashes, shingles, text_or_empty
+from grackle.session import small_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -215,6 +216,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, recall: float =
     shingle.  A null text, or one without a word, is like no other and has no
     links.
     """
+    small_batches(docs.sparkSession)
     sketches = stored(sketch(docs), "sketches")
     texts = stored(
         sketches.where("tree_keys is not null").groupBy("text_key").agg(

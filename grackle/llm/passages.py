@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from grackle.llm.components import stored
 from grackle.llm.text import MIX, WordHashes, mixed, text_or_empty
+from grackle.session import small_batches
 
 SEED_WORDS = 8
 
@@ -339,6 +340,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, similarit
     the others.  Case and punctuation around words do not count.  Null,
     empty and short texts have no passages, and repeated rows count as one.
     """
+    small_batches(docs.sparkSession)
     known = stored(profiles(docs), "profiles")
     links = seed_links(known).groupBy("key", "source").agg(
         F.collect_list("place").alias("places"), F.collect_list("source_place").alias("others")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grackle.llm.text import MIX, WORD, WordHashes, text_or_empty
+from grackle.session import small_batches
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -241,6 +242,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text has no words and goes.  Repeated rows are judged alike.
     Without labels of both kinds only the plain limits apply.
     """
+    small_batches(docs.sparkSession)
     forest = fit_rules(docs, labels)
 
     @F.arrow_udf("boolean")

@@ -70,6 +70,22 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
+#: Rows of an Arrow batch, and Spark's own number, which thousands of whole texts or pages turn into a lot of memory.
+BATCH_ROWS = 1000
+SPARK_BATCH_ROWS = "10000"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python in small Arrow batches, unless the session has a batch size of its own.
+
+    A batch stands in memory on both sides, so this bounds what a task
+    needs.  Spark reads the setting when a query runs, so it stays.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key, SPARK_BATCH_ROWS) == SPARK_BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through Hadoop's FileSystem API."""
     hpath, fs = _fs(spark, path)
