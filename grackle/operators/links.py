@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from grackle.functions.html import hrefs_batches, nav_hrefs_batches, text_batches
 from grackle.functions.text import control_trim
-from grackle.session import spread
+from grackle.session import small_batches, spread
 from grackle.sources.pages import split_page_lines
 
 # Relative links to html files: a leading dot, any path, then the target
@@ -53,6 +53,7 @@ def parse_pages(pages: DataFrame, with_text: bool = False) -> DataFrame:
         ]
         + [T.StructField("text", T.StringType())] * with_text
     )
+    small_batches(pages.sparkSession)
     return spread(pages).mapInArrow(text_batches if with_text else hrefs_batches, schema)
 
 

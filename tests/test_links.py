@@ -142,6 +142,19 @@ def test_each_href_is_decoded_once(spark, workdir):
     assert sorted(map(tuple, edges.collect())) == [("A", "%"), ("A", "B C")]
 
 
+def test_pages_reach_python_in_small_batches(spark):
+    from grackle.session import BATCH_ROWS, SPARK_BATCH_ROWS, small_batches
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    session = spark.newSession()
+    session.conf.set(key, SPARK_BATCH_ROWS)
+    L.parse_pages(session.createDataFrame([], "page string, html string"))
+    assert int(session.conf.get(key)) == BATCH_ROWS
+    session.conf.set(key, 77)
+    small_batches(session)
+    assert session.conf.get(key) == "77"
+
+
 def test_large_batches_of_pages_are_read_in_pieces():
     html = ['<div id="bodyContent"><a href="%d"/></div>' % i for i in range(1000)]
     batch = pa.RecordBatch.from_pydict({"line_id": list(range(1000)), "html": html})
