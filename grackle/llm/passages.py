@@ -29,8 +29,10 @@ SEED_WORDS = 8
 LEAST_WORDS = 50
 SIMILARITY = 0.8
 
-#: Words from a place on that its code stands for, and the bits for each; the first 32 bits are the seed's.
-CONTEXTS = {SEED_WORDS: 32, 2 * SEED_WORDS: 12, LEAST_WORDS: 20}
+#: Words from a place on that its code stands for, and the bits for each; the first 30 bits are the seed's.
+#: Codes are most of what is shuffled, so they take seven bytes.
+CONTEXTS = {SEED_WORDS: 30, 2 * SEED_WORDS: 14, LEAST_WORDS: 12}
+CODE_BITS = sum(CONTEXTS.values())
 
 #: Orders of the documents, one of which a seed chooses.
 ORDERS = 12
@@ -86,29 +88,57 @@ def profiles(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"key long, doc_id {kind}, words binary")
 
 
-def pack_seeds(keys: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Bucket, codes, keys and places of the seeds in a few documents.
+def packed(codes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[bytes, bytes, bytes, bytes]:
+    """Codes, keys, seeds for each key and places as short bytes; seeds of one document stand together, in order.
+
+    A place is stored as its distance from the document's last one, byte by
+    byte, as most upper bytes are 0.
+    """
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    steps = np.diff(places, prepend=0)
+    steps[first] = places[first]
+    return (
+        codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : CODE_BITS // 8].tobytes(),
+        keys[first].astype("<i8").tobytes(),
+        np.diff(first, append=len(keys)).astype("<u4").tobytes(),
+        steps.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(),
+    )
+
+
+def unpacked(codes: bytes, keys: bytes, seeds: bytes, places: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes, keys and places from :func:`packed`."""
+    short = np.frombuffer(codes, np.uint8).reshape(-1, CODE_BITS // 8)
+    whole = np.zeros((len(short), 8), np.uint8)
+    whole[:, : CODE_BITS // 8] = short
+    sizes = np.frombuffer(seeds, "<u4").astype(np.int64)
+    first = np.cumsum(sizes) - sizes
+    steps = np.frombuffer(places, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0].astype(np.int64)
+    total = np.cumsum(steps)
+    found = total - np.repeat(total[first] - steps[first], sizes)
+    return whole.view("<u8")[:, 0], np.repeat(np.frombuffer(keys, "<i8"), sizes), found.astype(np.int32)
+
+
+def pack_seeds(keys: np.ndarray, texts: list[bytes], buckets: int) -> Iterator[tuple[int, bytes, bytes, bytes, bytes]]:
+    """Bucket and :func:`packed` seeds of a few documents.
 
     A code holds the hash of the seed and of the longer runs that begin with it.
-    Places are stored byte by byte, as most of their upper bytes are equal.
     """
     words = np.frombuffer(b"".join(texts), "<u2")
     sizes = np.array([len(t) // 2 for t in texts])
     places = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     whole = np.flatnonzero(places <= np.repeat(sizes, sizes) - SEED_WORDS)
-    codes, shift = np.zeros(len(whole), np.uint64), 64
+    codes, shift = np.zeros(len(whole), np.uint64), CODE_BITS
     for n, (hashes, bits) in enumerate(zip(runs(words, CONTEXTS), CONTEXTS.values())):
         hashes, shift = hashes[whole], shift - bits
         if n == 0:
             bucket = (hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
         codes |= hashes >> np.uint64(64 - bits) << np.uint64(shift)
     order = np.argsort(bucket.astype(np.uint16) if buckets <= 65536 else bucket, kind="stable")
-    codes, owners, places = codes[order], np.repeat(keys, sizes)[whole][order], places[whole][order].astype("<u4")
+    codes, owners, places = codes[order], np.repeat(keys, sizes)[whole][order], places[whole][order]
     ends = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
     for n, (first, end) in enumerate(zip([0, *ends], ends)):
         if first < end:
-            flat = places[first:end].view(np.uint8).reshape(-1, 4).T.tobytes()
-            yield n, codes[first:end].tobytes(), owners[first:end].tobytes(), flat
+            yield n, *packed(codes[first:end], owners[first:end], places[first:end])
 
 
 def link_places(codes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -120,11 +150,11 @@ def link_places(codes: np.ndarray, keys: np.ndarray, places: np.ndarray) -> tupl
     the first key in the seed's own order.
     """
     order = np.argsort(codes)
-    seeds = codes[order] >> np.uint64(64 - CONTEXTS[SEED_WORDS])
+    seeds = codes[order] >> np.uint64(CODE_BITS - CONTEXTS[SEED_WORDS])
     equal = np.concatenate([[False], seeds[1:] == seeds[:-1], [False]])
     order = order[equal[1:] | equal[:-1]]
     codes, keys, places = codes[order], keys[order], places[order]
-    own = mixed(keys.view(np.uint64) + (codes >> np.uint64(64 - CONTEXTS[SEED_WORDS])) % np.uint64(ORDERS) * MIX)
+    own = mixed(keys.view(np.uint64) + (codes >> np.uint64(CODE_BITS - CONTEXTS[SEED_WORDS])) % np.uint64(ORDERS) * MIX)
     found = []
     for size, bits in reversed(CONTEXTS.items()):
         order = np.lexsort((places, keys if size >= LEAST_WORDS else own, codes))
@@ -156,19 +186,17 @@ def seed_links(known: DataFrame) -> DataFrame:
                 rows = list(pack_seeds(keys[first:end], texts[first:end], buckets))
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3))],
-                        ["bucket", "codes", "keys", "places"],
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 4))],
+                        ["bucket", "codes", "keys", "seeds", "places"],
                     )
 
     def link(table: pa.Table) -> pa.Table:
-        codes, keys = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("codes", "<u8"), ("keys", "<i8")))
-        places = np.concatenate([
-            np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view("<i4")[:, 0] for p in table.column("places").to_pylist()
-        ])
+        parts = zip(*(table.column(c).to_pylist() for c in ("codes", "keys", "seeds", "places")))
+        codes, keys, places = map(np.concatenate, zip(*(unpacked(*part) for part in parts)))
         return pa.table(dict(zip(("key", "place", "source", "source_place"), link_places(codes, keys, places))))
 
-    packed = known.select("key", "words").mapInArrow(pack, "bucket int, codes binary, keys binary, places binary")
-    return packed.groupBy("bucket").applyInArrow(link, "key long, place int, source long, source_place int")
+    seeds = known.select("key", "words").mapInArrow(pack, "bucket int, codes binary, keys binary, seeds binary, places binary")
+    return seeds.groupBy("bucket").applyInArrow(link, "key long, place int, source long, source_place int")
 
 
 def thinned(places: pa.ListArray, others: pa.ListArray) -> Iterator[list[tuple[int, int]]]:

@@ -62,6 +62,18 @@ def test_common_subsequence_equals_brute_force():
         assert passages.common(a.tolist(), b.tolist()) == table[-1, -1]
 
 
+def test_seeds_take_few_bytes_and_come_back():
+    rng = np.random.default_rng(3)
+    sizes = [400, 1, 0, 7000]
+    keys = np.repeat(rng.integers(-(1 << 62), 1 << 62, len(sizes)), sizes)
+    places = np.concatenate([np.sort(rng.choice(70_000, n, replace=False)) for n in sizes])
+    codes = rng.integers(0, 1 << passages.CODE_BITS, len(keys), np.uint64)
+    short = passages.packed(codes, keys, places)
+    assert sum(map(len, short)) < 12 * len(keys)
+    for found, given in zip(passages.unpacked(*short), (codes, keys, places)):
+        assert (found == given).all()
+
+
 def test_edited_passages_are_found(spark):
     """One word in ten is replaced; the texts are made up for the test."""
     rows, rng = [], np.random.default_rng(5)
