@@ -29,9 +29,9 @@ SEED_WORDS = 8
 LEAST_WORDS = 50
 SIMILARITY = 0.8
 
-#: Words from a place on that its code stands for, and the bits for each; the first 30 bits are the seed's.
+#: Words from a place on that its code stands for, and the bits for each; the first 32 bits are the seed's.
 #: Codes are most of what is shuffled, so they take seven bytes.
-CONTEXTS = {SEED_WORDS: 30, 2 * SEED_WORDS: 14, LEAST_WORDS: 12}
+CONTEXTS = {SEED_WORDS: 32, 2 * SEED_WORDS: 12, LEAST_WORDS: 12}
 CODE_BITS = sum(CONTEXTS.values())
 
 #: Orders of the documents, one of which a seed chooses.
