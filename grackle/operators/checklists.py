@@ -45,7 +45,8 @@ def split_fields(lines: DataFrame, source: str | None = None) -> DataFrame:
     The header (line 0 of each file) gives no row.  Fields are split at
     every comma; a field beyond the end of a short line is null.
     """
-    fields = F.split(F.col("line"), ",", -1)
+    # Spark moves later filters below a plain column and then splits the line anew for each field they test; not below explode.
+    fields = F.explode(F.array(F.split(F.col("line"), ",", -1)))
     body = lines.filter(F.col("line_no") != 0).select(
         "file_name", "line_no", "line", fields.alias("f")
     )
