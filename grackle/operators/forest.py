@@ -8,6 +8,11 @@ seed, so it never depends on partitioning or input order.
 
 from __future__ import annotations
 
+import math
+from functools import partial
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -82,13 +87,28 @@ def forest(seed: int = SEED, **overrides) -> RandomForestClassifier:
     return RandomForestClassifier(**params)
 
 
-def train_forest(train: DataFrame, seed: int = SEED, **overrides) -> RandomForestClassificationModel:
-    """Fit the forest on (label double, features vector) rows.
+#: Rows that one partition of training data may hold.
+ROWS_PER_PART = 500_000
+
+
+def gather(train: DataFrame, forests: int = 1) -> DataFrame:
+    """The training rows in no more partitions than run at once while ``forests`` are trained side by side.
+
+    At each level every partition sends its statistics of every tree node,
+    however few of the node's rows it holds.  So more partitions than that
+    add to the shuffle and save no time.
+    """
+    slots = train.sparkSession.sparkContext.defaultParallelism // forests
+    return train.coalesce(max(1, slots, math.ceil(train.count() / ROWS_PER_PART)))
+
+
+def train_forest(train: DataFrame, seed: int = SEED, forests: int = 1, **overrides) -> RandomForestClassificationModel:
+    """Fit the forest on (label double, features vector) rows, one of ``forests`` that are trained side by side.
 
     The returned model is a copy without the training summary: the summary
     holds the session, which must not travel with the model to executors.
     """
-    return forest(seed, **overrides).fit(train).copy()
+    return forest(seed, **overrides).fit(gather(train, forests)).copy()
 
 
 def save_model(model: RandomForestClassificationModel, path: str) -> None:
@@ -116,6 +136,9 @@ def predict(model: RandomForestClassificationModel, df: DataFrame) -> DataFrame:
 SETTINGS = [(subset, impurity) for subset in ("all", "sqrt") for impurity in ("gini", "entropy")]
 FOLDS = 5
 
+#: Forests that are trained side by side when settings are compared.
+SIDE_BY_SIDE = 4
+
 
 def fold(folds: int = FOLDS, seed: int = SEED) -> F.Column:
     """The fold of a checklist, by its sampling event alone, so that copies share one."""
@@ -129,20 +152,26 @@ def compare_settings(examples: DataFrame, folds: int = FOLDS, seed: int = SEED,
     these hold no row, nothing can be predicted and the fold's rows count as
     wrong.
     """
+    spark = examples.sparkSession
     dealt = cut_lineage(examples.withColumn("fold", fold(folds, seed)))
     sizes = {r["fold"]: r["count"] for r in dealt.groupBy("fold").count().collect()}
     total = sum(sizes.values())
+
+    def correct(subset: str, impurity: str, n: int) -> int:
+        others = dealt.where(F.col("fold") != n)
+        model = train_forest(others, seed, SIDE_BY_SIDE, featureSubsetStrategy=subset, impurity=impurity, **overrides)
+        return accuracy(predict(model, dealt.where(F.col("fold") == n))).first()["correct"]
+
+    tested = [n for n, size in sizes.items() if size < total]
+    jobs = [inheritable_thread_target(spark)(partial(correct, *setting, n)) for setting in SETTINGS for n in tested]
+    with ThreadPool(SIDE_BY_SIDE) as pool:
+        found = list(pool.imap(lambda job: job(), jobs))
     rows = []
-    for subset, impurity in SETTINGS:
-        correct = 0
-        for n, size in sizes.items():
-            if size < total:
-                others = dealt.where(F.col("fold") != n)
-                model = train_forest(others, seed, featureSubsetStrategy=subset, impurity=impurity, **overrides)
-                correct += accuracy(predict(model, dealt.where(F.col("fold") == n))).first()["correct"]
-        rows.append((subset, impurity, total, correct, correct / total if total else None))
+    for i, (subset, impurity) in enumerate(SETTINGS):
+        right = sum(found[i * len(tested) : (i + 1) * len(tested)])
+        rows.append((subset, impurity, total, right, right / total if total else None))
     best = max(range(len(rows)), key=lambda i: (rows[i][3], -i))
-    return examples.sparkSession.createDataFrame(
+    return spark.createDataFrame(
         [(*row, i == best) for i, row in enumerate(rows)],
         "feature_subset string, impurity string, total bigint, correct bigint, accuracy double, chosen boolean",
     )

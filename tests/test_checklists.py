@@ -147,6 +147,15 @@ def test_cross_validation_predicts_every_row_once(spark):
     assert [tuple(r)[2:] for r in none] == [(0, 0, None, True)] + [(0, 0, None, False)] * 3
 
 
+def test_training_rows_are_gathered_for_the_cores_at_hand(spark):
+    rows = spark.range(1000).repartition(100)
+    cores = spark.sparkContext.defaultParallelism
+    for forests in (1, 2, 1000):
+        gathered = FR.gather(rows, forests)
+        assert gathered.rdd.getNumPartitions() == max(1, min(100, cores // forests))
+        assert gathered.count() == 1000
+
+
 def test_numbers_match_whole_strings(spark):
     """A carriage return behind the last field makes the line invalid."""
     rows = C.split_fields(_table(spark, [_line("S1", "1", {1101: "3\r"}), _line("S2", "1", {1101: "3"})]), "bird_checklists")
