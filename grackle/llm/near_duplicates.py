@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grackle.llm.components import connected_components, stored
-from grackle.llm.text import WordHashes, shingles, text_or_empty
+from grackle.llm.text import WordHashes, release_memory, shingles, text_or_empty
 from grackle.session import small_batches
 
 SHINGLE_WORDS = 5
@@ -65,6 +65,7 @@ def sketch(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_or_empty(docs).alias("text")).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hashes = WordHashes()
         for batch in batches:
             keys = [tree_keys(s) if len(s := shingle_set(t.as_py(), hashes)) else None for t in batch.column("text")]
@@ -164,6 +165,7 @@ def exact_links(docs: DataFrame, texts: DataFrame, groups: DataFrame, least: flo
     ).select("text_key", "copies", "component", "blocks", "text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set(t.as_py(), hashes).view(np.int64) for t in batch.column("text")]

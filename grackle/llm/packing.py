@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grackle.llm.text import text_or_empty
+from grackle.llm.text import release_memory, text_or_empty
 from grackle.llm.tokens import Encoder
 
 CAPACITY = 2048
@@ -178,6 +178,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
                 ready = []
         if ready:
             yield flush()
+        # The worker process lives on, beside whatever runs next.
+        encoder.forget()
+        release_memory()
 
     return docs.select("doc_id", text_or_empty(docs).alias("text")).mapInArrow(run, schema)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grackle.llm.components import stored
-from grackle.llm.text import MIX, WordHashes, mixed, text_or_empty
+from grackle.llm.text import MIX, WordHashes, mixed, release_memory, text_or_empty
 from grackle.session import small_batches
 
 SEED_WORDS = 8
@@ -79,6 +79,7 @@ def profiles(docs: DataFrame) -> DataFrame:
     rows = docs.select(document_key(docs).alias("key"), "doc_id", text_or_empty(docs).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         known = WordHashes()
         for batch in batches:
             words = [(known.of(t.as_py().split()) >> np.uint64(48)).astype("<u2").tobytes() for t in batch.column("text")]
@@ -191,6 +192,7 @@ def seed_links(known: DataFrame) -> DataFrame:
                     )
 
     def link(table: pa.Table) -> pa.Table:
+        release_memory()
         parts = zip(*(table.column(c).to_pylist() for c in ("codes", "keys", "seeds", "places")))
         codes, keys, places = map(np.concatenate, zip(*(unpacked(*part) for part in parts)))
         return pa.table(dict(zip(("key", "place", "source", "source_place"), link_places(codes, keys, places))))

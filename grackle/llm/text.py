@@ -45,6 +45,14 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def release_memory() -> None:
+    """Give back what Arrow keeps for reuse after large batches.
+
+    A worker process outlives its tasks, so memory left over from one stage would add to what the next one needs.
+    """
+    pa.default_memory_pool().release_unused()
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """A well-spread permutation of unsigned 64-bit integers."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

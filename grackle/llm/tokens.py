@@ -13,6 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+#: Words that a worker process still remembers when its task is over.
+KEPT_WORDS = 100_000
+
 #: Closes every document.
 END_ID = 1
 END = END_ID.to_bytes(4, "little")
@@ -116,7 +119,7 @@ class Encoder:
         places = split.flatten().dictionary_encode()
         words = places.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.most:
-            self.known = dict(islice(self.known.items(), self.most // 2))
+            self.forget(self.most // 2)
         self._learn([word for word in words if word not in self.known])
         ids = pa.array([self.known[word] for word in words], pa.large_binary()).take(places.indices)
         _, ends, data = ids.buffers()
@@ -126,6 +129,11 @@ class Encoder:
         data = memoryview(data)
         return [bytes(data[start:end]) + END for start, end in zip(cuts, cuts[1:])]
 
+    def forget(self, kept: int = KEPT_WORDS) -> None:
+        """Remember only the first ``kept`` words."""
+        if len(self.known) > kept:
+            self.known = dict(islice(self.known.items(), kept))
+
     def _learn(self, words: list[str]) -> None:
         composed = {word: parts for word in words if (parts := parts_of(word)) != [word]}
         new = (set(words) - composed.keys()).union(*composed.values()) - self.known.keys()

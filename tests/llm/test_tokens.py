@@ -39,6 +39,16 @@ def test_encoder_equals_direct_encoding(path, direct):
             assert np.frombuffer(ids, "<u4").tolist() == direct(text), repr(text)
 
 
+def test_encoder_forgets_rare_words_after_a_task(path, direct):
+    encoder = Encoder(read_tokenizer(path))
+    encoder.encode(["the common words"])
+    encoder.encode([" ".join(f"rare{i}" for i in range(1000))])
+    encoder.forget(100)
+    assert len(encoder.known) == 100 and {"the", "common", "words"} <= encoder.known.keys()
+    text = "the common rare7 words rare999"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == direct(text)
+
+
 def test_closest_fill_equals_brute_force():
     rng = random.Random(3)
     for _ in range(200):
